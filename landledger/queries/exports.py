@@ -85,3 +85,43 @@ def _export(
     site = Site(spark, out or scratch.new_folder(spark, "site"))
     site.write(kind, build(dims), dims.datasets)
     return site.read(kind)
+
+
+# The config files' contents stated in DuckDB's SQL, which the tests compare with.
+
+CLASSES_SQL = """
+SELECT link.id AS id_data_class, id_data,
+  CAST(row_number() OVER (PARTITION BY id_data ORDER BY link.id) AS INTEGER) AS item_no,
+  id_class, name AS class_name
+FROM data_class AS link JOIN classes ON classes.id = id_class
+WHERE id_data IN (SELECT id FROM datasets)
+"""
+
+FILTERS_SQL = """
+SELECT id AS id_filter, id_data,
+  CAST(row_number() OVER (PARTITION BY id_data ORDER BY id) AS INTEGER) AS item_no,
+  name AS filter_name, min_area
+FROM data_filter
+WHERE id_data IN (SELECT id FROM datasets)
+"""
+
+REGISTRATIONS_SQL = """
+SELECT entry.id AS id_data_loi_loinames, id_data, id_loi, gid, name AS zone_name
+FROM data_loi_loinames AS entry
+JOIN loi_loinames AS link ON link.id = id_loi_loinames
+JOIN loinames ON gid = gid_loinames
+WHERE id_loi IS NOT NULL AND id_data IN (SELECT id FROM datasets)
+"""
+
+LAYERS_SQL = f"""
+SELECT id_data, list_sort(list(DISTINCT id_loi)) AS lois FROM ({REGISTRATIONS_SQL}) GROUP BY id_data
+"""
+
+PERIODS_SQL = """
+SELECT id AS id_period, id_data,
+  CAST(row_number() OVER (PARTITION BY id_data ORDER BY end_date NULLS LAST, id) AS INTEGER)
+    AS item_no,
+  start_date, end_date
+FROM periods
+WHERE id_data IN (SELECT id FROM datasets)
+"""

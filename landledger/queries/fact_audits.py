@@ -61,3 +61,14 @@ def cross_period_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull(F.max(geometry.footprint_area("geom"))).alias("max_area_deg2"),
     )
     return pieces.where(F.size("period_ids") > 1)
+
+
+# The result of ``fact_duplicate_cleanup`` stated in DuckDB's SQL, which the tests compare with.
+FACTS_WITHOUT_COPIES_SQL = """
+SELECT id_period, id_data_loi_loinames, id_data_class, created_at, gid_polygon, geom,
+  count(*) OVER copies AS n_copies
+FROM features
+WINDOW copies AS (
+  PARTITION BY id_period, id_data_loi_loinames, id_data_class, split_part(gid_polygon, '_', 1), geom)
+QUALIFY row_number() OVER (copies ORDER BY created_at, gid_polygon) = 1
+"""

@@ -11,6 +11,7 @@ from landledger.functions import geometry, labels
 from landledger.operators import shapes
 from landledger.operators.requests import ingest_units
 from landledger.plans import ingest
+from landledger.queries.planning import INGEST_UNITS_SQL
 from landledger.sources import views
 from landledger.sources.store import Store
 
@@ -93,3 +94,20 @@ def normalize_to_multipolygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable source shape reduced to its polygons, counting the lines and points dropped."""
     source = Store(spark, data_dir).scan("source_polygons")
     return source.select(*SOURCE_KEY, geometry.fields(geometry.polygons_only("geom")))
+
+
+# The result of ``yearly_view`` stated in DuckDB's SQL, which the tests compare with.
+VIEW_CONTENTS_SQL = rf"""
+WITH matched AS (
+  SELECT unit.biome, map_year, uid, geom, class_name = 'd' || map_year AS exact
+  FROM ({INGEST_UNITS_SQL}) AS unit
+  LEFT JOIN source_polygons AS source ON source.biome = unit.biome
+    AND regexp_extract(class_name, '^[\s\v]*[dD]([0-9]+)[\s\v]*$', 1) = map_year::VARCHAR
+)
+SELECT biome, map_year, count(*) FILTER (exact) AS n_rows,
+  count(*) FILTER (exact AND geom IS NULL) AS n_null_shapes,
+  min(uid) FILTER (exact) AS min_uid, max(uid) FILTER (exact) AS max_uid,
+  count(*) FILTER (NOT exact) AS n_near_misses
+FROM matched
+GROUP BY biome, map_year
+"""

@@ -153,7 +153,11 @@ def frontier_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = openings.selectExpr("biome", "uid AS node", "struct(uid, map_year) AS origin")
     traced = graph.nearest_origins(links, origins).withColumnRenamed("node", "shape_uid")
     return distinct.to_clearings(traced).selectExpr(
-        *SOURCE_KEY, "map_year", "n_steps", "origin.uid AS origin_uid", "origin.map_year AS origin_year"
+        *SOURCE_KEY,
+        "map_year",
+        "n_steps",
+        "if(n_steps = 0, uid, origin.uid) AS origin_uid",
+        "origin.map_year AS origin_year",
     )
 
 
