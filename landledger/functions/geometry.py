@@ -1,8 +1,8 @@
 """Geometry as column expressions over WKB, evaluated by JTS inside the executor's JVM.
 
-``inspect``, ``violation``, ``footprint``, ``footprint_area`` and ``polygons_only`` accept any bytes
-and give null for what they cannot read. All other functions expect footprints: the valid
-MultiPolygons that ``footprint`` returns. Degrees count as a flat plane.
+The functions from ``inspect`` to ``polygons_only`` accept any bytes and never fail. All others
+expect footprints: the valid, non-null MultiPolygons that ``footprint`` returns. Degrees count as a
+flat plane.
 
 The functions must be registered in the session, which opening a ``Store`` or calling
 ``session.start`` does.
@@ -66,6 +66,11 @@ def footprint_area(geom: ColumnOrName) -> Column:
     return F.call_function("shape_footprint_area", geom, F.lit(SRID))
 
 
+def is_usable(geom: ColumnOrName) -> Column:
+    """Whether the shape has a ``footprint`` with any area; much cheaper than computing it."""
+    return F.call_function("shape_is_usable", geom, F.lit(SRID))
+
+
 def polygons_only(geom: ColumnOrName) -> Column:
     """Struct of ``srid``, ``n_polygons``, ``n_dropped`` and the unrepaired polygons as ``geom``."""
     return F.call_function("shape_polygons_only", geom, F.lit(SRID))
@@ -135,7 +140,7 @@ def grid_parts(geom: ColumnOrName, cell_size: Column) -> Column:
 
 
 def trim(geom: ColumnOrName, *window: ColumnOrName) -> Column:
-    """A smaller shape that equals ``geom`` exactly inside the box ``window``.
+    """A shape, smaller if that is worth it, that equals ``geom`` exactly inside the box ``window``.
 
     The result is null if the shape stays clear of the window. Otherwise it is a struct in which
     either ``fills`` is true, because the window lies inside the shape, or ``geom`` is set.

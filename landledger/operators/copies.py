@@ -13,6 +13,8 @@ from landledger.functions import geometry
 from landledger.operators.joins import Lookup, salted_join
 from landledger.operators.self_join import nearby_pairs
 
+SHAPE_KEY = ["shape_uid", "biome"]
+
 
 def with_digest(clearings: DataFrame) -> DataFrame:
     """Add ``digest``, which is equal for footprints that are the same set of points."""
@@ -39,7 +41,7 @@ class DistinctShapes:
         columns = [*SOURCE_KEY, "map_year", *FOOTPRINT]
         rows = scratch.materialize(with_digest(clearings.select(*columns)))
         groups = copy_groups(rows, same)
-        tagged = groups.attach(rows, [*same, "digest"], "left").select(
+        tagged = groups.attach(rows, ["digest", *same], "left").select(
             *columns,
             F.coalesce("first.uid", "uid").alias("shape_uid"),
             F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
@@ -52,6 +54,6 @@ class DistinctShapes:
         return nearby_pairs(self.shapes, "uid", ["biome"], within)
 
     def to_clearings(self, per_shape: DataFrame) -> DataFrame:
-        """Each clearing's key and year, with the row of its ``biome`` and ``shape_uid`` if any."""
+        """Each clearing's key and year, with the row of its ``SHAPE_KEY`` if there is one."""
         clearings = self.clearings.select(*SOURCE_KEY, "map_year", "shape_uid")
-        return salted_join(clearings, per_shape, ["biome", "shape_uid"], "left")
+        return salted_join(clearings, per_shape, SHAPE_KEY, "left")

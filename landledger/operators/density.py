@@ -12,7 +12,8 @@ from landledger.operators.graph import connected_components
 from landledger.operators.joins import salted_join
 from landledger.operators.self_join import nearby_pairs
 
-_SITE = ["biome", "x", "y"]
+_SITE = ["x", "y", "biome"]
+_SITE_ID = ["uid", "biome"]
 
 
 def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -34,7 +35,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     kind = (
         F.when(F.col("is_core"), "core").when(F.isnotnull("cluster_uid"), "border").otherwise("noise")
     )
-    labelled = sites.join(clusters, SOURCE_KEY, "left").withColumn("kind", kind).drop("uid")
+    labelled = sites.join(clusters, _SITE_ID, "left").withColumn("kind", kind).drop("uid")
     return salted_join(points, labelled, _SITE).select(
         *SOURCE_KEY, "n_neighbours", "kind", "cluster_uid"
     )
@@ -52,7 +53,7 @@ def _with_neighbour_counts(sites: DataFrame, radius: float) -> DataFrame:
         "biome", "stack(2, a.uid, b.weight, b.uid, a.weight) AS (uid, around)"
     )
     around = seen.groupBy(*SOURCE_KEY).agg(F.sum("around").alias("around"))
-    return sites.join(around, SOURCE_KEY, "left").select(
+    return sites.join(around, _SITE_ID, "left").select(
         *_SITE, "uid", (F.col("weight") + F.zeroifnull("around")).alias("n_neighbours")
     )
 
@@ -63,7 +64,7 @@ def _clusters(sites: DataFrame, neighbours: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("biome", "a.uid AS a", "b.uid AS b"))
     cores = scratch.materialize(
         sites.where("is_core")
-        .join(components.withColumnRenamed("node", "uid"), SOURCE_KEY, "left")
+        .join(components.withColumnRenamed("node", "uid"), _SITE_ID, "left")
         .select(*SOURCE_KEY, F.coalesce("component", "uid").alias("component"))
     )
     names = cores.groupBy("biome", "component").agg(F.min("uid").alias("cluster_uid"))
@@ -71,7 +72,7 @@ def _clusters(sites: DataFrame, neighbours: DataFrame) -> DataFrame:
         "biome", "if(a.is_core, a.uid, b.uid) AS uid", "if(a.is_core, b.uid, a.uid) AS member"
     )
     members = fringe.unionByName(cores.select(*SOURCE_KEY, F.col("uid").alias("member")))
-    named = members.join(salted_join(cores, names, ["biome", "component"]), SOURCE_KEY)
+    named = members.join(salted_join(cores, names, ["component", "biome"]), _SITE_ID)
     return named.groupBy("biome", F.col("member").alias("uid")).agg(
         F.min("cluster_uid").alias("cluster_uid")
     )

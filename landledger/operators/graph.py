@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) ->
     components = levels.pop()
     for level in reversed(levels):
         merged = components.toDF("biome", "component", "merged")
-        components = level.join(merged, ["biome", "component"], "left").select(
+        components = level.join(merged, ["component", "biome"], "left").select(
             "biome", "node", F.coalesce("merged", "component").alias("component")
         )
     return components
@@ -56,11 +56,11 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     frontier = Lookup.measured(origins.select("biome", "node", "origin"))
     visited = frontier.rows.withColumn("n_steps", F.lit(0))
     for step in itertools.count(1):
-        children = frontier.attach(edges.withColumnRenamed("parent", "node"), ["biome", "node"])
-        reached = children.groupBy("biome", F.col("child").alias("node")).agg(
+        children = frontier.attach(edges.withColumnRenamed("parent", "node"), ["node", "biome"])
+        reached = children.groupBy(F.col("child").alias("node"), "biome").agg(
             F.min("origin").alias("origin")
         )
-        frontier = Lookup.measured(reached.join(visited, ["biome", "node"], "left_anti"))
+        frontier = Lookup.measured(reached.join(visited, ["node", "biome"], "left_anti"))
         if frontier.is_empty:
             return visited
         visited = visited.unionByName(frontier.rows.withColumn("n_steps", F.lit(step)))
@@ -77,14 +77,14 @@ def _roots_of_nodes(edges: DataFrame, edges_in_memory: int, seed: int) -> DataFr
     stars = edges.select("biome", "a", "b", *ranks).mapInArrow(
         contract, "biome string, node bigint, root bigint"
     )
-    return stars.groupBy("biome", "node").agg(F.collect_set("root").alias("roots"))
+    return stars.groupBy("node", "biome").agg(F.collect_set("root").alias("roots"))
 
 
 def _links_between_roots(nodes: DataFrame) -> DataFrame:
     """The links in both directions, arranged so that one task sees all those of a root together."""
     links = nodes.select("biome", F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
     both_ways = links.where("a != b").selectExpr("biome", "stack(2, a, b, b, a) AS (a, b)")
-    return both_ways.distinct().hint("rebalance", "biome", "a").sortWithinPartitions("biome", "a")
+    return both_ways.distinct().hint("rebalance", "biome", "a").sortWithinPartitions("a", "biome")
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:

@@ -64,7 +64,8 @@ def salted_join(
     """An inner or left (outer, semi, anti) join that spreads the hot keys of ``large``.
 
     A first pass counts the keys. The rows of a hot key are then dealt to several tasks by their
-    hash, and each of these tasks gets its own copy of the key's rows in ``other``.
+    hash, and each of these tasks gets its own copy of the key's rows in ``other``. Spark sorts
+    fastest if the first of ``keys`` is the one with the most values.
     """
     keys = list(keys)
     hot, found = scratch.checkpoint_measured(_hot_keys(large, keys), n_keys=F.count("*"))

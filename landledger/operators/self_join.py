@@ -7,6 +7,7 @@ of which few fit side by side, so dense regions need no more comparisons per sha
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,9 @@ from landledger.conventions import BOX, MIN_OVERLAP_DEG2
 from landledger.functions import geometry, grid
 from landledger.operators.joins import salted_join
 
-# The cells of grid number n measure _GROWTH ** n degrees.
-_GROWTH = 8.0
-_FINEST_GRID = -9
+# The cells of grid number n measure 2 ** n degrees; only every third grid is used.
+_GRID_STEP = 3
+_FINEST_GRID = -27
 # Added to a search distance so that rounding cannot lose a pair at exactly that distance.
 _SLACK_DEG = 1e-12
 
@@ -35,16 +36,17 @@ def nearby_pairs(
     reach = within + _SLACK_DEG if within else 0.0
     xmin, ymin, xmax, ymax = map(F.col, BOX)
     extent = F.greatest(xmax - xmin, ymax - ymin) + reach
-    own_grid = F.greatest(F.ceil(F.log(_GROWTH, extent * 2)), F.lit(_FINEST_GRID)).cast("int")
+    needed = F.greatest(F.ceil(F.log2(extent * 2)), F.lit(_FINEST_GRID)).cast("int")
+    own_grid, grids = _choose_grids(shapes, needed)
     sized = shapes.select(*same, F.struct("*").alias("shape"), own_grid.alias("own_grid"))
-    grids_in_use = F.lit(sized.select(F.collect_set("own_grid")).first()[0]).cast("array<int>")
 
-    seeking = sized.withColumn("grid", F.explode(grids_in_use)).where("grid >= own_grid")
+    on_all_grids = sized.withColumn("grid", F.explode(F.lit(grids).cast("array<int>")))
+    seeking = on_all_grids.where("grid >= own_grid")
     filed = sized.withColumnRenamed("own_grid", "grid")
     pairs = salted_join(
         _in_cells(seeking, reach).withColumnRenamed("shape", "a"),
         _in_cells(filed, reach).withColumnRenamed("shape", "b"),
-        [*same, "grid", "cell_x", "cell_y"],
+        ["cell_x", "cell_y", "grid", *same],
     )
     a, b = _grown(F.col("a"), reach), _grown(F.col("b"), reach)
     in_order = (F.col("grid") > F.col("own_grid")) | (F.col("a")[key] < F.col("b")[key])
@@ -77,8 +79,21 @@ def overlapping_pairs(pairs: DataFrame) -> DataFrame:
     return measured.where(F.col("overlap_deg2") > MIN_OVERLAP_DEG2)
 
 
+def _choose_grids(shapes: DataFrame, needed: Column) -> tuple[Column, list[int]]:
+    """Each shape's grid, given the finest it could have, and the list of all grids in use.
+
+    Every coarser grid in use costs one more copy of each shape in the shuffle. So they lie several
+    steps apart, placed such that one of them just suffices for nine shapes in ten.
+    """
+    census = sorted(shapes.groupBy(needed).count().collect())
+    running = list(itertools.accumulate(count for _, count in census))
+    usual = next((size for (size, _), n in zip(census, running) if n >= 0.9 * running[-1]), 0)
+    in_use = {size + (usual - size) % _GRID_STEP for size, _ in census}
+    return needed + F.pmod(usual - needed, F.lit(_GRID_STEP)), sorted(in_use)
+
+
 def _cell_size() -> Column:
-    return F.pow(F.lit(_GROWTH), "grid")
+    return F.pow(F.lit(2.0), "grid")
 
 
 def _grown(box: Column, reach: float) -> Column:

@@ -45,9 +45,14 @@ def with_area(rows: DataFrame) -> DataFrame:
     return rows.withColumn("area_deg2", geometry.once(geometry.footprint_area("geom")))
 
 
+def with_usable(rows: DataFrame) -> DataFrame:
+    """Add ``usable``: whether the shape conforms and has area."""
+    return rows.withColumn("usable", geometry.once(geometry.is_usable("geom")))
+
+
 def usable(rows: DataFrame) -> DataFrame:
-    """The rows whose shape conforms and has area, with ``geom`` left as it is stored."""
-    return with_area(rows).where(F.col("area_deg2") > 0).drop("area_deg2")
+    """The rows whose shape is usable, with ``geom`` left as it is stored."""
+    return with_usable(rows).where("usable").drop("usable")
 
 
 def clearings(source: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from landledger.functions import geometry, grid
 from landledger.operators.joins import Lookup
 
 # How far a tile reaches beyond its cell, in cells.
-_OVERHANG = 1 / 8
+_OVERHANG = 1 / 16
 
 
 class ZoneIndex:

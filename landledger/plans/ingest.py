@@ -93,13 +93,12 @@ def stage(store: Store, rows: DataFrame, units: DataFrame) -> None:
     """Make the conforming ``rows`` the staging data of ``units``; a unit without rows is emptied."""
     table = store.table("staging")
     numbered = shapes.numbered(rows.select(*UNIT, "uid", "geom"))
-    usable = F.zeroifnull("area_deg2") > 0
-    table.replace(table.clustered(shapes.with_area(numbered).withColumn("usable", usable)), units)
+    table.replace(table.clustered(shapes.with_usable(numbered)), units)
 
 
 def cut(store: Store, units: DataFrame) -> None:
     """Replace the pieces of ``units`` with those of their staged shapes."""
-    staged = shapes.footprints(store.read("staging", units))
+    staged = shapes.footprints(store.scan("staging", units))
     store.table("pieces").replace(shapes.cut_into_pieces(staged), units)
 
 

@@ -49,35 +49,34 @@ class Overlay:
         Returns them with their keys and a ``status``: 'ok', the lookup that failed, or 'not_loaded'
         if they were never ingested. Only those that are ok get facts.
         """
-        planned = self.store_facts(units, run_ts).rows
+        planned = self.store_facts(units, run_ts)
         is_ok = F.col("status") == "ok"
-        written = self._facts.read(planned.where(is_ok)).where(F.col("created_at") == run_ts)
-        counts = facts.with_biome(written).groupBy(*_OWNER).agg(F.count("*").alias("n_rows"))
-        records = planned.join(counts, _OWNER, "left").select(
+        records = planned.select(
             *UNIT,
             F.when(is_ok, F.col("pieces_version")).alias("data_version"),
-            F.zeroifnull("n_rows").alias("n_rows"),
+            F.when(is_ok, F.col("n_pieces")).otherwise(0).alias("n_rows"),
             F.when(is_ok, control.SUCCESS).otherwise(control.SKIPPED).alias("status"),
         )
         control.log_run(self._store.table("run_control"), "overlay", records, run_ts)
         return planned.select(*UNIT, "status", "id_data", "id_period", "id_data_class")
 
-    def store_facts(self, units: DataFrame, run_ts: datetime) -> Lookup:
+    def store_facts(self, units: DataFrame, run_ts: datetime) -> DataFrame:
         """The writes of ``run`` without its control records.
 
         If a unit's pieces were cut anew, their ids may now name other ground. Its stored facts are
         then replaced instead of added to, in every layer that has any.
         """
         planned = Lookup.measured(self._plan(units))
-        runs.warn("overlay", planned.rows.where(F.col("status") != "ok").select(*UNIT, "status"))
+        left_out = planned.rows.where(F.col("status") != "ok").select(*UNIT, "status")
+        if any(unit.status == "missing_pieces" for unit in runs.warn("overlay", left_out)):
+            raise IncompletePiecesError("some staged polygons have no pieces; force a new ingest")
         ready = planned.where(F.col("status") == "ok")
-        self._require_pieces(ready.rows)
         recut, fresh = ready.where(F.col("recut")), ready.where(~F.col("recut"))
         if not recut.rows.isEmpty():
             renewed = self._facts_of(self._with_stored_layers(recut), run_ts)
             facts.rewrite(self._facts, recut.select(*_OWNER), renewed)
         facts.append_unstored(self._facts, self._facts_of(fresh, run_ts), fresh.rows)
-        return planned
+        return planned.rows
 
     @cached_property
     def _zones(self) -> ZoneIndex:
@@ -85,22 +84,22 @@ class Overlay:
 
     def _plan(self, units: DataFrame) -> DataFrame:
         progress = control.overlay_progress(self._store.read("run_control"))
-        not_loaded = (F.col("status") == "ok") & F.isnull("recut")
+        staging, pieces = (self._store.read(name, units) for name in ("staging", "pieces"))
+        status = (
+            F.when(F.col("status") != "ok", F.col("status"))
+            .when(F.isnull("recut"), "not_loaded")
+            .when(F.col("n_missing") > 0, "missing_pieces")
+            .otherwise("ok")
+        )
         return (
             self._dims.with_fact_keys(units)
             .join(progress.select(*UNIT, "pieces_version", "recut"), UNIT, "left")
-            .withColumn("status", F.when(not_loaded, "not_loaded").otherwise(F.col("status")))
+            .join(shapes.audit_pieces(units, staging, pieces), UNIT)
+            .withColumn("status", status)
         )
 
-    def _require_pieces(self, units: DataFrame) -> None:
-        staging, pieces = (self._store.read(name, units) for name in ("staging", "pieces"))
-        audit = shapes.audit_pieces(units, staging, pieces)
-        incomplete = audit.where(F.col("n_missing") > 0).select(*UNIT, "n_missing").collect()
-        if incomplete:
-            raise IncompletePiecesError(f"ingest these again before the overlay: {incomplete}")
-
     def _facts_of(self, units: Lookup, run_ts: datetime) -> DataFrame:
-        pieces = self._store.read("pieces", units.rows)
+        pieces = self._store.scan("pieces", units.rows)
         return facts.piece_facts(pieces, units, self._zones, self._dims.registrations, run_ts)
 
     def _with_stored_layers(self, units: Lookup) -> Lookup:

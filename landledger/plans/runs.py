@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from landledger.operators import requests as request_lists
@@ -32,7 +32,9 @@ def requested(requests: DataFrame, stage: str, units: DataFrame) -> Lookup:
     return work
 
 
-def warn(stage: str, left_out: DataFrame) -> None:
-    """Log each distinct row of ``left_out``, a list of biomes or of biomes and years."""
-    for row in left_out.distinct().collect():
+def warn(stage: str, left_out: DataFrame) -> list[Row]:
+    """Log and return the distinct rows of ``left_out``, a list of biomes or of their years."""
+    rows = left_out.distinct().collect()
+    for row in rows:
         logger.warning("%s leaves out %s", stage, row.asDict())
+    return rows

@@ -9,21 +9,19 @@ from landledger import scratch
 from landledger.conventions import BOX, MIN_OVERLAP_DEG2, SOURCE_KEY
 from landledger.functions import geometry, grid
 from landledger.operators import copies, graph
-from landledger.operators.copies import DistinctShapes
+from landledger.operators.copies import SHAPE_KEY, DistinctShapes
 from landledger.operators.density import density_clusters
 from landledger.operators.joins import salted_join
 from landledger.operators.nearest import TIE_DEG
 from landledger.operators.self_join import across_years, meeting_pairs, overlapping_pairs
 from landledger.queries.inputs import read_clearings
 
-_SHAPE = ["biome", "shape_uid"]
-
 
 def duplicate_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clearings entered more than once in a year, whatever their bytes, and the one to keep."""
     digested = copies.with_digest(read_clearings(spark, data_dir))
     rows = scratch.materialize(digested.select(*SOURCE_KEY, "map_year", "digest"))
-    repeated = copies.copy_groups(rows, ["map_year"]).attach(rows, ["map_year", "digest"])
+    repeated = copies.copy_groups(rows, ["map_year"]).attach(rows, ["digest", "map_year"])
     return repeated.selectExpr(
         *SOURCE_KEY, "map_year", "n_copies", "first.biome AS keep_biome", "first.uid AS keep_uid"
     )
@@ -48,7 +46,7 @@ def clearing_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
             "biome", F.col("shape_uid").alias(side), F.struct("uid", "map_year").alias(f"{side}_row")
         )
         large, small = (members, pairs) if side == "one" else (pairs, members)
-        pairs = salted_join(large, small, ["biome", side])
+        pairs = salted_join(large, small, [side, "biome"])
     first, second = F.least("one_row", "other_row"), F.greatest("one_row", "other_row")
     return pairs.where("one != other OR one_row.uid < other_row.uid").select(
         "biome",
@@ -80,7 +78,7 @@ def net_new_area(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(geometry.difference("geom", "mask"))
     )
     per_shape = (
-        distinct.shapes.join(masks, SOURCE_KEY, "left")
+        distinct.shapes.join(masks, ["uid", "biome"], "left")
         .withColumn("rest", geometry.once(rest))
         .withColumn("new_deg2", geometry.once(geometry.overlap(geometry.area("rest"))))
         .select(
@@ -110,11 +108,11 @@ def distance_to_earlier_clearing(
         geometry.once(geometry.distance(a.geom, b.geom)).alias("distance"),
     )
     neighbours = scratch.materialize(measured.where(F.col("distance") <= within_deg))
-    totals = neighbours.groupBy(*_SHAPE).agg(
+    totals = neighbours.groupBy(*SHAPE_KEY).agg(
         F.sum("n_copies").alias("n_neighbours"), F.min("distance").alias("distance_deg")
     )
     per_shape = (
-        salted_join(neighbours, totals, _SHAPE)
+        salted_join(neighbours, totals, SHAPE_KEY)
         .where(F.col("distance") <= F.col("distance_deg") + TIE_DEG)
         .groupBy(*totals.columns)
         .agg(F.min("uid").alias("nearest_uid"))
@@ -141,7 +139,7 @@ def clearing_patches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("map_year").alias("first_year"),
         F.max("map_year").alias("last_year"),
     )
-    return salted_join(members, patches, ["biome", "component"]).drop("component", "map_year")
+    return salted_join(members, patches, ["component", "biome"]).drop("component", "map_year")
 
 
 def frontier_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +147,7 @@ def frontier_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = DistinctShapes(read_clearings(spark, data_dir), per_year=True)
     links = meeting_pairs(across_years(distinct.pairs()))
     links = scratch.materialize(links.selectExpr("biome", "earlier.uid AS parent", "later.uid AS child"))
-    openings = distinct.shapes.join(links.selectExpr("biome", "child AS uid"), SOURCE_KEY, "left_anti")
+    openings = distinct.shapes.join(links.selectExpr("biome", "child AS uid"), ["uid", "biome"], "left_anti")
     origins = openings.selectExpr("biome", "uid AS node", "struct(uid, map_year) AS origin")
     traced = graph.nearest_origins(links, origins).withColumnRenamed("node", "shape_uid")
     return distinct.to_clearings(traced).selectExpr(

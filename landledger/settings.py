@@ -28,6 +28,6 @@ BROADCAST_BYTES = Setting("spark.landledger.broadcastBytes", 128 << 20)
 # A shuffle join spreads a key with more rows than this over several tasks.
 HOT_KEY_ROWS = Setting("spark.landledger.hotKeyRows", 10_000)
 # Side, in degrees, of the cells into which zones are cut for joins; a power of two.
-ZONE_CELL_DEG = Setting("spark.landledger.zoneCellDegrees", 0.5)
+ZONE_CELL_DEG = Setting("spark.landledger.zoneCellDegrees", 1.0)
 # Before shapes are merged, a grid cell that holds more bytes of them is split.
 DISSOLVE_CELL_BYTES = Setting("spark.landledger.dissolveCellBytes", 1 << 20)

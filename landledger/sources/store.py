@@ -109,9 +109,9 @@ class Store:
         """See ``Table.read``."""
         return self._readable(name).read(partitions)
 
-    def scan(self, name: str) -> DataFrame:
+    def scan(self, name: str, partitions: DataFrame | None = None) -> DataFrame:
         """See ``Table.scan``."""
-        return self._readable(name).scan()
+        return self._readable(name).scan(partitions)
 
     def branch(self, copy: Iterable[str] = (), link: Iterable[str] = ()) -> Store:
         """A new store in the shared folder, where jobs can run without changing this one.

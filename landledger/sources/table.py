@@ -56,13 +56,14 @@ class Table:
         rows = reader.schema(layout.schema).load(self.path).selectExpr(*self._read_columns())
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
-    def scan(self) -> DataFrame:
-        """All rows, for costly work per row: a table of a few small files is dealt to all cores."""
-        rows = self.read()
+    def scan(self, partitions: DataFrame | None = None) -> DataFrame:
+        """``read`` for costly work per row: a small table is first dealt out to all cores."""
+        rows = self.read(partitions)
         cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < cores and self.size_in_bytes() < cores * _SPLIT_BYTES:
-            return rows.repartition(cores)
-        return rows
+        if self.size_in_bytes() >= cores * _SPLIT_BYTES:
+            return rows
+        # Rows of one partition stay together, so that writing them again gives few files.
+        return rows.repartition(cores, *([] if partitions is None else self.layout.partition_by))
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The rows as a stream that takes in files as they appear in the folder."""
@@ -83,7 +84,10 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the other listed ``partitions``."""
-        listed = self._is_in(partitions) if partitions is not None and self.exists() else None
+        if not self.exists():
+            self.append(rows)
+            return
+        listed = None if partitions is None else self._is_in(partitions)
         before = set() if listed is None else self._first_files(listed)
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         if before:

@@ -32,9 +32,12 @@ def start(
 
 def by_batch(layout: Layout, partition_by: Sequence[str] = ()) -> Layout:
     """``layout`` with a folder per batch, so that a replayed batch overwrites only itself."""
-    return Layout({**layout.columns, "batch": "bigint"}, [*partition_by, "batch"])
+    return Layout({**layout.columns, "batch": "bigint"}, ["batch", *partition_by])
 
 
 def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store ``rows`` as one batch of a table that is laid out ``by_batch``."""
-    table.replace(table.clustered(rows.withColumn("batch", F.lit(batch_id))))
+    columns = {name: kind for name, kind in table.layout.columns.items() if name != "batch"}
+    layout = Layout(columns, table.layout.partition_by[1:])
+    folder = Table(table.spark, f"{table.path}/batch={batch_id}", layout)
+    folder.overwrite(folder.clustered(rows) if layout.partition_by else rows)
