@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,17 @@ def labelled(source: DataFrame) -> DataFrame:
     return rows.withColumn("map_year", labels.label_year(label)).drop("class_name")
 
 
+def labelled_in(source: DataFrame, units: DataFrame) -> DataFrame:
+    """``labelled`` for some biomes and years, through conditions that the source can apply."""
+    wanted = defaultdict(list)
+    for biome, year in units.select(*UNIT).collect():
+        wanted[biome].append(labels.year_label(year))
+    conditions = [
+        (F.col("biome") == biome) & F.col("class_name").isin(years) for biome, years in wanted.items()
+    ]
+    return labelled(source.where(reduce(or_, conditions, F.lit(False))))
+
+
 def with_violation(rows: DataFrame) -> DataFrame:
     """Add ``shape``, which describes the stored ``geom``, and ``violation``, null if it may load."""
     inspected = rows.withColumn("shape", geometry.once(geometry.inspect("geom")))

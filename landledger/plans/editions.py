@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.conventions import TOTAL_KEY, UNIT
+from landledger.conventions import TOTAL_KEY
 from landledger.operators import facts, shapes
 from landledger.operators.control import last_successes
 from landledger.operators.dimensions import Dimensions
@@ -37,7 +37,7 @@ def merge_map_edition(
     dims = Dimensions(store)
     keyed = dims.with_fact_keys(Lookup.measured(overlay_units(requests)).rows)
     units = Lookup.measured(keyed.where(F.col("status") == "ok"))
-    rows = units.attach(shapes.labelled(source), UNIT, "left_semi")
+    rows = shapes.labelled_in(source, units.rows)
     pieces = shapes.cut_into_pieces(shapes.footprints(shapes.numbered(rows)))
     zones = ZoneIndex(dims.zones())
     new = facts.piece_facts(pieces, units, zones, dims.registrations, run_ts or runs.now())

@@ -41,9 +41,8 @@ def run_ingest(
     planned = units.join(open_periods(store, units), ["id_data", "map_year"])
     planned = planned.select(*UNIT, "id_data", F.col("action").alias("period_action"))
     rejected = F.col("period_action") == "reject"
-    outcomes = load_units(
-        store, shapes.labelled(source), planned.withColumn("rejected", rejected), run_ts, force
-    )
+    rows = shapes.labelled_in(source, units)
+    outcomes = load_units(store, rows, planned.withColumn("rejected", rejected), run_ts, force)
     report = outcomes.withColumnRenamed("outcome", "status").replace("kept", "loaded", "status")
     runs.warn("ingest", report.where(F.col("status") != "loaded").select(*UNIT, "status"))
     return report.select(*planned.columns, "status")

@@ -66,7 +66,7 @@ def map_window_query(
 ) -> DataFrame:
     """Store the clearings by location, and cut out the window ``west, south, east, north``."""
     store = MapStore(spark, scratch.new_folder(spark, "map"))
-    store.write(scratch.materialize(read_clearings(spark, data_dir)))
+    store.create(scratch.materialize(read_clearings(spark, data_dir)))
     return store.window(window)
 
 

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression triples the time it takes to build one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -22,9 +22,9 @@ GATHERED = Layout({"biome": "string", "uid": "bigint", "class_name": "string", "
 
 
 def gather_dumps(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the dumps of all biomes as one typed table at ``path``, and return it."""
+    """Write the dumps of all biomes as one new typed table at ``path``, and return it."""
     table = Table(spark, path, GATHERED)
-    table.overwrite(read_dumps(spark, root))
+    table.create(read_dumps(spark, root))
     return table.read()
 
 

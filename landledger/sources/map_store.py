@@ -39,7 +39,7 @@ class MapStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, LAYOUT)
 
-    def write(self, clearings: DataFrame) -> None:
+    def create(self, clearings: DataFrame) -> None:
         xmin, ymin, xmax, ymax = map(F.col, BOX)
         fits = F.greatest(xmax - xmin, ymax - ymin) < _BLOCK_DEG
         place = {
@@ -48,7 +48,7 @@ class MapStore:
             "curve": _z_order(xmin, ymin),
         }
         placed = clearings.withColumns(place).repartitionByRange(*place, *SOURCE_KEY)
-        self.table.overwrite(placed.sortWithinPartitions(*place))
+        self.table.create(placed.sortWithinPartitions(*place))
 
     def window(self, box: Sequence[float]) -> DataFrame:
         """The clearings that meet the closed box, with their ``geom`` and ``area_deg2`` inside it."""

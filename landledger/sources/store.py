@@ -113,16 +113,19 @@ class Store:
         """See ``Table.scan``."""
         return self._readable(name).scan(partitions)
 
-    def branch(self, copy: Iterable[str] = (), link: Iterable[str] = ()) -> Store:
-        """A new store in the shared folder, where jobs can run without changing this one.
+    def branch(
+        self, copy: Iterable[str] = (), link: Iterable[str] = (), root: str | None = None
+    ) -> Store:
+        """A store where jobs can run without changing this one; by default in the shared folder.
 
-        It reads the input tables and those named in ``link`` from here, starts with copies of
-        those in ``copy``, and has no others yet.
+        It reads the input tables and those named in ``link`` from here. Of those in ``copy`` it
+        gets a copy, unless it has one already.
         """
         linked = {name: self.table(name).path for name in [*INPUTS, *link]}
-        branch = Store(self.spark, scratch.new_folder(self.spark, "store"), linked)
+        branch = Store(self.spark, root or scratch.new_folder(self.spark, "store"), linked)
         for name in copy:
-            branch.table(name).overwrite(self.read(name))
+            if not branch.table(name).exists():
+                branch.table(name).create(self.read(name))
         return branch
 
     def _readable(self, name: str) -> Table:

@@ -75,6 +75,10 @@ class Table:
         """``rows`` shuffled so that writing gives few files; Spark splits oversized partitions."""
         return rows.hint("rebalance", *self.layout.partition_by)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table; it is an error if anything is at its path."""
+        self._writer(rows).mode("errorifexists").save(self.path)
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save(self.path)
 
@@ -127,11 +131,10 @@ class Table:
         reader = self.spark.read.format(layout.format).option("partitionOverwriteMode", "static")
         reader.schema(layout.schema).load(self.path).createTempView(view)
         clause = ", ".join(f"{name} = {_literal(partition[name])}" for name in layout.partition_by)
+        nulls = ", ".join("NULL" for name in layout.columns if name not in layout.partition_by)
+        statement = f"INSERT OVERWRITE {view} PARTITION ({clause}) SELECT {nulls} WHERE false"
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({clause}) "
-                f"SELECT * EXCEPT ({', '.join(layout.partition_by)}) FROM {view} WHERE false"
-            )
+            self.spark.sql(statement)
         finally:
             self.spark.catalog.dropTempView(view)
 

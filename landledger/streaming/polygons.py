@@ -76,7 +76,7 @@ def ingested_figures(store: Store) -> DataFrame:
         streamed(store, name).read().groupBy(*UNIT).agg(*columns)
         for name, columns in aggregates.items()
     )
-    return staged.join(cut, UNIT, "left").join(quarantined, UNIT, "full").fillna(0)
+    return staged.join(quarantined, UNIT, "full").join(cut, UNIT, "left").fillna(0)
 
 
 def _pieces(rows: DataFrame) -> DataFrame:
