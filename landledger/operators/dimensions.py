@@ -154,10 +154,10 @@ class Dimensions:
             )
         )
 
-    def keyed_units(self, rows: DataFrame) -> Lookup:
-        """The biomes and years in ``rows`` whose lookups all succeed, with the three ids."""
-        units = self.with_fact_keys(rows.select(*UNIT).distinct()).where(F.col("status") == "ok")
-        return Lookup.measured(units.select(*UNIT, "id_data", "id_period", "id_data_class"))
+    def keyed(self, units: DataFrame) -> Lookup:
+        """``with_fact_keys`` for those of the distinct ``units`` whose lookups all succeed."""
+        found = self.with_fact_keys(units).where(F.col("status") == "ok")
+        return Lookup.measured(found.drop("status", "start_date", "end_date"))
 
     @cached_property
     def _links(self) -> DataFrame:

@@ -39,6 +39,15 @@ def piece_facts(
     )
 
 
+def source_facts(
+    source: DataFrame, units: Lookup, dims: Dimensions, created_at: datetime
+) -> DataFrame:
+    """``piece_facts`` straight from the source, without storing staging or pieces on the way."""
+    numbered = shapes.numbered(shapes.labelled_in(source, units.rows))
+    pieces = shapes.cut_into_pieces(shapes.footprints(numbered))
+    return piece_facts(pieces, units, ZoneIndex(dims.zones()), dims.registrations, created_at)
+
+
 def has_complete_key() -> Column:
     return F.least(*map(F.isnotnull, FACT_KEY))
 

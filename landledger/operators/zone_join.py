@@ -117,7 +117,8 @@ def with_shared_ground(pairs: DataFrame) -> DataFrame:
     """Clip each candidate pair, adding ``covered``, ``shared_geom`` and its area ``overlap_deg2``.
 
     A covered shape is kept whole, and a mere touch gives an empty MultiPolygon. Where the two do
-    not meet, ``covered`` is null and the overlap 0.
+    not meet, ``covered`` is null and the overlap 0. ``shared_deg2`` is the area before slivers are
+    taken for touches, for sums that are judged as a whole.
     """
     whole = F.struct(F.lit(True).alias("covered"), "geom", "area_deg2")
     clip = F.when(F.col("zone_geom").isNotNull(), geometry.clip("geom", "zone_geom")).when(
@@ -127,6 +128,7 @@ def with_shared_ground(pairs: DataFrame) -> DataFrame:
     shared = {
         "covered": F.col("clip.covered"),
         "shared_geom": F.when(has_ground, F.col("clip.geom")).otherwise(geometry.empty()),
+        "shared_deg2": F.zeroifnull("clip.area_deg2"),
         "overlap_deg2": geometry.overlap(F.col("clip.area_deg2")),
     }
     clipped_pairs = pairs.withColumn("clip", geometry.once(clip)).withColumns(shared)

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.conventions import TOTAL_KEY
-from landledger.operators import facts, shapes
+from landledger import scratch
+from landledger.conventions import TOTAL_KEY, UNIT
+from landledger.operators import facts
 from landledger.operators.control import last_successes
 from landledger.operators.dimensions import Dimensions
 from landledger.operators.joins import Lookup
@@ -30,18 +31,13 @@ def merge_map_edition(
 
     All facts under a requested period, class link and registration give way to the clearings of
     ``source``, whichever loader wrote them. The store's own table is only read, so a merge that
-    stops loses nothing. Returns these triples of ids; the registration is null for an empty layer.
+    stops loses nothing. Returns these triples; the registration is null for a layer without any.
     """
     if target.path == store.table("features").path:
         raise ValueError("the merged facts need a table of their own")
     dims = Dimensions(store)
-    keyed = dims.with_fact_keys(Lookup.measured(overlay_units(requests)).rows)
-    units = Lookup.measured(keyed.where(F.col("status") == "ok"))
-    rows = shapes.labelled_in(source, units.rows)
-    pieces = shapes.cut_into_pieces(shapes.footprints(shapes.numbered(rows)))
-    zones = ZoneIndex(dims.zones())
-    new = facts.piece_facts(pieces, units, zones, dims.registrations, run_ts or runs.now())
-
+    units = dims.keyed(scratch.checkpoint(overlay_units(requests)))
+    new = facts.source_facts(source, units, dims, run_ts or runs.now())
     layers = units.rows.withColumn("id_loi", F.explode("layers"))
     redone = layers.join(dims.registrations.rows, ["id_data", "id_loi"], "left")
     redone = Lookup.measured(redone.select(*TOTAL_KEY).distinct())
@@ -62,16 +58,16 @@ def changed_zones(before: DataFrame, after: DataFrame) -> DataFrame:
 def reclip_zones(store: Store, earlier_zones: DataFrame, run_ts: datetime | None = None) -> None:
     """Redo the facts of the zones whose shape in the store differs from ``earlier_zones``.
 
-    This covers every overlaid biome and year. Facts of other zones and of other loaders keep their
-    bytes and load time, and periods without a fact in such a zone are not rewritten.
+    This covers every overlaid biome and year, in all layers of such a zone. Facts of other zones
+    and of other loaders keep their bytes and load time, and unaffected periods are not rewritten.
     """
     dims, table = Dimensions(store), store.table("features")
     changed = Lookup.measured(changed_zones(earlier_zones, store.read("loinames")))
     if changed.is_empty:
         return
-    units = dims.keyed_units(last_successes(store.read("run_control"), "overlay"))
+    units = dims.keyed(last_successes(store.read("run_control"), "overlay").select(*UNIT))
     zones = ZoneIndex(changed.attach(dims.zones(), ["gid"], "left_semi"))
-    pieces = store.read("pieces", units.rows)
+    pieces = store.scan("pieces", units.rows)
     new = facts.piece_facts(pieces, units, zones, dims.registrations, run_ts or runs.now())
     facts.rewrite(table, _facts_of_zones(store, units, changed), new)
 

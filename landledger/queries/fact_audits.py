@@ -34,7 +34,7 @@ def facts_outside_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store.scan("features").select("id_data_loi_loinames", "geom")
     registered = shapes.footprints(dims.registrations.attach(stored, ["id_data_loi_loinames"]))
     pairs = zone_join.with_shared_ground(zone_join.ZoneIndex(dims.zones()).own_zone(registered, "gid"))
-    outside = geometry.overlap(F.col("area_deg2") - F.col("overlap_deg2"))
+    outside = geometry.overlap(F.col("area_deg2") - F.col("shared_deg2"))
     totals = pairs.groupBy("id_data_loi_loinames", "id_loi", "gid").agg(
         F.count("*").alias("n_facts"),
         F.count_if(outside > 0).alias("n_outside"),

@@ -74,8 +74,8 @@ def remaining_land_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     clearings, dims = read_clearings(spark, data_dir), read_dimensions(spark, data_dir)
     zones = scratch.checkpoint(dims.zones())
     mask = dissolve.merge_cells(dissolve.cut_into_light_cells(clearings.drop(*UNIT, "uid")))
-    pairs = zone_join.overlapping(ZoneIndex(zones).candidates(mask))
-    cleared = pairs.groupBy("gid").agg(F.sum("overlap_deg2").alias("cleared_deg2"))
+    pairs = zone_join.clipped(ZoneIndex(zones).candidates(mask))
+    cleared = pairs.groupBy("gid").agg(geometry.overlap(F.sum("shared_deg2")).alias("cleared_deg2"))
     sizes = zones.select("gid", F.col("area_deg2").alias("zone_deg2"))
     return dims.layer_links.attach(sizes.join(cleared, "gid", "left").fillna(0), ["gid"]).select(
         "id_loi",

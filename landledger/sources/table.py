@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -80,7 +81,9 @@ class Table:
         self._writer(rows).mode("errorifexists").save(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(self.path)
+        # Under the default attempt id, a job also commits the task files that a killed one left.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

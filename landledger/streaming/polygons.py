@@ -56,7 +56,7 @@ def start_overlay(source: DataFrame, store: Store, every: str | None = None) ->
     zones = ZoneIndex(dims.zones())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        units = dims.keyed_units(batch)
+        units = dims.keyed(batch.select(*UNIT).distinct())
         new = facts.piece_facts(_pieces(batch), units, zones, dims.registrations, runs.now())
         batches.write_batch(streamed(store, "features"), new, batch_id)
         unkeyed = shapes.usable(units.attach(batch, UNIT, "left_anti"))

@@ -172,6 +172,15 @@ def test_quick_zone_estimate_errs_only_near_borders(spark, world):
         assert least * (1 - 1e-6) <= row.area_deg2 <= most * (1 + 1e-6)
 
 
+def test_simplify_zones_keeps_every_usable_zone_and_its_ground(spark, world):
+    result = rows_of(zone_layers.simplify_zones(spark, world.dir))
+    assert sorted(row.gid for row in result) == sorted(world.zones)
+    for row in result:
+        ground = world.zones[row.gid].ground
+        assert wkb.area(row.geom) == pytest.approx(ground.area, abs=0.01 * ground.perimeter)
+        assert row.points_after == sum(len(r) for p in wkb.read_polygons(row.geom) for r in p)
+
+
 def meeting_zones(world):
     ordered = sorted(world.layer_zones, key=lambda zone: (zone.id_loi, zone.gid))
     return [
