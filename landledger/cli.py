@@ -58,7 +58,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFram
 def _query(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Run one of the ready-made queries."""
     module, _, name = args.name.partition(".")
-    result = getattr(importlib.import_module(f"landledger.queries.{module}"), name)(spark, args.store)
+    query = getattr(importlib.import_module(f"landledger.queries.{module}"), name)
+    result = query(spark, args.store)
     if not args.out:
         return [result]
     result.write.parquet(args.out)

@@ -38,7 +38,7 @@ def overlap(area: Column) -> Column:
 
 
 def inspect(geom: ColumnOrName) -> Column:
-    """Struct of the stored shape's ``geom_type``, ``dimensions``, ``srid``, ``n_points`` and box."""
+    """Struct of ``geom_type``, ``dimensions``, ``srid``, ``n_points`` and box, all as stored."""
     return F.call_function("shape_inspect", geom, F.lit(SRID))
 
 
@@ -106,6 +106,11 @@ def rectangle(*box: ColumnOrName) -> Column:
     return F.call_function("shape_rectangle", *box)
 
 
+def point(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """A point, which may stand in for the first shape of the tests and distances below."""
+    return rectangle(x, y, x, y)
+
+
 def belt(geom: ColumnOrName, width: float) -> Column:
     """The ground outside the shape within ``width`` degrees of it, give or take 0.5% of that."""
     return F.call_function("shape_belt", geom, F.lit(float(width)))
@@ -135,7 +140,7 @@ def subdivide(geom: ColumnOrName, max_points: int = MAX_PIECE_POINTS) -> Column:
 
 
 def grid_parts(geom: ColumnOrName, cell_size: Column) -> Column:
-    """Array of the ground in each grid cell: ``cell_x``, ``cell_y``, ``geom``, ``area_deg2``, box."""
+    """Array of the ground per grid cell: ``cell_x``, ``cell_y``, ``geom``, ``area_deg2``, box."""
     return F.call_function("shape_grid_parts", geom, cell_size.cast("double"))
 
 

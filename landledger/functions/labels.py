@@ -11,7 +11,7 @@ YEAR_PREFIX = "d"
 
 
 def is_year_label(label: Column) -> Column:
-    """Whether ``label`` is exactly ``d`` and four ASCII digits; the prefix test reaches the scan."""
+    """Whether ``label`` is exactly ``d`` and four ASCII digits; a scan can test the prefix."""
     return label.startswith(YEAR_PREFIX) & label.rlike(rf"\A{YEAR_PREFIX}[0-9]{{4}}\z")
 
 

@@ -26,7 +26,7 @@ def forecast_area(yearly: DataFrame, keys: Sequence[str], year: int) -> DataFram
         spread=F.stddev_pop(F.when(is_training, F.col("label"))).cast("float"),
     )
     if found["spread"]:
-        # Areas in degrees are tiny numbers; in units of their spread the penalty has a fixed meaning.
+        # Areas in degrees are tiny; in units of their spread the penalty has a fixed meaning.
         unit = found["spread"]
         inputs = {f"scaled_{name}": F.col(name) / unit for name in history.FEATURES}
         examples = examples.withColumns(inputs)

@@ -19,7 +19,7 @@ def examples(
 ) -> DataFrame:
     """One example per key and ``target_year`` before which the key has a row.
 
-    ``label`` is the key's ``value`` in the target year, 0 without a row. The ``FEATURES`` are fading
+    ``label`` is the key's ``value`` in the target year, 0 without a row. ``FEATURES`` are fading
     averages of the value over the earlier years, so they know nothing of the target year or later.
     """
     age = F.col("target_year") - F.col("map_year")
@@ -43,5 +43,7 @@ def fit_linear(training: DataFrame, features: Sequence[str], family: str, penalt
     """
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = GeneralizedLinearRegression(family=family, regParam=penalty).fit(vectors)
-    terms = [round(float(weight), 6) * F.col(name) for name, weight in zip(features, model.coefficients)]
+    terms = [
+        round(float(weight), 6) * F.col(name) for name, weight in zip(features, model.coefficients)
+    ]
     return sum(terms, F.lit(round(model.intercept, 6)))

@@ -13,7 +13,7 @@ _TRAINING_YEARS = 5
 
 
 def clearing_risk(yearly: DataFrame, year: int) -> DataFrame:
-    """``n_earlier``, ``cleared`` and ``risk`` in ``year`` for each cell with earlier ``n_clearings``.
+    """``n_earlier``, ``cleared`` and ``risk`` in ``year`` per cell with earlier ``n_clearings``.
 
     A logistic regression learns from the years just before; ``year`` itself only gives ``cleared``.
     """
@@ -36,5 +36,6 @@ def clearing_risk(yearly: DataFrame, year: int) -> DataFrame:
     return (
         examples.where(~is_training)
         .join(earlier.agg(F.sum("n_clearings").alias("n_earlier")), _CELL)
-        .select(*_CELL, "n_earlier", (F.col("label") == 1).alias("cleared"), F.round(risk, 9).alias("risk"))
+        .withColumns({"cleared": F.col("label") == 1, "risk": F.round(risk, 9)})
+        .select(*_CELL, "n_earlier", "cleared", "risk")
     )

@@ -21,13 +21,16 @@ def trajectories(yearly: DataFrame, key: str) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("map_year", "area_deg2"))).alias("series")
         )
     )
-    years = series.select(F.inline("series")).select(F.sort_array(F.collect_set("map_year"))).scalar()
+    entries = series.select(F.inline("series"))
+    years = entries.select(F.sort_array(F.collect_set("map_year"))).scalar()
 
     def total_by(year: Column) -> Column:
         so_far = F.filter("series", lambda entry: entry.map_year <= year)
         return F.aggregate(so_far, F.lit(0.0), lambda total, entry: total + entry.area_deg2)
 
-    totals = series.withColumn("years", years).select(key, F.transform("years", total_by).alias("totals"))
+    totals = series.withColumn("years", years).select(
+        key, F.transform("years", total_by).alias("totals")
+    )
     shares = F.transform("totals", lambda total: total / F.element_at("totals", -1))
     return totals.select(key, shares.alias("trajectory"))
 
@@ -39,8 +42,11 @@ def with_groups(rows: DataFrame, n_groups: int) -> DataFrame:
     the groups are the same in every run and for every partitioning.
     """
     rows = scratch.checkpoint(rows)
-    earliness = F.round(F.aggregate("trajectory", F.lit(0.0), lambda total, share: total + share), 3)
-    cuts = rows.select(F.percentile(earliness, [n / n_groups for n in range(1, n_groups)])).first()[0]
+    earliness = F.round(
+        F.aggregate("trajectory", F.lit(0.0), lambda total, share: total + share), 3
+    )
+    shares = [number / n_groups for number in range(1, n_groups)]
+    cuts = rows.select(F.percentile(earliness, shares)).first()[0]
     group = sum(((earliness > cut).cast("int") for cut in cuts or []), F.lit(0))
     cost = math.inf
     while cuts:
@@ -80,4 +86,6 @@ def _nearest(centres: list[list[float]]) -> Column:
         distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
         return F.struct(distance.alias("distance"), number.alias("group_no"))
 
-    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), apart))
+    return F.array_min(
+        F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), apart)
+    )

@@ -20,7 +20,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     """Cluster the points ``biome, uid, x, y`` within each biome.
 
     ``n_neighbours`` counts the points within ``radius``, itself included. ``kind`` is 'core' from
-    ``min_points`` on, else 'border' next to a core point, else 'noise'. ``cluster_uid`` is the least
+    ``min_points`` on, else 'border' next to a core, else 'noise'. ``cluster_uid`` is the least
     uid among connected core points; a border point takes the least of those around it.
 
     Points at one position are handled as a single site that weighs as much as all of them.
@@ -33,7 +33,9 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     sites = scratch.materialize(counted.withColumn("is_core", F.col("n_neighbours") >= min_points))
     clusters = _clusters(sites, _neighbours(sites, radius))
     kind = (
-        F.when(F.col("is_core"), "core").when(F.isnotnull("cluster_uid"), "border").otherwise("noise")
+        F.when(F.col("is_core"), "core")
+        .when(F.isnotnull("cluster_uid"), "border")
+        .otherwise("noise")
     )
     labelled = sites.join(clusters, _SITE_ID, "left").withColumn("kind", kind).drop("uid")
     return salted_join(points, labelled, _SITE).select(

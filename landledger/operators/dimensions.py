@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger import settings
-from landledger.conventions import UNIT
 from landledger.functions import labels
 from landledger.operators import shapes
 from landledger.operators.joins import Lookup
@@ -62,7 +61,7 @@ class Dimensions:
 
     @cached_property
     def registrations(self) -> Lookup:
-        """The zones that datasets report on: ``id_data_loi_loinames``, dataset, layer and ``gid``."""
+        """The zones that datasets report on: ``id_data_loi_loinames``, dataset, layer, ``gid``."""
         rows = (
             self.store.read("data_loi_loinames")
             .join(self.datasets, "id_data", "left_semi")

@@ -64,7 +64,8 @@ def cut_into_light_cells(shapes: DataFrame) -> DataFrame:
         )
         parts = scratch.materialize(cut.drop("part_no"))
         size /= _SPLIT
-        loads = parts.where(extent < size).groupBy(*CELL).agg(F.sum(F.length("geom")).alias("bytes"))
+        separable = parts.where(extent < size)
+        loads = separable.groupBy(*CELL).agg(F.sum(F.length("geom")).alias("bytes"))
         crowded = Lookup.measured(loads.where(F.col("bytes") > limit).select(*CELL))
         if crowded.is_empty:
             return reduce(DataFrame.unionByName, settled, parts)

@@ -20,7 +20,9 @@ def classes(dims: Dimensions) -> DataFrame:
 
 def filters(dims: Dimensions) -> DataFrame:
     """Each dataset's size filters, by id."""
-    return _lists(dims, dims.filters.rows, "filters", F.struct("id_filter", "filter_name", "min_area"))
+    return _lists(
+        dims, dims.filters.rows, "filters", F.struct("id_filter", "filter_name", "min_area")
+    )
 
 
 def zones(dims: Dimensions) -> DataFrame:

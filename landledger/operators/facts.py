@@ -98,7 +98,9 @@ def rewrite(table: Table, outdated: Lookup, new: DataFrame) -> None:
     keys = outdated.rows.columns
     new = scratch.materialize(new)
     dropped = outdated.attach(with_biome(table.read(outdated.rows)), keys, "left_semi")
-    periods = scratch.checkpoint(dropped.select("id_period").union(new.select("id_period")).distinct())
+    periods = scratch.checkpoint(
+        dropped.select("id_period").union(new.select("id_period")).distinct()
+    )
     kept = outdated.attach(with_biome(table.read(periods)), keys, "left_anti").drop("biome")
     table.replace(table.clustered(kept.unionByName(new)), periods)
 

@@ -106,7 +106,9 @@ def _stars_by_biome(edges: pa.Table) -> Iterator[pa.RecordBatch]:
     ranks = np.stack([edges[name].to_numpy() for name in ("rank_a", "rank_b")])
     for code, biome in enumerate(biomes.dictionary):
         nodes, roots = _stars(ends[:, codes == code], ranks[:, codes == code])
-        yield pa.record_batch([pa.repeat(biome, len(nodes)), nodes, roots], ["biome", "node", "root"])
+        yield pa.record_batch(
+            [pa.repeat(biome, len(nodes)), nodes, roots], ["biome", "node", "root"]
+        )
 
 
 def _stars(ends: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

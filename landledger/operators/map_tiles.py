@@ -16,6 +16,7 @@ from landledger.operators.joins import Lookup
 
 TILE = ["map_year", "zoom", "tile_x", "tile_y"]
 
+_PROPERTIES = "struct<n_clearings bigint, area_deg2 float>"
 _TILE_PIXELS = 256
 # A shape narrower than this many pixels is drawn as a dot.
 _MIN_SHAPE_PIXELS = 2
@@ -23,11 +24,13 @@ _MIN_SHAPE_PIXELS = 2
 _MAX_LATITUDE = math.degrees(math.atan(math.sinh(math.pi)))
 
 
-def vector_tiles(clearings: DataFrame, zooms: Sequence[int], page_bytes: int = 1 << 20) -> DataFrame:
+def vector_tiles(
+    clearings: DataFrame, zooms: Sequence[int], page_bytes: int = 1 << 20
+) -> DataFrame:
     """One FeatureCollection, ``geojson``, per year and tile that holds a clearing.
 
     Shapes are clipped to the tile and thinned to half a pixel. Those too small to see are added up
-    into one square per pixel, so nothing is dropped: each feature states the ``n_clearings`` and the
+    into one square per pixel, so nothing is dropped: each feature states the ``n_clearings`` and
     true ``area_deg2`` it stands for. A tile much above ``page_bytes`` comes in several pages.
     """
     features = scratch.materialize(_features(_clip_to_tiles(clearings, zooms)))
@@ -77,7 +80,7 @@ def _features(parts: DataFrame) -> DataFrame:
     dot = _rectangle(_bounds(F.col("pixel_x"), F.col("pixel_y"), n_pixels))
     feature = F.struct(
         F.lit("Feature").alias("type"),
-        F.struct("n_clearings", F.col("area_deg2").cast("float").alias("area_deg2")).alias("properties"),
+        F.struct("n_clearings", "area_deg2").cast(_PROPERTIES).alias("properties"),
         geometry.geojson(F.coalesce("outline", dot)).alias("geometry"),
     )
     return drawn.select(*TILE, "n_clearings", "area_deg2", F.to_json(feature).alias("feature"))

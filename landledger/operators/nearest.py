@@ -33,7 +33,9 @@ def nearest_zones(shapes: DataFrame, keys: Sequence[str], zones: DataFrame) -> D
     Ties go to the least gid. Both columns are null only if there are no zones.
     """
     outlines = Lookup.measured(zones.select("gid", "geom", *BOX))
-    shapes = scratch.materialize(shapes.select(*keys, "geom", *BOX, _neighbourhood().alias("neighbourhood")))
+    shapes = scratch.materialize(
+        shapes.select(*keys, "geom", *BOX, _neighbourhood().alias("neighbourhood"))
+    )
     shortlist = Lookup.measured(_shortlist(_bounded(_circles(shapes), outlines.rows), outlines))
     pairs = shortlist.attach(shapes.drop(*BOX), ["neighbourhood"], "left")
     pairs = outlines.select("gid", F.col("geom").alias("zone_geom")).attach(pairs, ["gid"], "left")
@@ -76,7 +78,9 @@ def _bounded(circles: DataFrame, zones: DataFrame) -> DataFrame:
     vertices = on_all_grids(zones.select(geometry.fields(geometry.first_vertex("geom"))))
     landmarks = vertices.groupBy(*cell).agg(F.min(F.struct("x", "y")).alias("landmark"))
     for axis in cell[1:]:
-        landmarks = landmarks.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+        landmarks = landmarks.withColumn(
+            axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1))
+        )
     apart = F.hypot(F.col("landmark.x") - F.col("x"), F.col("landmark.y") - F.col("y"))
     seen = Lookup.measured(landmarks).attach(on_all_grids(circles), cell)
     return seen.groupBy(*circles.columns).agg(F.min(apart + 2 * F.col("radius")).alias("reach"))
@@ -86,8 +90,10 @@ def _shortlist(circles: DataFrame, outlines: Lookup) -> DataFrame:
     x, y, reach = F.col("x"), F.col("y"), F.col("reach")
     windows = circles.withColumns(dict(zip(BOX, [x - reach, y - reach, x + reach, y + reach])))
     in_reach = ZoneIndex(outlines.rows, boxes_only=True).candidates(windows)
-    in_reach = in_reach.where(grid.box_distance(grid.box_of(x, y, x, y), F.col("zone_box")) <= reach)
-    from_centre = geometry.distance(geometry.rectangle(x, y, x, y), "geom")
+    in_reach = in_reach.where(
+        grid.box_distance(grid.box_of(x, y, x, y), F.col("zone_box")) <= reach
+    )
+    from_centre = geometry.distance(geometry.point(x, y), "geom")
     measured = outlines.select("gid", "geom").attach(in_reach, ["gid"])
     return (
         measured.select("neighbourhood", "gid", "radius", from_centre.alias("distance"))

@@ -31,13 +31,13 @@ def labelled_in(source: DataFrame, units: DataFrame) -> DataFrame:
     for biome, year in units.select(*UNIT).collect():
         wanted[biome].append(labels.year_label(year))
     conditions = [
-        (F.col("biome") == biome) & F.col("class_name").isin(years) for biome, years in wanted.items()
+        (F.col("biome") == biome) & F.col("class_name").isin(wanted[biome]) for biome in wanted
     ]
     return labelled(source.where(reduce(or_, conditions, F.lit(False))))
 
 
 def with_violation(rows: DataFrame) -> DataFrame:
-    """Add ``shape``, which describes the stored ``geom``, and ``violation``, null if it may load."""
+    """Add ``shape``, a description of ``geom``, and ``violation``, null if it may be loaded."""
     inspected = rows.withColumn("shape", geometry.once(geometry.inspect("geom")))
     return inspected.withColumn("violation", geometry.violation("geom", F.col("shape")))
 
@@ -56,7 +56,7 @@ def with_measures(rows: DataFrame) -> DataFrame:
 
 
 def with_area(rows: DataFrame) -> DataFrame:
-    """Add the footprint's ``area_deg2``: null unless the shape conforms, positive if it is usable."""
+    """Add the footprint's ``area_deg2``: null unless the shape conforms, above 0 if usable."""
     return rows.withColumn("area_deg2", geometry.once(geometry.footprint_area("geom")))
 
 

@@ -54,7 +54,7 @@ class ZoneIndex:
         return pairs.withColumns(blanked).drop("cell", "whole")
 
     def own_zone(self, shapes: DataFrame, key: str) -> DataFrame:
-        """Each footprint once, paired with the zone that its column ``key`` names if that is near."""
+        """Each footprint once, with the zone that its column ``key`` names if that is near."""
         cell = F.when(self._fits_tile(), self._own_cell()).otherwise(0)
         located = shapes.withColumns({"whole": ~self._fits_tile(), "cell": cell})
         tiles = self._tiles.narrowed(
@@ -75,11 +75,14 @@ class ZoneIndex:
         if boxes_only:
             tile = F.struct(F.lit(None).cast("binary").alias("geom"))
         else:
-            trimmed = geometry.trim("geom", x * size, y * size, self._far_edge(x), self._far_edge(y))
+            trimmed = geometry.trim(
+                "geom", x * size, y * size, self._far_edge(x), self._far_edge(y)
+            )
             tile = F.when(whole, F.struct(F.lit(False).alias("fills"), "geom")).otherwise(trimmed)
         zone_box = F.struct(*BOX).alias("zone_box")
         tiles = cells.select(*carried, zone_box, "x", "y", geometry.once(tile).alias("tile"))
-        cell = F.when(whole, grid.anchor(F.col("zone_box"))).otherwise(grid.cell_key(F.lit(0), x, y))
+        tile_cell = grid.cell_key(F.lit(0), x, y)
+        cell = F.when(whole, grid.anchor(F.col("zone_box"))).otherwise(tile_cell)
         return tiles.where(F.col("tile").isNotNull()).select(
             cell.alias("cell"),
             whole.alias("whole"),

@@ -45,7 +45,8 @@ def refresh(rows: DataFrame, store: Store, run_ts: datetime | None = None) -> Da
     waiting = F.isnotnull("reason") | F.col("recut")
     overlay.Overlay(store).run(progress.where(waiting).select(*UNIT), run_ts)
     skipped = {"n_rows": F.lit(0), "status": F.lit(control.SKIPPED)}
-    control.log_run(log, "overlay", progress.where(~waiting).select(*UNIT).withColumns(skipped), run_ts)
+    current = progress.where(~waiting).select(*UNIT)
+    control.log_run(log, "overlay", current.withColumns(skipped), run_ts)
 
     action = F.when(F.col("outcome") != "loaded", F.col("outcome")).when(F.col("known"), "rebuilt")
     return outcomes.select(*UNIT, action.otherwise("added").alias("action"))

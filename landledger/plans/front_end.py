@@ -77,13 +77,17 @@ DEFAULT_FILES = (
 )
 
 
-def write_release(store: Store, folder: str, files: Sequence[FileSpec] = DEFAULT_FILES) -> DataFrame:
+def write_release(
+    store: Store, folder: str, files: Sequence[FileSpec] = DEFAULT_FILES
+) -> DataFrame:
     """Write the files of all datasets into the new ``folder``; returns their paths and sizes.
 
     A release never touches an earlier one, so the front end can switch over when it is complete.
     """
     dims = Dimensions(store)
-    documents = scratch.checkpoint(reduce(DataFrame.union, [_documents(dims, spec) for spec in files]))
+    documents = scratch.checkpoint(
+        reduce(DataFrame.union, [_documents(dims, spec) for spec in files])
+    )
     parts = f"{folder}/_parts"
     texts = documents.select(F.hex("path").alias("name"), "text").repartition("name")
     texts.write.partitionBy("name").text(parts)

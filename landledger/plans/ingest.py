@@ -83,13 +83,15 @@ def load_units(
         .otherwise(control.FAILED)
     )
     n_rows = F.when(outcome == "loaded", F.col("n_rows")).otherwise(0)
-    records = judged.rows.select(*UNIT, "data_version", n_rows.alias("n_rows"), status.alias("status"))
+    records = judged.rows.select(
+        *UNIT, "data_version", n_rows.alias("n_rows"), status.alias("status")
+    )
     control.log_run(store.table("run_control"), "ingest", records, run_ts)
     return judged.rows.select(*units.columns, "outcome")
 
 
 def stage(store: Store, rows: DataFrame, units: DataFrame) -> None:
-    """Make the conforming ``rows`` the staging data of ``units``; a unit without rows is emptied."""
+    """Make the conforming ``rows`` the staging data of ``units``, also of those without rows."""
     table = store.table("staging")
     numbered = shapes.numbered(rows.select(*UNIT, "uid", "geom"))
     table.replace(table.clustered(shapes.with_usable(numbered)), units)
@@ -119,12 +121,14 @@ def check_source(source: DataFrame, store: Store, strict: bool = False) -> DataF
         first = F.min(F.struct(*SOURCE_KEY, "violation"))
         n_offenders, example = table.read().select(F.count("*"), first).first()
         if n_offenders:
-            raise shapes.ShapeViolationError(f"{n_offenders} shapes do not conform, first {example}")
+            raise shapes.ShapeViolationError(
+                f"{n_offenders} shapes do not conform, first {example}"
+            )
     return checked
 
 
 def with_stored_figures(store: Store, units: DataFrame) -> DataFrame:
-    """Add what the store holds: ``n_staged``, ``max_gid``, ``n_cut``, ``n_pieces``, ``area_deg2``."""
+    """Add the stored ``n_staged``, ``max_gid``, ``n_cut``, ``n_pieces`` and ``area_deg2``."""
     staged = store.read("staging").groupBy(*UNIT)
     staged = staged.agg(F.count("*").alias("n_staged"), F.max("gid").alias("max_gid"))
     pieces = store.read("pieces").groupBy(*UNIT)

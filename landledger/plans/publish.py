@@ -37,7 +37,9 @@ def run_publish(
     run_ts = run_ts or runs.now()
     log = store.table("run_control")
     state = control.unpublished_facts(store.read("features"), log.read(), Dimensions(store))
-    datasets = Lookup.measured(state.select("id_data", "n_new", (F.col("due") | force).alias("due")))
+    datasets = Lookup.measured(
+        state.select("id_data", "n_new", (F.col("due") | force).alias("due"))
+    )
     due = datasets.where(F.col("due")).select("id_data")
 
     def record(status: str) -> None:

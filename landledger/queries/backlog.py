@@ -48,7 +48,8 @@ def run_log(
     A requested biome and year with nothing published since its last ingest is logged as skipped.
     """
     store = Store(spark, data_dir).branch(copy=["run_control"])
-    units = ingest_units(store.read("run_requests")).join(new_source_data(spark, data_dir), UNIT, "left")
+    changes = new_source_data(spark, data_dir)
+    units = ingest_units(store.read("run_requests")).join(changes, UNIT, "left")
     idle = F.col("status").isin("current", "emptied")
     records = units.select(
         *UNIT,

@@ -71,7 +71,9 @@ def export_fact_geojson(spark: SparkSession, data_dir: str, out: str | None = No
 
 def export_front_end_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """All config and data as single named files in the default layout of ``plans.front_end``."""
-    return front_end.write_release(Store(spark, data_dir), out or scratch.new_folder(spark, "release"))
+    return front_end.write_release(
+        Store(spark, data_dir), out or scratch.new_folder(spark, "release")
+    )
 
 
 def _export(

@@ -16,7 +16,7 @@ CLEANED_FACTS = Layout({**FACT_COLUMNS, "n_copies": "bigint"})
 
 
 def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each load's facts by what is wrong with their ids or shape, and quarantine the faulty."""
+    """Count each load's facts by what is wrong with their ids or shape; quarantine the faulty."""
     store = Store(spark, data_dir)
     is_faulty = ~F.col("finding").isin("ok", "empty")
     judged = facts.with_finding(store.scan("features"), Dimensions(store))
@@ -33,7 +33,9 @@ def facts_outside_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = Dimensions(store)
     stored = store.scan("features").select("id_data_loi_loinames", "geom")
     registered = shapes.footprints(dims.registrations.attach(stored, ["id_data_loi_loinames"]))
-    pairs = zone_join.with_shared_ground(zone_join.ZoneIndex(dims.zones()).own_zone(registered, "gid"))
+    pairs = zone_join.with_shared_ground(
+        zone_join.ZoneIndex(dims.zones()).own_zone(registered, "gid")
+    )
     outside = geometry.overlap(F.col("area_deg2") - F.col("shared_deg2"))
     totals = pairs.groupBy("id_data_loi_loinames", "id_loi", "gid").agg(
         F.count("*").alias("n_facts"),
@@ -69,6 +71,7 @@ SELECT id_period, id_data_loi_loinames, id_data_class, created_at, gid_polygon,
   count(*) OVER copies AS n_copies
 FROM features
 WINDOW copies AS (
-  PARTITION BY id_period, id_data_loi_loinames, id_data_class, split_part(gid_polygon, '_', 1), geom)
+  PARTITION BY id_period, id_data_loi_loinames, id_data_class, split_part(gid_polygon, '_', 1), geom
+)
 QUALIFY row_number() OVER (copies ORDER BY created_at, gid_polygon) = 1
 """

@@ -29,7 +29,7 @@ _GRAINS = {
 
 
 def zone_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's area in every year of its dataset, the change on the year before, and the total."""
+    """Each zone's area in every year of its dataset, with the change and the running total."""
     yearly = scratch.checkpoint(_area_by(read_loss_facts(spark, data_dir), "id_data", "map_year"))
     years = yearly.groupBy("id_data").agg(F.collect_set("map_year").alias("years"))
     series = yearly.groupBy("id_data", _REGISTRATION).agg(
@@ -76,11 +76,11 @@ def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([polygon, [*polygon, "gid"]], *polygon, "gid")
         .agg(F.count("*").alias("n_facts"), F.sum("area_deg2").alias("area_deg2"))
     )
-    by_zone = [name for name, keys in _GRAINS.items() if "gid" in keys]
+    by_zone = _grains_using("gid")
     others = [name for name in _GRAINS if name not in by_zone]
     grains = F.when(F.isnull("gid"), F.lit(others)).otherwise(F.lit(by_zone))
     used_keys = [
-        F.when(F.col("grain").isin([name for name in _GRAINS if key in _GRAINS[name]]), F.col(key)).alias(key)
+        F.when(F.col("grain").isin(_grains_using(key)), F.col(key)).alias(key)
         for key in ("id_data", "map_year", "gid")
     ]
     groups = polygons.withColumn("grain", F.explode(grains)).groupBy("grain", "id_loi", *used_keys)
@@ -97,7 +97,10 @@ def annual_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     years = F.sequence(F.least(F.year("start_date") + 1, last), last)
     periods = _area_by(read_loss_facts(spark, data_dir), "start_date", "map_year")
     shares = periods.select(
-        _REGISTRATION, "area_deg2", F.size(years).alias("n_years"), F.explode(years).alias("map_year")
+        _REGISTRATION,
+        "area_deg2",
+        F.size(years).alias("n_years"),
+        F.explode(years).alias("map_year"),
     )
     return shares.groupBy(_REGISTRATION, "map_year").agg(
         F.sum(F.col("area_deg2") / F.col("n_years")).alias("annual_deg2"),
@@ -111,7 +114,9 @@ def district_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = read_loss_facts(spark, data_dir, [DISTRICTS]).groupBy("gid", "map_year")
     yearly = scratch.checkpoint(yearly.agg(F.sum("area_deg2").alias("cleared")))
     densities = scratch.checkpoint(
-        districts.select("gid", "area_deg2", yearly.select(F.collect_set("map_year")).scalar().alias("years"))
+        districts.select(
+            "gid", "area_deg2", yearly.select(F.collect_set("map_year")).scalar().alias("years")
+        )
         .withColumn("map_year", F.explode("years"))
         .join(yearly, ["gid", "map_year"], "left")
         .select("gid", "map_year", (F.zeroifnull("cleared") / F.col("area_deg2")).alias("density"))
@@ -140,13 +145,21 @@ def district_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distinct_polygon_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def distinct_polygon_counts(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Store a sketch of each zone's polygons, and estimate their number per zone and per layer."""
     table = Table(spark, out or scratch.new_folder(spark, "sketches"), sketches.LAYOUT)
     table.replace(sketches.polygon_sketches(read_loss_facts(spark, data_dir)))
     layer = ["id_data", "id_loi"]
     by_zone = sketches.estimate_polygons(table.read(), [*layer, _REGISTRATION])
-    return by_zone.unionByName(sketches.estimate_polygons(table.read(), layer), allowMissingColumns=True)
+    return by_zone.unionByName(
+        sketches.estimate_polygons(table.read(), layer), allowMissingColumns=True
+    )
+
+
+def _grains_using(key: str) -> list[str]:
+    return [name for name, keys in _GRAINS.items() if key in keys]
 
 
 def _area_by(loss: DataFrame, *keys: str) -> DataFrame:

@@ -48,7 +48,9 @@ def source_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     cleared = site.read("data").where(F.col("area_deg2") > MIN_OVERLAP_DEG2)
     dated = Dimensions(store).periods.attach(cleared, ["id_period", "id_data"])
     year = F.year("end_date").alias("map_year")
-    return dated.select("id_data_loi_loinames", year, "id_data", "id_loi", "start_date", "area_deg2")
+    return dated.select(
+        "id_data_loi_loinames", year, "id_data", "id_loi", "start_date", "area_deg2"
+    )
 
 
 def replace_stored_years(spark: SparkSession, data_dir: str) -> DataFrame:

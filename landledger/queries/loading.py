@@ -36,7 +36,8 @@ def yearly_view(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~exact).alias("n_near_misses"),
         )
     )
-    return units.join(contents, UNIT, "left").fillna(0, ["n_rows", "n_null_shapes", "n_near_misses"])
+    counts = ["n_rows", "n_null_shapes", "n_near_misses"]
+    return units.join(contents, UNIT, "left").fillna(0, counts)
 
 
 def geometry_contract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -54,7 +55,9 @@ def staging_load(spark: SparkSession, data_dir: str, n_loads: int = 2) -> DataFr
     """The staging table after every biome and year is loaded; further loads replace the first."""
     store = Store(spark, data_dir).branch()
     rows = shapes.labelled(store.scan("source_polygons"))
-    checked = scratch.materialize(shapes.with_violation(rows).select(*UNIT, "uid", "geom", "violation"))
+    checked = scratch.materialize(
+        shapes.with_violation(rows).select(*UNIT, "uid", "geom", "violation")
+    )
     units = scratch.checkpoint(checked.select(*UNIT).distinct())
     ingest.quarantine(store, checked, units)
     for _ in range(n_loads):
@@ -91,7 +94,7 @@ def repair_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_to_multipolygon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable source shape reduced to its polygons, counting the lines and points dropped."""
+    """Every readable source shape reduced to its polygons; counts the lines and points dropped."""
     source = Store(spark, data_dir).scan("source_polygons")
     return source.select(*SOURCE_KEY, geometry.fields(geometry.polygons_only("geom")))
 

@@ -39,9 +39,12 @@ def dissolve_years(spark: SparkSession, data_dir: str, out: str | None = None) -
     masks.replace(masks.clustered(dissolve.merge_cells(parts, ["map_year"])))
 
     in_cell = Window.partitionBy(*dissolve.CELL).orderBy("map_year")
-    grown = masks.read().withColumn("so_far", geometry.area(geometry.union_agg("geom").over(in_cell)))
+    ever_cleared = geometry.union_agg("geom").over(in_cell)
+    grown = masks.read().withColumn("so_far", geometry.area(ever_cleared))
     gains = grown.withColumn("gain", F.col("so_far") - F.lag("so_far", 1, 0.0).over(in_cell))
-    net = gains.groupBy("map_year").agg(F.sum("area_deg2").alias("net"), F.sum("gain").alias("gain"))
+    net = gains.groupBy("map_year").agg(
+        F.sum("area_deg2").alias("net"), F.sum("gain").alias("gain")
+    )
     gross = parts.groupBy("map_year").agg(
         F.count_if("is_first").alias("n_clearings"), F.sum("area_deg2").alias("gross_deg2")
     )

@@ -38,12 +38,16 @@ def clearing_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "overlap_deg2 AS area_deg2",
         "least(overlap_deg2 / (a.area_deg2 + b.area_deg2 - overlap_deg2), 1) AS iou",
     )
-    repeated = distinct.shapes.where((F.col("n_copies") > 1) & (F.col("area_deg2") > MIN_OVERLAP_DEG2))
+    repeated = distinct.shapes.where(
+        (F.col("n_copies") > 1) & (F.col("area_deg2") > MIN_OVERLAP_DEG2)
+    )
     pairs = between_shapes.union(repeated.selectExpr("biome", "uid", "uid", "area_deg2", "1D"))
     pairs = scratch.materialize(pairs)
     for side in ("one", "other"):
         members = distinct.clearings.select(
-            "biome", F.col("shape_uid").alias(side), F.struct("uid", "map_year").alias(f"{side}_row")
+            "biome",
+            F.col("shape_uid").alias(side),
+            F.struct("uid", "map_year").alias(f"{side}_row"),
         )
         large, small = (members, pairs) if side == "one" else (pairs, members)
         pairs = salted_join(large, small, [side, "biome"])
@@ -146,8 +150,12 @@ def frontier_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening from which each clearing spread, through touching clearings of earlier years."""
     distinct = DistinctShapes(read_clearings(spark, data_dir), per_year=True)
     links = meeting_pairs(across_years(distinct.pairs()))
-    links = scratch.materialize(links.selectExpr("biome", "earlier.uid AS parent", "later.uid AS child"))
-    openings = distinct.shapes.join(links.selectExpr("biome", "child AS uid"), ["uid", "biome"], "left_anti")
+    links = scratch.materialize(
+        links.selectExpr("biome", "earlier.uid AS parent", "later.uid AS child")
+    )
+    openings = distinct.shapes.join(
+        links.selectExpr("biome", "child AS uid"), ["uid", "biome"], "left_anti"
+    )
     origins = openings.selectExpr("biome", "uid AS node", "struct(uid, map_year) AS origin")
     traced = graph.nearest_origins(links, origins).withColumnRenamed("node", "shape_uid")
     return distinct.to_clearings(traced).selectExpr(

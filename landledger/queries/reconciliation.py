@@ -17,7 +17,7 @@ from landledger.sources.store import Store
 
 
 def overlay_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that overlaying the requested years and layers would give; nothing is stored."""
+    """The facts that overlaying the requested years and layers would give; nothing is stored."""
     store = Store(spark, data_dir)
     dims = Dimensions(store)
     units = dims.keyed(scratch.checkpoint(overlay_units(store.read("run_requests"))))

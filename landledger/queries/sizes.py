@@ -29,7 +29,7 @@ def size_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
-    """Median and upper quantiles of clearing size, from sketches good to a rank of 1/``accuracy``."""
+    """Median and upper quantiles of clearing size, with ranks off by at most 1/``accuracy``."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("area_deg2", [percent / 100 for percent in percents], accuracy)
     units = read_clearings(spark, data_dir).groupBy(*UNIT)

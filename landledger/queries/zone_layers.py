@@ -41,11 +41,12 @@ def layer_topology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     overlap = geometry.overlap(F.col("area_deg2"))
     border = F.when(overlap == 0, F.col("line_deg")).otherwise(0.0)
+    contact = F.when(overlap > 0, "overlap").when(border > 0, "border").otherwise("point")
     return contacts.where(F.isnotnull("dimension")).select(
         "id_loi",
         "gid_a",
         "gid_b",
-        F.when(overlap > 0, "overlap").when(border > 0, "border").otherwise("point").alias("contact"),
+        contact.alias("contact"),
         overlap.alias("area_deg2"),
         border.alias("border_deg"),
     )
@@ -54,7 +55,9 @@ def layer_topology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def simplify_zones(spark: SparkSession, data_dir: str, tolerance_deg: float = 0.01) -> DataFrame:
     """The zones with thinned borders for the map, still valid and with all polygons and holes."""
     stored = Store(spark, data_dir).scan("loinames")
-    zones = shapes.footprints(stored.withColumn("points_before", geometry.inspect("geom")["n_points"]))
+    zones = shapes.footprints(
+        stored.withColumn("points_before", geometry.inspect("geom")["n_points"])
+    )
     thinned = geometry.once(geometry.simplify("geom", F.lit(tolerance_deg))).alias("geom")
     return zones.select("gid", "points_before", thinned).select(
         "gid", "points_before", geometry.measure("geom")["n_points"].alias("points_after"), "geom"

@@ -27,7 +27,9 @@ def intersects_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clearings and layer zones that share a point, and whether the clearing lies inside."""
     clearings, dims = read_clearings(spark, data_dir), read_dimensions(spark, data_dir)
     pairs = zone_join.meeting(ZoneIndex(dims.zones()).candidates(clearings))
-    in_layers = dims.layer_links.attach(pairs.select(*SOURCE_KEY, "gid", "map_year", "covered"), ["gid"])
+    in_layers = dims.layer_links.attach(
+        pairs.select(*SOURCE_KEY, "gid", "map_year", "covered"), ["gid"]
+    )
     return in_layers.select(*SOURCE_KEY, "id_loi", "gid", "map_year", "covered")
 
 
@@ -87,7 +89,9 @@ def nearest_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_zones(clearings, [*SOURCE_KEY, "map_year"], dims.zones([RESERVES]))
 
 
-def overlay_coverage_audit(spark: SparkSession, data_dir: str, tolerance: float = 1e-4) -> DataFrame:
+def overlay_coverage_audit(
+    spark: SparkSession, data_dir: str, tolerance: float = 1e-4
+) -> DataFrame:
     """The clearings that an overlay on states or districts would lose in part or count twice.
 
     Both layers should tile the land, so a clearing's overlaps should add up to its area. Gaps,
@@ -108,13 +112,17 @@ def overlay_coverage_audit(spark: SparkSession, data_dir: str, tolerance: float
             F.sum(overlap).alias("assigned_deg2"),
         )
 
-    summed = pairs.groupBy(*SOURCE_KEY, "area_deg2").agg(F.array(*map(totals, layers)).alias("layers"))
+    summed = pairs.groupBy(*SOURCE_KEY, "area_deg2").agg(
+        F.array(*map(totals, layers)).alias("layers")
+    )
     excess = F.col("assigned_deg2") - F.col("area_deg2")
     problem = F.when(F.col("n_zones") == 0, "outside").when(excess < 0, "short").otherwise("excess")
     return (
         summed.select(*SOURCE_KEY, "area_deg2", F.inline("layers"))
         .where(F.abs(excess) > tolerance * F.col("area_deg2"))
-        .select(*SOURCE_KEY, "id_loi", problem.alias("problem"), "n_zones", "area_deg2", "assigned_deg2")
+        .select(
+            *SOURCE_KEY, "id_loi", problem.alias("problem"), "n_zones", "area_deg2", "assigned_deg2"
+        )
     )
 
 

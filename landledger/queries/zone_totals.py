@@ -50,7 +50,8 @@ def reserve_clearing_by_district(spark: SparkSession, data_dir: str) -> DataFram
         F.isnotnull("ground"), geometry.area("ground")
     )
     totals = per_part.groupBy(*UNIT, F.col("district").alias("gid")).agg(
-        F.sum("area_deg2").alias("area_deg2"), F.sum(geometry.overlap(inside)).alias("protected_deg2")
+        F.sum("area_deg2").alias("area_deg2"),
+        F.sum(geometry.overlap(inside)).alias("protected_deg2"),
     )
     return totals.withColumn("protected_share", _share("protected_deg2", "area_deg2"))
 
@@ -98,7 +99,7 @@ def quick_zone_estimate(spark: SparkSession, data_dir: str, cell_deg: float = 1
     located = clearings.select("area_deg2", geometry.fields(geometry.first_vertex("geom")))
     centre = [((grid.index(F.col(axis), cell_deg) + 0.5) * cell_deg).alias(axis) for axis in "xy"]
     cells = located.groupBy(*centre).agg(F.sum("area_deg2").alias("area_deg2"))
-    points = cells.withColumns(grid.point_box("x", "y")).withColumn("geom", geometry.rectangle(*BOX))
+    points = cells.withColumns({**grid.point_box("x", "y"), "geom": geometry.point("x", "y")})
     pairs = zone_join.meeting(ZoneIndex(zones).candidates(points))
     totals = pairs.groupBy("gid").agg(F.sum("area_deg2").alias("area_deg2"))
     estimates = zones.select("gid").join(totals, "gid", "left").fillna(0)

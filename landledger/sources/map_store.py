@@ -51,7 +51,7 @@ class MapStore:
         self.table.create(placed.sortWithinPartitions(*place))
 
     def window(self, box: Sequence[float]) -> DataFrame:
-        """The clearings that meet the closed box, with their ``geom`` and ``area_deg2`` inside it."""
+        """The clearings that meet the closed box, with their ``geom`` and ``area_deg2`` in it."""
         xmin, ymin, xmax, ymax = bounds = [F.lit(float(bound)) for bound in box]
         in_near_block = F.isnull("block_x") | (
             F.col("block_x").between(_block(xmin) - 1, _block(xmax))

@@ -36,7 +36,9 @@ _LISTS = {
 
 LAYOUTS = {
     **{kind: _files({**_ids(), kind: f"array<struct<{item}>>"}) for kind, item in _LISTS.items()},
-    "zones": _files({**_ids("id_data_loi_loinames", "gid"), "id_loi": "int", "zone_name": "string"}),
+    "zones": _files(
+        {**_ids("id_data_loi_loinames", "gid"), "id_loi": "int", "zone_name": "string"}
+    ),
     "data": _files(
         {
             **_ids(*TOTAL_KEY, "gid"),

@@ -90,7 +90,7 @@ class Table:
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def replace(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the other listed ``partitions``."""
+        """Replace the partitions that ``rows`` fall in, and empty any others in ``partitions``."""
         if not self.exists():
             self.append(rows)
             return

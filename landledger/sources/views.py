@@ -12,7 +12,7 @@ from landledger.functions import labels
 
 
 def view_name(biome: str, year: int) -> str:
-    """``<biome>_<year>_view``. Capitals and other signs that a name cannot keep are spelt in hex."""
+    """``<biome>_<year>_view``; capitals and signs that a name cannot keep are spelt in hex."""
     plain = re.sub("[^a-z0-9_]", lambda sign: f"_x{ord(sign[0]):x}_", biome)
     return f"{plain}_{year}_view"
 

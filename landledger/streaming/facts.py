@@ -60,7 +60,9 @@ def start_totals(
             F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
             F.lit(control.SUCCESS).alias("status"),
         )
-        unlogged = record.join(control.successes(log.read(), "publish"), "data_version", "left_anti")
+        unlogged = record.join(
+            control.successes(log.read(), "publish"), "data_version", "left_anti"
+        )
         control.log_run(log, "publish", unlogged, runs.now())
 
     return batches.start("totals", totals, store, handle, every, output_mode="complete")

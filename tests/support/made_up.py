@@ -49,10 +49,12 @@ def utc(*parts):
 
 
 def write_table(path, name, rows):
-    """Write tuples as the store's table ``name``; columns beyond the tuples' length are left out."""
+    """Write tuples as the store's table ``name``, without the columns that they do not reach."""
     columns = list(LAYOUTS[name].columns.items())[: len(rows[0]) if rows else None]
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 class Country:
@@ -120,7 +122,9 @@ class Country:
         pairs = [(layer, gid) for gid, (layer, _) in enumerate(layered, 100)]
         pairs += [(2, 104), (4, 115), (None, 101), (2, 999), (1, None)]
         links = [(link, *pair) for link, pair in enumerate(pairs, 500)]
-        registered = [(data, link) for data in (1, 2) for link, *_ in links if (data, link) != (2, 507)]
+        registered = [
+            (data, link) for data in (1, 2) for link, *_ in links if (data, link) != (2, 507)
+        ]
         registered += [(1, 500), (1, 100), (77, 500), (None, 501), (1, None), (6, 500)]
         self.tables |= {
             "loinames": zones,
@@ -147,33 +151,43 @@ class Country:
             self._known(wkb.multipolygon([[*corners[:3], spike, *corners[2:]]]), Region(square)),
         ]
         collapsed = self._known(wkb.multipolygon([wkb.closed((0, 0), (1, 1), (2, 2))]), Region())
-        entries += [("north", "d2020", geom) for geom in [*copies, None, wkb.multipolygon(), collapsed]]
+        entries += [
+            ("north", "d2020", geom) for geom in [*copies, None, wkb.multipolygon(), collapsed]
+        ]
+        vast = shape((-57.625, 0.25, -56.5, 0.75 + 4 * PIXEL), hole=(-57.25, 0.375, -56.75, 0.625))
+        mixed = wkb.collection(wkb.point(1, 2), wkb.line((0, 0), (1, 1)), copies[0])
         entries += [
             ("north", "d2021", copies[0]),
             ("dry_south", "d2020", copies[1]),
             ("north", "d2021", self._staircase(-57.4375 - 80 * PIXEL, -40 * PIXEL, 150)),
-            ("north", "d2014", shape((-57.625, 0.25, -56.5, 0.75 + 4 * PIXEL), hole=(-57.25, 0.375, -56.75, 0.625))),
+            ("north", "d2014", vast),
             ("north", "d2022", shape(self._plot(-56, 1.25), _pixels(-56, 1.25, -20, -20, 20, 0))),
             ("dry_south", "d2021", wkb.box(*square, srid=4326)),
             ("dry_south", "d2021", wkb.box(*square)[:-7]),
             ("dry_south", "d2021", wkb.polygon(corners)),
-            ("north", "water", wkb.collection(wkb.point(1, 2), wkb.line((0, 0), (1, 1)), copies[0])),
+            ("north", "water", mixed),
         ]
         misses = [None, "", "D2020", " d2020", "d2020\n", "d２０２０", "r2020", "d20", 'a "b",\r\n\\N']
         entries += [("north", label, copies[0]) for label in misses]
         self._random.shuffle(entries)
         uids = {biome: count(1, 30_011) for biome in BIOMES}
-        return [(next(uids[b]), b, label, geom, self._published(label)) for b, label, geom in entries]
+        return [
+            (next(uids[b]), b, label, geom, self._published(label)) for b, label, geom in entries
+        ]
 
     def _published(self, label):
         year = next((year for year in YEARS if label == f"d{year}"), 2020)
-        hours = self._random.choice([0, 6, 12, 17, 30, 42, 2000, 12_000, 1 if year == 2022 else None])
+        hours = self._random.choice(
+            [0, 6, 12, 17, 30, 42, 2000, 12_000, 1 if year == 2022 else None]
+        )
         return None if hours is None else utc(year, 11, 1) + timedelta(hours=hours)
 
     def _staircase(self, x, y, n_steps):
         bars = [_pixels(x, y, 0, step, n_steps - step, step + 1) for step in range(n_steps)]
         steps = [corner for bar in bars for corner in [(bar[2], bar[1]), (bar[2], bar[3])]]
-        return self._known(wkb.multipolygon([wkb.closed((x, y), *steps, (x, bars[-1][3]))]), Region(*bars))
+        return self._known(
+            wkb.multipolygon([wkb.closed((x, y), *steps, (x, bars[-1][3]))]), Region(*bars)
+        )
 
     def _features(self):
         choice = self._random.choice
@@ -261,7 +275,9 @@ def _requests():
         (
             "'north, dry_south,\ttwin,,north,North,nameless'",
             json.dumps({b: {"year": year, "id_data": str(d), **places} for b, d in BIOMES.items()}),
-            json.dumps({b: {"years": [str(year)], "lois": [1, 2, 3, 4 + year % 2]} for b in BIOMES}),
+            json.dumps(
+                {b: {"years": [str(year)], "lois": [1, 2, 3, 4 + year % 2]} for b in BIOMES}
+            ),
         )
         for year in (*YEARS, 2025)
     ]

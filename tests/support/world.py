@@ -73,7 +73,9 @@ class World:
     def labelled(self):
         return [
             extended(
-                row, map_year=int(row.class_name[1:]), offends=row.geom is not None and not row.ground
+                row,
+                map_year=int(row.class_name[1:]),
+                offends=row.geom is not None and not row.ground,
             )
             for row in self.with_ground("source_polygons")
             if re.fullmatch("d[0-9]{4}", row.class_name or "")
@@ -148,7 +150,9 @@ class World:
             for clearing in self.clearings
             if box_gap(clearing.ground.box, zone.ground.box) == 0
         ]
-        shared = [(c, zone, c.ground & zone.ground) for c, zone in near if c.ground.meets(zone.ground)]
+        shared = [
+            (c, zone, c.ground & zone.ground) for c, zone in near if c.ground.meets(zone.ground)
+        ]
         return [
             extended(c, gid=zone.gid, zone=zone, shared=common, overlap=beyond_touch(common.area))
             for c, zone, common in shared

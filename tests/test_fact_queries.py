@@ -27,7 +27,9 @@ def test_zone_time_series(spark, world):
         for year in sorted({fact.map_year for fact in datasets[data,]}):
             area = total(fact for fact in facts if fact.map_year == year)
             so_far += area
-            expected.append((zone, year, area, previous, area / previous if previous else None, so_far))
+            expected.append(
+                (zone, year, area, previous, area / previous if previous else None, so_far)
+            )
             previous = area
     assert_rows(fact_reports.zone_time_series(spark, world.dir), expected)
 
@@ -38,7 +40,8 @@ def test_top_zones(spark, world):
         zones = [(*key, total(own)) for key, own in group(facts, ZONE, "zone_name").items()]
         zones.sort(key=lambda zone: (-round(zone[2], 12), zone[0]))
         expected += [
-            (*contest, place, *zone, zone[2] / total(facts)) for place, zone in enumerate(zones[:3], 1)
+            (*contest, place, *zone, zone[2] / total(facts))
+            for place, zone in enumerate(zones[:3], 1)
         ]
     assert_rows(fact_reports.top_zones(spark, world.dir, n_places=3), expected)
 
@@ -51,7 +54,9 @@ def test_area_rollup(spark, world):
         groups["dataset", f.id_loi, f.id_data, None, None].append(f)
         groups["dataset_year", f.id_loi, f.id_data, f.map_year, None].append(f)
         groups["dataset_zone", f.id_loi, f.id_data, None, f.gid].append(f)
-    expected = [(*key, len(facts), n_polygons(facts), total(facts)) for key, facts in groups.items()]
+    expected = [
+        (*key, len(facts), n_polygons(facts), total(facts)) for key, facts in groups.items()
+    ]
     assert_rows(fact_reports.area_rollup(spark, world.dir), expected)
 
 
@@ -91,10 +96,14 @@ def test_district_hot_spots(spark, world):
 
 def test_distinct_polygon_counts(spark, world):
     groups = group(world.loss_facts, "id_data", "id_loi", ZONE)
-    groups |= {(*key, None): own for key, own in group(world.loss_facts, "id_data", "id_loi").items()}
-    result = {row[:3]: row[3:] for row in fact_reports.distinct_polygon_counts(spark, world.dir).collect()}
+    groups |= {
+        (*key, None): own for key, own in group(world.loss_facts, "id_data", "id_loi").items()
+    }
+    result = {
+        row[:3]: row[3:] for row in fact_reports.distinct_polygon_counts(spark, world.dir).collect()
+    }
     assert result == {
-        key: (len(facts), pytest.approx(n_polygons(facts), rel=0.03)) for key, facts in groups.items()
+        key: (len(own), pytest.approx(n_polygons(own), rel=0.03)) for key, own in groups.items()
     }
 
 
@@ -120,7 +129,8 @@ def test_facts_outside_zone(spark, world):
 def test_cross_period_pieces(spark, world):
     dated = [fact for fact in world.facts if fact.id_period is not None]
     expected = [
-        (piece, periods, len(facts), min(f.created_at for f in facts), float(max(f.area for f in facts)))
+        (piece, periods, len(facts))
+        + (min(fact.created_at for fact in facts), float(max(fact.area for fact in facts)))
         for (piece,), facts in group(dated, "gid_polygon").items()
         if len(periods := sorted({fact.id_period for fact in facts})) > 1
     ]
@@ -129,7 +139,9 @@ def test_cross_period_pieces(spark, world):
 
 def test_export_zone_totals(spark, world):
     keys = ["id_period", ZONE, "id_data_class", "id_data", "id_loi", "gid"]
-    expected = [(*key, len(own), total(own)) for key, own in group(world.resolved_facts, *keys).items()]
+    expected = [
+        (*key, len(own), total(own)) for key, own in group(world.resolved_facts, *keys).items()
+    ]
     assert_rows(exports.export_zone_totals(spark, world.dir), expected)
 
 

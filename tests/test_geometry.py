@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from landledger.functions import geometry
+from landledger.functions import geometry, jvm
 from tests.support import wkb
 from tests.support.wkb import box, closed, multipolygon, ring
 
@@ -108,7 +108,9 @@ def test_clips(spark):
         "cut in two": (fork, SQUARE, (False, 2, 4)),
         "area and line": (area_and_line, SQUARE, (False, 1, 2)),
     }
-    found = evaluate(spark, geometry.clip("a", "b"), {name: case[:2] for name, case in cases.items()})
+    found = evaluate(
+        spark, geometry.clip("a", "b"), {name: case[:2] for name, case in cases.items()}
+    )
     summaries = {
         name: clip and (clip.covered, len(wkb.read_polygons(clip.geom)), clip.area_deg2)
         for name, clip in found.items()
@@ -145,7 +147,9 @@ def test_pieces_tile_the_shape(spark, max_points):
 
 def test_polygons_only_keeps_order_and_points(spark):
     first, second = closed((0, 0), (2, 2), (2, 0), (0, 2)), ring(5, 5, 6, 6)[::-1]
-    nested = wkb.collection(wkb.line((0, 0), (1, 1)), multipolygon([], [second], order=">"), wkb.line())
+    nested = wkb.collection(
+        wkb.line((0, 0), (1, 1)), multipolygon([], [second], order=">"), wkb.line()
+    )
     mixed = wkb.collection(wkb.point(1, 2), wkb.polygon(first), nested, srid=31983)
     found = value(spark, geometry.polygons_only("a"), mixed)
     assert found == (31983, 2, 2, multipolygon([first], [second]))
@@ -183,3 +187,7 @@ def test_simplified_shape_stays_valid_and_close(spark):
     corners = {str(point): (wkb.point(*point), border) for point in outline}
     in_band = geometry.meets("a", geometry.belt("b", tolerance * 1.01))
     assert all(evaluate(spark, in_band, corners).values())
+
+
+def test_packaged_jar_was_built_from_the_present_sources():
+    assert jvm.is_current(jvm.PACKAGED_JAR), "run: python -m landledger.functions.jvm"

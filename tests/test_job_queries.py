@@ -17,7 +17,8 @@ def ingest_outcomes(world):
     for unit in world.ingest_units:
         action, own = plan[unit.id_data, unit.map_year], rows[unit.biome, unit.map_year]
         failed = any(row.offends for row in own)
-        yield unit, action, "rejected" if action == "reject" else "failed" if failed else "loaded", own
+        status = "rejected" if action == "reject" else "failed" if failed else "loaded"
+        yield unit, action, status, own
 
 
 def requested(world, pairs):
@@ -67,10 +68,14 @@ def test_source_to_dashboard(spark, world):
     created = [p for p in world.sql(planning.PERIOD_PLAN_SQL) if p.action == "create"]
     periods = world.periods + [SimpleNamespace(id=p.id_period, **vars(p)) for p in created]
     starts = {period.id: period.start_date for period in periods}
-    loaded = {(u.biome, u.map_year) for u, _, status, _ in ingest_outcomes(world) if status == "loaded"}
+    loaded = {
+        (u.biome, u.map_year) for u, _, status, _ in ingest_outcomes(world) if status == "loaded"
+    }
     pairs = [p for p in world.overlaid(periods=periods) if (p.biome, p.map_year) in loaded]
     zones = group(requested(world, pairs), ZONE, "map_year", "id_data", "id_loi")
-    expected = [(*key, starts[own[0].id_period], total(own, "overlap")) for key, own in zones.items()]
+    expected = [
+        (*key, starts[own[0].id_period], total(own, "overlap")) for key, own in zones.items()
+    ]
     assert_rows(jobs.source_to_dashboard(spark, world.dir), expected)
 
 
@@ -87,7 +92,8 @@ def test_replace_stored_years(spark, world):
         kept = [
             f
             for f in old[period]
-            if f.finding == "no_zone" or (f.id_period, f.id_data_class, f.id_data, f.id_loi) not in items
+            if f.finding == "no_zone"
+            or (f.id_period, f.id_data_class, f.id_data, f.id_loi) not in items
         ]
         n_removed = len(old[period]) - len(kept)
         expected.append((*period, n_removed, len(kept), total(kept), total(new[period], "overlap")))
@@ -101,7 +107,9 @@ def test_staging_load(spark, world):
 
 
 def test_subdivide_polygons(spark, world):
-    expected = [(c.biome, c.uid, c.map_year, gid, True, c.area) for gid, c in numbered(world.clearings)]
+    expected = [
+        (c.biome, c.uid, c.map_year, gid, True, c.area) for gid, c in numbered(world.clearings)
+    ]
     result = loading.subdivide_polygons(spark, world.dir)
     assert_rows(result.drop("pieces", "n_pieces", "max_points"), expected)
     rows = rows_of(result)

@@ -50,14 +50,18 @@ def test_forecast_beats_every_constant_and_ignores_the_future(fronts):
     rows = sorted(forecast.forecast_area(fronts, ["cell_x"], 2023).collect())
     assert unexplained_share(rows) < 0.7
     blind = forecast.forecast_area(fronts.where("map_year < 2023").repartition(3), ["cell_x"], 2023)
-    assert [row.forecast_deg2 for row in sorted(blind.collect())] == [row.forecast_deg2 for row in rows]
+    assert [row.forecast_deg2 for row in sorted(blind.collect())] == [
+        row.forecast_deg2 for row in rows
+    ]
 
 
 def test_risk_ranks_cleared_cells_first_and_ignores_the_future(fronts):
     rows = sorted(risk.clearing_risk(fronts, 2023).collect())
     assert area_under_roc(rows) > 0.85
     blind = risk.clearing_risk(fronts.where("map_year < 2023").repartition(3), 2023)
-    assert [(r.n_earlier, r.risk) for r in sorted(blind.collect())] == [(r.n_earlier, r.risk) for r in rows]
+    assert [(r.n_earlier, r.risk) for r in sorted(blind.collect())] == [
+        (r.n_earlier, r.risk) for r in rows
+    ]
 
 
 def test_groups_are_tight_and_independent_of_partitioning(fronts):
@@ -90,4 +94,5 @@ def test_quality_on_the_sample_store(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     assert unexplained_share(predictions.zone_forecast(spark, data_dir).collect()) < 1
     assert area_under_roc(predictions.cell_risk_model(spark, data_dir).collect()) >= 0.7
-    assert spread_against_quartiles(predictions.zone_trajectory_groups(spark, data_dir).collect()) <= 1
+    grouped = predictions.zone_trajectory_groups(spark, data_dir)
+    assert spread_against_quartiles(grouped.collect()) <= 1

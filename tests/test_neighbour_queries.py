@@ -43,9 +43,12 @@ def test_duplicate_shapes(spark, world):
     for (year,), members in group(world.clearings, "map_year").items():
         copies = defaultdict(list)
         for a, b in product(members, members):
-            if a.ground.box == b.ground.box and a.ground.lies_in(b.ground) and b.ground.lies_in(a.ground):
+            one, other = a.ground, b.ground
+            if one.box == other.box and one.lies_in(other) and other.lies_in(one):
                 copies[key(a)].append(key(b))
-        expected += [(*own, year, len(same), *min(same)) for own, same in copies.items() if same[1:]]
+        expected += [
+            (*own, year, len(same), *min(same)) for own, same in copies.items() if same[1:]
+        ]
     assert_rows(neighbours.duplicate_shapes(spark, world.dir), expected)
 
 
@@ -66,7 +69,9 @@ def test_net_new_area(spark, world):
     expected = []
     for c in world.clearings:
         rest = c.ground - world.union(other.ground for other in earlier[key(c)])
-        expected.append((*key(c), c.map_year, len(earlier[key(c)]), c.area, beyond_touch(rest.area)))
+        expected.append(
+            (*key(c), c.map_year, len(earlier[key(c)]), c.area, beyond_touch(rest.area))
+        )
     result = neighbours.net_new_area(spark, world.dir)
     assert_rows(result.drop("geom"), expected)
     assert all(wkb.area(row.geom) == close_to(row.new_deg2) for row in rows_of(result))
@@ -88,7 +93,9 @@ def test_clearing_patches(spark, world):
     expected = []
     for own, patch in components(world.clearings, links).items():
         years = [member.map_year for member in patch]
-        expected.append((*own, min(member.uid for member in patch), len(patch), min(years), max(years)))
+        expected.append(
+            (*own, min(member.uid for member in patch), len(patch), min(years), max(years))
+        )
     assert_rows(neighbours.clearing_patches(spark, world.dir), expected)
 
 
@@ -108,7 +115,8 @@ def test_frontier_steps(spark, world):
 
 def test_clearing_clusters(spark, world):
     near = partners(
-        world.neighbours(0.002), lambda a, b: math.dist(a.ground.centroid, b.ground.centroid) <= 0.002
+        world.neighbours(0.002),
+        lambda a, b: math.dist(a.ground.centroid, b.ground.centroid) <= 0.002,
     )
     cores = {key(c): c for c in world.clearings if len(near[key(c)]) + 1 >= 5}
     near_cores = {key(c): [n for n in near[key(c)] if key(n) in cores] for c in world.clearings}

@@ -33,7 +33,9 @@ def blobs(spark, key, n_shapes, radii, n_points):
         reach = [(radius * rng.uniform(0.8, 1), math.tau * i / n_points) for i in range(n_points)]
         points = [(x + r * math.cos(angle), y + r * math.sin(angle)) for r, angle in reach]
         rows.append((number, wkb.multipolygon([wkb.closed(*points)])))
-    return scratch.checkpoint(shapes.footprints(spark.createDataFrame(rows, f"{key} long, geom binary")))
+    return scratch.checkpoint(
+        shapes.footprints(spark.createDataFrame(rows, f"{key} long, geom binary"))
+    )
 
 
 def every_pair(plots, zones):
@@ -44,7 +46,9 @@ def every_pair(plots, zones):
 def test_zone_tiles_give_the_same_clips_as_whole_zones(spark, cell_size):
     zones = blobs(spark, "gid", 8, [0.1, 1.5, 6], n_points=400)
     plots = blobs(spark, "uid", 400, [0.002, 0.02, 0.02, 0.3, 500], n_points=5)
-    whole = every_pair(plots, zones).select("uid", "gid", geometry.fields(geometry.clip("geom", "zone_geom")))
+    whole = every_pair(plots, zones).select(
+        "uid", "gid", geometry.fields(geometry.clip("geom", "zone_geom"))
+    )
     with configured(spark, {ZONE_CELL_DEG.key: cell_size}):
         tiled = zone_join.clipped(zone_join.ZoneIndex(zones).candidates(plots))
     expected = whole.drop("geom").dropna().collect()
@@ -83,7 +87,9 @@ def test_nearby_pairs_are_all_pairs_of_near_boxes(spark, seed, within):
         for a, b in combinations(boxes, 2)
         if max(a[1] - b[3], b[1] - a[3], a[2] - b[4], b[2] - a[4]) <= within
     ]
-    frame = spark.createDataFrame(boxes, "uid long, xmin double, ymin double, xmax double, ymax double")
+    frame = spark.createDataFrame(
+        boxes, "uid long, xmin double, ymin double, xmax double, ymax double"
+    )
     pairs = nearby_pairs(frame, "uid", within=within)
     assert_rows(pairs.selectExpr("least(a.uid, b.uid)", "greatest(a.uid, b.uid)"), expected)
 
@@ -113,7 +119,9 @@ def test_salted_join_spreads_a_hot_key(spark, as_if_huge):
 
 
 def test_lookup_is_broadcast_only_while_it_is_small(spark, capsys):
-    options = {"spark.landledger.broadcastBytes": 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    options = {
+        "spark.landledger.broadcastBytes": 10_000, "spark.sql.autoBroadcastJoinThreshold": -1
+    }
     with configured(spark, options):
         for n_bytes, is_broadcast in [(10, True), (2000, False)]:
             rows = spark.range(10).withColumn("payload", F.array(F.repeat(F.lit("x"), n_bytes)))
@@ -134,9 +142,11 @@ def test_components_of_long_chains_that_no_task_can_hold(spark, as_if_huge):
 
 def test_search_takes_the_shortest_way_and_then_the_least_origin(spark):
     links = [(1, 10), (2, 10), (1, 11), (11, 12), (2, 12), *[(n, n + 1) for n in range(12, 30)]]
-    edges = spark.createDataFrame([("a", *link) for link in links], "biome string, parent long, child long")
+    edges = spark.createDataFrame(
+        [("a", *link) for link in links], "biome string, parent long, child long"
+    )
     origins = spark.range(1, 3).selectExpr("'a' AS biome", "id AS node", "id AS origin")
-    found = graph.nearest_origins(scratch.checkpoint(edges), origins).select("node", "origin", "n_steps")
+    found = graph.nearest_origins(scratch.checkpoint(edges), origins).drop("biome")
     expected = [(1, 1, 0), (2, 2, 0), (10, 1, 1), (11, 1, 1)]
     assert_rows(found, expected + [(node, 2, node - 11) for node in range(12, 31)])
 
@@ -147,15 +157,20 @@ def test_crowded_cells_are_split_and_no_ground_is_lost(spark, as_if_huge):
         f"(id % 20) * 3 * {side}D AS x", f"(id div 20 % 20) * 3 * {side}D AS y"
     )
     x, y = F.col("x"), F.col("y")
-    plots = shapes.footprints(squares.select(geometry.rectangle(x, y, x + 2 * side, y + side).alias("geom")))
+    plots = shapes.footprints(
+        squares.select(geometry.rectangle(x, y, x + 2 * side, y + side).alias("geom"))
+    )
     parts = dissolve.cut_into_light_cells(plots)
     assert parts.select(F.min("cell_size") < 2**-7, F.count_if("is_first")).first() == (True, 1200)
-    assert dissolve.merge_cells(parts).select(F.sum("area_deg2")).first()[0] == close_to(800 * side**2)
+    merged = dissolve.merge_cells(parts)
+    assert merged.select(F.sum("area_deg2")).first()[0] == close_to(800 * side**2)
 
 
 def test_union_of_a_group_that_outgrows_its_buffer(spark):
     x = (F.col("id") % 50).cast("double")
-    strips = spark.range(30_000).select(geometry.rectangle(x, F.lit(0.0), x + 2, F.lit(1.0)).alias("geom"))
+    strips = spark.range(30_000).select(
+        geometry.rectangle(x, F.lit(0.0), x + 2, F.lit(1.0)).alias("geom")
+    )
     assert strips.select(geometry.area(geometry.union_agg("geom"))).first()[0] == 51
 
 

@@ -101,7 +101,9 @@ def test_overlay_refuses_polygons_without_pieces(store):
 
 
 def test_layers_are_added_to_facts_but_new_pieces_replace_them(store, world):
-    pairs = [p for p in world.overlaid() if (p.biome, p.map_year) == ("north", 2020) and p.id_loi < 3]
+    pairs = [
+        p for p in world.overlaid() if (p.biome, p.map_year) == ("north", 2020) and p.id_loi < 3
+    ]
     units, job = load(store, labelled(store, NORTH_2020)), overlay.Overlay(store)
     job.run(units.withColumn("layers", F.lit([1])), runs.now())
     first_files = files_of(store, "features")
@@ -139,7 +141,9 @@ def test_reclip_follows_a_zone_that_lost_its_shape(spark, store, world):
     emptied = F.when(F.col("gid") == 101, wkb.multipolygon()).otherwise(F.col("geom"))
     redrawn.table("loinames").append(zones.withColumn("geom", emptied).where("gid != 102"))
     editions.reclip_zones(redrawn, zones)
-    assert_facts(store, [p for p in world.overlaid() if p.id_period == 12 and p.gid not in (101, 102)])
+    assert_facts(
+        store, [p for p in world.overlaid() if p.id_period == 12 and p.gid not in (101, 102)]
+    )
     assert store.read("features").select("created_at").distinct().collect() == loaded_at
 
 
@@ -148,9 +152,12 @@ def test_a_batch_offered_twice_is_stored_and_quarantined_once(spark, store, worl
     for _ in range(2):
         facts.insert_facts(store, batch)
     keys = group(world.facts, *FACT_KEY)
-    firsts = [(*key, *min(group(own, "created_at", "geom"))) for key, own in keys.items() if None not in key]
+    complete = [key for key in keys if None not in key]
+    firsts = [(*key, *min(group(keys[key], "created_at", "geom"))) for key in complete]
     assert_rows(store.read("features").select(*FACT_KEY, "created_at", "geom"), firsts)
-    assert store.read("fact_quarantine").count() == sum(len(keys[key]) for key in keys if None in key)
+    assert store.read("fact_quarantine").count() == sum(
+        len(keys[key]) for key in keys if None in key
+    )
 
 
 def test_a_failed_publication_stops_and_stays_due(spark, world, tmp_path, monkeypatch):

@@ -56,7 +56,9 @@ def test_dumps_keep_every_label_and_byte(spark, tmp_path):
 
 
 # Made-up records, each corrupted in its own way.
-@pytest.mark.parametrize("record", ["x,d2020,00", "1,d2020", "1,d2020,00,00", "1,d2020,0", ",d2020,00"])
+@pytest.mark.parametrize(
+    "record", ["x,d2020,00", "1,d2020", "1,d2020,00,00", "1,d2020,0", ",d2020,00"]
+)
 def test_a_malformed_dump_is_an_error(spark, tmp_path, record):
     (tmp_path / "biome=a").mkdir()
     (tmp_path / "biome=a" / "dump.csv").write_text(f"uid,class_name,geom\n{record}\n")

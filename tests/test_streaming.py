@@ -28,7 +28,9 @@ def deliver(spark, store, world):
             inbox.append(rows.where(half))
             start(inbox.stream(files_per_batch=1), store).awaitTermination()
         # Without its commit, the last batch looks as if the job had died just after writing it.
-        commits = [path for path in Path(store.root).glob("checkpoints/*/commits/*") if "1" in path.name]
+        commits = [
+            path for path in Path(store.root).glob("checkpoints/*/commits/*") if "1" in path.name
+        ]
         assert commits
         for commit in commits:
             commit.unlink()
@@ -75,7 +77,9 @@ def test_totals(spark, deliver, store, world, tmp_path):
         (*key, len(own), total(own), max(fact.created_at for fact in own))
         for key, own in group(world.resolved_facts, *TOTAL_KEY).items()
     ]
-    assert_rows(site.read("data").select(*TOTAL_KEY, "n_features", "area_deg2", "latest_created"), expected)
+    assert_rows(
+        site.read("data").select(*TOTAL_KEY, "n_features", "area_deg2", "latest_created"), expected
+    )
     assert_rows(store.read("run_control").select("data_version"), [("batch-0",), ("batch-1",)])
 
 
@@ -88,7 +92,9 @@ def test_deliveries(deliver, store, world):
             if not runs or time - runs[-1][-1] >= timedelta(hours=12):
                 runs.append([])
             runs[-1].append(time)
-        expected += [(biome, year, r[0], r[-1], len(r), sum(t.year > year for t in r)) for r in runs]
+        expected += [
+            (biome, year, r[0], r[-1], len(r), sum(t.year > year for t in r)) for r in runs
+        ]
     assert_rows(deliveries.deliveries(store).read(), expected)
 
 

@@ -154,13 +154,17 @@ def test_remaining_land_by_zone(spark, world):
     for zone in world.layer_zones:
         cleared = beyond_touch(world.union(p.shared for p in pairs[zone.gid,]).area)
         rest = beyond_touch(zone.area - cleared)
-        expected.append((zone.id_loi, zone.gid, float(zone.area), cleared, cleared / zone.area, float(rest)))
+        expected.append(
+            (zone.id_loi, zone.gid, float(zone.area), cleared, cleared / zone.area, float(rest))
+        )
     assert_rows(zone_totals.remaining_land_by_zone(spark, world.dir), expected)
 
 
 def test_quick_zone_estimate_errs_only_near_borders(spark, world):
     result = rows_of(zone_totals.quick_zone_estimate(spark, world.dir))
-    assert sorted(group(result, "id_loi", "gid")) == sorted(group(world.layer_zones, "id_loi", "gid"))
+    assert sorted(group(result, "id_loi", "gid")) == sorted(
+        group(world.layer_zones, "id_loi", "gid")
+    )
     for row in result:
         zone, least, most = world.zones[row.gid].ground, 0.0, 0.0
         for c in world.clearings:
