@@ -21,18 +21,21 @@ SOURCES = sorted((Path(__file__).parent / "java").glob("*.java"))
 PACKAGED_JAR = Path(__file__).parent / "geometry.jar"
 _DIGEST_ENTRY = "META-INF/sources.sha256"
 
+_registered_sessions: set[str] = set()
+
 
 def register(spark: SparkSession) -> None:
     """Make the ``shape_*`` SQL functions available in ``spark`` and on its executors."""
-    if spark.catalog.functionExists("shape_union_agg"):
+    session = spark._jsparkSession
+    if session.sessionUUID() in _registered_sessions:
         return
     jar = _current_jar().resolve().as_uri()
-    session = spark._jsparkSession
     # Added to the context, not the session, so that the sessions cloned for streams see it too.
     spark.sparkContext._jsc.addJar(jar)
     loader = session.sharedState().jarClassLoader()
     loader.addURL(spark._jvm.java.net.URL(jar))
     loader.loadClass("landledger.Registry").newInstance().register(session.udf())
+    _registered_sessions.add(session.sessionUUID())
 
 
 def build_jar(target: Path) -> Path:

@@ -53,15 +53,17 @@ class Lookup:
         """``large`` joined to these rows: without a shuffle if they fit, else with salted keys."""
         if self.fits_broadcast:
             return large.join(F.broadcast(self.rows), list(keys), how)
+        # Spark's own estimate can be far below the measured size, so it must not choose again.
+        shuffled = self.rows.hint("merge")
         if large.isStreaming:
-            return large.join(self.rows, list(keys), how)
-        return salted_join(large, self.rows, keys, how)
+            return large.join(shuffled, list(keys), how)
+        return salted_join(large, shuffled, keys, how)
 
 
 def salted_join(
     large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left (outer, semi, anti) shuffle join that spreads the hot keys of ``large``.
+    """An inner or left (outer, semi, anti) join that spreads the hot keys of ``large``.
 
     A first pass counts the keys. The rows of a hot key are then dealt to several tasks by their
     hash, and each of these tasks gets its own copy of the key's rows in ``other``. Spark sorts
@@ -69,9 +71,8 @@ def salted_join(
     """
     keys = list(keys)
     hot, found = scratch.checkpoint_measured(_hot_keys(large, keys), n_keys=F.count("*"))
-    # The hints keep Spark from broadcasting on an estimate, which takes no account of explodes.
     if not found["n_keys"]:
-        return large.join(other.hint("merge"), keys, how)
+        return large.join(other, keys, how)
     n_salts = F.coalesce("n_salts", F.lit(1))
     dealt = large.join(F.broadcast(hot), keys, "left").select(
         *large.columns, F.pmod(F.xxhash64(*large.columns), n_salts).alias("salt")
@@ -79,7 +80,7 @@ def salted_join(
     copied = other.join(F.broadcast(hot), keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
     )
-    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -5,28 +5,40 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landledger.sources.store import Store
 from landledger.sources.table import Layout, Table
 
+Handler = Callable[[DataFrame, int], None]
+
 
 def start(
-    name: str,
-    rows: DataFrame,
-    store: Store,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None,
-    output_mode: str = "append",
+    name: str, rows: DataFrame, store: Store, handle: Handler, every: str | None
 ) -> StreamingQuery:
     """Start or resume the query ``name``. After a failure ``handle`` gets its last batch again.
 
     It looks for new files at the interval ``every``, such as "10 minutes". Without one it takes
     what has arrived and then stops.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{store.root}/checkpoints/{name}")
+    return _writer(name, rows, store, handle, every).start()
+
+
+def start_aggregation(
+    name: str, totals: DataFrame, store: Store, handle: Handler, every: str | None
+) -> StreamingQuery:
+    """Like ``start`` for an aggregation with few groups, all of which ``handle`` gets each time.
+
+    Every state partition writes files in every batch, and Spark fixes their number from the session
+    when the query starts. A small state is therefore given no more of them than there are cores.
+    """
+    spark, option = totals.sparkSession, "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(option)
+    spark.conf.set(option, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        return _writer(name, totals, store, handle, every).outputMode("complete").start()
+    finally:
+        spark.conf.set(option, configured)
 
 
 def by_batch(layout: Layout, partition_by: Sequence[str] = ()) -> Layout:
@@ -40,3 +52,11 @@ def write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     layout = Layout(columns, table.layout.partition_by[1:])
     folder = Table(table.spark, f"{table.path}/batch={batch_id}", layout)
     folder.overwrite(folder.clustered(rows) if layout.partition_by else rows)
+
+
+def _writer(
+    name: str, rows: DataFrame, store: Store, handle: Handler, every: str | None
+) -> DataStreamWriter:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}")

@@ -55,7 +55,7 @@ def start_monitor(
     def handle(state: DataFrame, batch_id: int) -> None:
         deliveries(store).overwrite(_join_slots(state, pause))
 
-    return batches.start("deliveries", slots, store, handle, every, output_mode="complete")
+    return batches.start_aggregation("deliveries", slots, store, handle, every)
 
 
 def _join_slots(slots: DataFrame, pause_micros: int) -> DataFrame:

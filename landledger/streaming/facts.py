@@ -65,4 +65,4 @@ def start_totals(
         )
         control.log_run(log, "publish", unlogged, runs.now())
 
-    return batches.start("totals", totals, store, handle, every, output_mode="complete")
+    return batches.start_aggregation("totals", totals, store, handle, every)
