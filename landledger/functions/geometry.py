@@ -190,6 +190,11 @@ def difference(geom: ColumnOrName, other: ColumnOrName) -> Column:
     return F.call_function("shape_difference", geom, other)
 
 
+def area_outside(geom: ColumnOrName, others: ColumnOrName) -> Column:
+    """The area of ``geom`` outside all shapes of the array ``others``, without merging those."""
+    return F.call_function("shape_area_outside", geom, others)
+
+
 def union_agg(geom: ColumnOrName) -> Column:
     """Aggregate: the union of the non-null shapes, merged in part before the shuffle."""
     return F.call_function("shape_union_agg", geom)

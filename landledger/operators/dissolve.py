@@ -14,8 +14,9 @@ from landledger.functions import geometry, grid
 from landledger.operators.joins import Lookup
 from landledger.operators.shapes import with_measures
 
-CELL = ["cell_size", "cell_x", "cell_y"]
+CELL = ["cell_x", "cell_y", "cell_size"]
 
+_BLOCK_CELLS = 128
 _FIRST_CELL_DEG = 1 / 32
 _SPLIT = 4
 
@@ -23,16 +24,11 @@ _SPLIT = 4
 def cut_at_grid(shapes: DataFrame, cell_size: Column) -> DataFrame:
     """One row per footprint and cell that holds some of its ground, which replaces the footprint.
 
-    Adds ``cell_x``, ``cell_y`` and ``part_no``, which counts a footprint's parts from 0.
+    Adds ``cell_x`` and ``cell_y``. Footprints are cut into blocks of cells first, so that a vast
+    one does not have all its parts in memory at once.
     """
-    xmin, ymin, xmax, ymax = map(F.col, BOX)
-    x, y = grid.index(xmin, cell_size), grid.index(ymin, cell_size)
-    in_one_cell = (xmax <= (x + 1) * cell_size) & (ymax <= (y + 1) * cell_size)
-    uncut = F.array(F.struct(x.alias("cell_x"), y.alias("cell_y"), *FOOTPRINT))
-    parts = F.when(in_one_cell, uncut).otherwise(geometry.grid_parts("geom", cell_size))
-    others = [name for name in shapes.columns if name not in FOOTPRINT]
-    cut = shapes.select(*others, F.posexplode(parts).alias("part_no", "part"))
-    return cut.select(*others, "part_no", "part.*")
+    blocks = _cut_once(shapes, cell_size * _BLOCK_CELLS).drop("cell_x", "cell_y")
+    return _cut_once(blocks, cell_size)
 
 
 def totals_by_cell(clearings: DataFrame, cells_per_degree: Sequence[int]) -> DataFrame:
@@ -59,10 +55,8 @@ def cut_into_light_cells(shapes: DataFrame) -> DataFrame:
     extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     pending, size, settled = shapes.withColumn("is_first", F.lit(True)), _FIRST_CELL_DEG, []
     while True:
-        cut = cut_at_grid(pending, F.lit(size)).withColumns(
-            {"cell_size": F.lit(size), "is_first": F.col("is_first") & (F.col("part_no") == 0)}
-        )
-        parts = scratch.materialize(cut.drop("part_no"))
+        cut = cut_at_grid(pending, F.lit(size))
+        parts = scratch.materialize(cut.withColumn("cell_size", F.lit(size)))
         size /= _SPLIT
         separable = parts.where(extent < size)
         loads = separable.groupBy(*CELL).agg(F.sum(F.length("geom")).alias("bytes"))
@@ -76,3 +70,16 @@ def cut_into_light_cells(shapes: DataFrame) -> DataFrame:
 def merge_cells(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The union of the parts in each cell and group ``by``, as a footprint."""
     return with_measures(parts.groupBy(*CELL, *by).agg(geometry.union_agg("geom").alias("geom")))
+
+
+def _cut_once(shapes: DataFrame, cell_size: Column) -> DataFrame:
+    xmin, ymin, xmax, ymax = map(F.col, BOX)
+    x, y = grid.index(xmin, cell_size), grid.index(ymin, cell_size)
+    in_one_cell = (xmax <= (x + 1) * cell_size) & (ymax <= (y + 1) * cell_size)
+    uncut = F.array(F.struct(x.alias("cell_x"), y.alias("cell_y"), *FOOTPRINT))
+    parts = F.when(in_one_cell, uncut).otherwise(geometry.grid_parts("geom", cell_size))
+    others = [name for name in shapes.columns if name not in FOOTPRINT]
+    cut = shapes.select(*others, F.posexplode(parts).alias("part_no", "part"))
+    if "is_first" in others:
+        cut = cut.withColumn("is_first", F.col("is_first") & (F.col("part_no") == 0))
+    return cut.select(*others, "part.*")

@@ -39,9 +39,8 @@ def dissolve_years(spark: SparkSession, data_dir: str, out: str | None = None) -
     masks.replace(masks.clustered(dissolve.merge_cells(parts, ["map_year"])))
 
     in_cell = Window.partitionBy(*dissolve.CELL).orderBy("map_year")
-    ever_cleared = geometry.union_agg("geom").over(in_cell)
-    grown = masks.read().withColumn("so_far", geometry.area(ever_cleared))
-    gains = grown.withColumn("gain", F.col("so_far") - F.lag("so_far", 1, 0.0).over(in_cell))
+    earlier = F.collect_list("geom").over(in_cell.rowsBetween(Window.unboundedPreceding, -1))
+    gains = masks.read().withColumn("gain", geometry.area_outside("geom", earlier))
     net = gains.groupBy("map_year").agg(
         F.sum("area_deg2").alias("net"), F.sum("gain").alias("gain")
     )
@@ -49,7 +48,7 @@ def dissolve_years(spark: SparkSession, data_dir: str, out: str | None = None) -
         F.count_if("is_first").alias("n_clearings"), F.sum("area_deg2").alias("gross_deg2")
     )
     # One row per year is left, so a single window may hold them all.
-    cumulative = F.sum(F.greatest("gain", F.lit(0.0))).over(Window.orderBy("map_year"))
+    cumulative = F.sum("gain").over(Window.orderBy("map_year"))
     return gross.join(net, "map_year").select(
         *gross.columns,
         F.least("net", "gross_deg2").alias("net_deg2"),
