@@ -65,7 +65,7 @@ def content_version() -> Column:
 
 
 def compare_editions(before: DataFrame, now: DataFrame) -> DataFrame:
-    """Whether each biome and year of ``now`` is new, the same or changed, judged by content."""
+    """Whether each biome and year of ``now`` is new, the same or changed, going by content."""
 
     def versions(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.groupBy(*UNIT).agg(

@@ -57,3 +57,28 @@ class DistinctShapes:
         """Each clearing's key and year, with the row of its ``SHAPE_KEY`` if there is one."""
         clearings = self.clearings.select(*SOURCE_KEY, "map_year", "shape_uid")
         return salted_join(clearings, per_shape, SHAPE_KEY, "left")
+
+    def to_clearing_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of shapes, of one with itself too, repeated for each pair of their clearings.
+
+        ``a`` and ``b`` become the clearings' ``uid`` and ``map_year``, the lesser uid first.
+        """
+        carried = [name for name in pairs.columns if name not in ("a", "b")]
+
+        def members(side: str) -> DataFrame:
+            member = F.struct("uid", "map_year").alias(f"{side}_member")
+            return self.clearings.select("biome", F.col("shape_uid").alias(side), member)
+
+        # The shape with more copies goes first, so that the rows it turns into can be salted next.
+        by_copies = pairs.selectExpr(
+            *carried,
+            "if(a.n_copies > b.n_copies, a.uid, b.uid) AS major",
+            "if(a.n_copies > b.n_copies, b.uid, a.uid) AS minor",
+        )
+        half = salted_join(members("major"), scratch.materialize(by_copies), ["major", "biome"])
+        full = salted_join(half, members("minor"), ["minor", "biome"])
+        return full.where("major != minor OR major_member.uid < minor_member.uid").select(
+            *carried,
+            F.least("major_member", "minor_member").alias("a"),
+            F.greatest("major_member", "minor_member").alias("b"),
+        )

@@ -165,7 +165,7 @@ class Dimensions:
         return links.where(F.col("id_loi").isNotNull())
 
     def _bounded_by(self, table: str, rows: DataFrame) -> Lookup:
-        """A lookup of at most one row per row of ``table``, judged by the size of its files."""
+        """A lookup of at most one row per row of ``table``, and so bounded by its files."""
         return Lookup(rows, self.store.table(table).size_in_bytes() * _DECODED_SIZE_FACTOR)
 
 

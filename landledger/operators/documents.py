@@ -50,7 +50,7 @@ def data(dims: Dimensions) -> DataFrame:
 def filtered_data(dims: Dimensions) -> DataFrame:
     """Totals of clearing per size filter, period and registration.
 
-    A filter judges the whole polygon, not its pieces. Its size is its area in the states, the one
+    A filter goes by the whole polygon, not its pieces. Its size is its area in the states, the one
     layer that holds all ground exactly once.
     """
     polygon = ["id_data", "id_period", "polygon_number"]

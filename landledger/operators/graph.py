@@ -69,22 +69,22 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _roots_of_nodes(edges: DataFrame, edges_in_memory: int, seed: int) -> DataFrame:
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_in_memory):
             yield from _stars_by_biome(chunk)
 
     ranks = [F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"]
-    stars = edges.select("biome", "a", "b", *ranks).mapInArrow(
-        contract, "biome string, node bigint, root bigint"
-    )
+    # Sorting keeps a node's edges together, and gives a task that is redone the same stars.
+    ordered = edges.select("biome", "a", "b", *ranks).sortWithinPartitions("a", "b", "biome")
+    stars = ordered.mapInArrow(to_stars, "biome string, node bigint, root bigint")
     return stars.groupBy("node", "biome").agg(F.collect_set("root").alias("roots"))
 
 
 def _links_between_roots(nodes: DataFrame) -> DataFrame:
-    """The links in both directions, arranged so that one task sees all those of a root together."""
+    """The links in both directions, arranged so that one task sees all those of a root."""
     links = nodes.select("biome", F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
     both_ways = links.where("a != b").selectExpr("biome", "stack(2, a, b, b, a) AS (a, b)")
-    return both_ways.distinct().hint("rebalance", "biome", "a").sortWithinPartitions("a", "biome")
+    return both_ways.distinct().hint("rebalance", "biome", "a")
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:

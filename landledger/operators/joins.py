@@ -74,8 +74,10 @@ def salted_join(
     if not found["n_keys"]:
         return large.join(other, keys, how)
     n_salts = F.coalesce("n_salts", F.lit(1))
+    # A row must get the same salt when its task is redone; sums and merged shapes might not.
+    stable = [name for name, kind in large.dtypes if kind not in ("double", "binary")]
     dealt = large.join(F.broadcast(hot), keys, "left").select(
-        *large.columns, F.pmod(F.xxhash64(*large.columns), n_salts).alias("salt")
+        *large.columns, F.pmod(F.xxhash64(*stable), n_salts).alias("salt")
     )
     copied = other.join(F.broadcast(hot), keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")

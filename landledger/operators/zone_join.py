@@ -14,6 +14,8 @@ Otherwise both sides are shuffled by cell, with crowded cells salted.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ class ZoneIndex:
         have null in all the zone's columns, and a shape can have several of them.
         """
         box = F.struct(*BOX)
-        cells = F.when(self._fits_tile(), F.array(self._own_cell()))
+        cells = F.when(self._fits_tile, F.array(self._own_cell))
         located = shapes.withColumn("cell", F.explode(cells.otherwise(grid.anchors_in_reach(box))))
         near = grid.boxes_meet(box, F.col("zone_box"))
         if not keep_unmatched:
@@ -55,8 +57,8 @@ class ZoneIndex:
 
     def own_zone(self, shapes: DataFrame, key: str) -> DataFrame:
         """Each footprint once, with the zone that its column ``key`` names if that is near."""
-        cell = F.when(self._fits_tile(), self._own_cell()).otherwise(0)
-        located = shapes.withColumns({"whole": ~self._fits_tile(), "cell": cell})
+        cell = F.when(self._fits_tile, self._own_cell).otherwise(0)
+        located = shapes.withColumns({"whole": ~self._fits_tile, "cell": cell})
         tiles = self._tiles.narrowed(
             lambda rows: rows.withColumn("cell", F.when(F.col("whole"), 0).otherwise(F.col("cell")))
         )
@@ -94,14 +96,17 @@ class ZoneIndex:
     def _far_edge(self, cell_index: Column) -> Column:
         return (cell_index + (1 + _OVERHANG)) * self._cell_size
 
+    @cached_property
     def _corner_cell(self) -> list[Column]:
         return [grid.index(grid.on_globe(F.col(name)), self._cell_size) for name in BOX[:2]]
 
+    @cached_property
     def _own_cell(self) -> Column:
-        return grid.cell_key(F.lit(0), *self._corner_cell())
+        return grid.cell_key(F.lit(0), *self._corner_cell)
 
+    @cached_property
     def _fits_tile(self) -> Column:
-        x, y = self._corner_cell()
+        x, y = self._corner_cell
         size = self._cell_size
         tile = grid.box_of(x * size, y * size, self._far_edge(x), self._far_edge(y))
         return grid.box_within(F.struct(*BOX), tile)
@@ -121,7 +126,7 @@ def with_shared_ground(pairs: DataFrame) -> DataFrame:
 
     A covered shape is kept whole, and a mere touch gives an empty MultiPolygon. Where the two do
     not meet, ``covered`` is null and the overlap 0. ``shared_deg2`` is the area before slivers are
-    taken for touches, for sums that are judged as a whole.
+    taken for touches, for callers that apply that limit to a sum.
     """
     whole = F.struct(F.lit(True).alias("covered"), "geom", "area_deg2")
     clip = F.when(F.col("zone_geom").isNotNull(), geometry.clip("geom", "zone_geom")).when(

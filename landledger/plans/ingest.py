@@ -39,13 +39,14 @@ def run_ingest(
     run_ts = run_ts or runs.now()
     units = runs.requested(requests, "ingest", ingest_units(requests)).rows
     planned = units.join(open_periods(store, units), ["id_data", "map_year"])
-    planned = planned.select(*UNIT, "id_data", F.col("action").alias("period_action"))
-    rejected = F.col("period_action") == "reject"
-    rows = shapes.labelled_in(source, units)
-    outcomes = load_units(store, rows, planned.withColumn("rejected", rejected), run_ts, force)
-    report = outcomes.withColumnRenamed("outcome", "status").replace("kept", "loaded", "status")
+    is_rejected = F.col("action") == "reject"
+    _log_failures(store, planned.where(is_rejected), run_ts)
+    accepted = planned.where(~is_rejected).select(*UNIT)
+    outcomes = load_units(store, shapes.labelled_in(source, units), accepted, run_ts, force)
+    status = F.when(is_rejected, "rejected").when(F.col("outcome") == "failed", "failed")
+    report = planned.join(outcomes, UNIT, "left").withColumn("status", status.otherwise("loaded"))
     runs.warn("ingest", report.where(F.col("status") != "loaded").select(*UNIT, "status"))
-    return report.select(*planned.columns, "status")
+    return report.selectExpr(*UNIT, "id_data", "action AS period_action", "status")
 
 
 def open_periods(store: Store, wanted: DataFrame) -> DataFrame:
@@ -60,22 +61,21 @@ def load_units(
 ) -> DataFrame:
     """Bring staging and pieces in line with the labelled ``rows`` for each of ``units``.
 
-    Returns ``units`` with an ``outcome``: 'rejected' if it has a column ``rejected`` that says so;
-    'failed' if a shape does not conform, which quarantines the offenders and keeps the stored
-    data; 'kept' if the same rows were loaded before; else 'loaded'. ``force`` loads kept units
-    again, which repairs a store after a killed run whose source has since been rolled back.
+    Returns ``units`` with an ``outcome``: 'failed' if a shape does not conform, which quarantines
+    the offenders and keeps the stored data; 'kept' if the same rows were loaded before; else
+    'loaded'. ``force`` loads kept units again, which repairs a store after a killed run whose
+    source has since been rolled back.
     """
-    judged = Lookup.measured(_judge(store, rows, Lookup.measured(units), force))
+    assessed = Lookup.measured(_assess(store, rows, Lookup.measured(units), force))
     outcome = F.col("outcome")
-    offenders = shapes.with_violation(_rows_of(rows, judged.where(outcome == "failed")))
-    quarantine(store, offenders, judged.rows.where(outcome != "rejected"))
-    to_load = judged.where(outcome == "loaded")
+    offenders = shapes.with_violation(_rows_of(rows, assessed.where(outcome == "failed")))
+    quarantine(store, offenders, assessed.rows)
+    to_load = assessed.where(outcome == "loaded")
     try:
         stage(store, _rows_of(rows, to_load), to_load.rows)
         cut(store, to_load.rows)
     except Exception:
-        failures = to_load.rows.select(*UNIT, F.lit(control.FAILED).alias("status"))
-        control.log_run(store.table("run_control"), "ingest", failures, run_ts)
+        _log_failures(store, to_load.rows, run_ts)
         raise
     status = (
         F.when(outcome == "loaded", control.SUCCESS)
@@ -83,11 +83,11 @@ def load_units(
         .otherwise(control.FAILED)
     )
     n_rows = F.when(outcome == "loaded", F.col("n_rows")).otherwise(0)
-    records = judged.rows.select(
+    records = assessed.rows.select(
         *UNIT, "data_version", n_rows.alias("n_rows"), status.alias("status")
     )
     control.log_run(store.table("run_control"), "ingest", records, run_ts)
-    return judged.rows.select(*units.columns, "outcome")
+    return assessed.rows.select(*units.columns, "outcome")
 
 
 def stage(store: Store, rows: DataFrame, units: DataFrame) -> None:
@@ -141,7 +141,7 @@ def with_stored_figures(store: Store, units: DataFrame) -> DataFrame:
     return units.join(figures, UNIT, "left").fillna(0, figures.columns[len(UNIT) :])
 
 
-def _judge(store: Store, rows: DataFrame, units: Lookup, force: bool) -> DataFrame:
+def _assess(store: Store, rows: DataFrame, units: Lookup, force: bool) -> DataFrame:
     """Decide each unit's outcome from one pass over its rows."""
     contents = (
         shapes.with_violation(_rows_of(rows, units))
@@ -152,10 +152,8 @@ def _judge(store: Store, rows: DataFrame, units: Lookup, force: bool) -> DataFra
             control.content_version().alias("data_version"),
         )
     )
-    rejected = F.col("rejected") if "rejected" in units.rows.columns else F.lit(False)
     outcome = (
-        F.when(rejected, "rejected")
-        .when(F.col("n_violations") > 0, "failed")
+        F.when(F.col("n_violations") > 0, "failed")
         .when(F.lit(not force) & (F.col("data_version") == F.col("loaded_version")), "kept")
         .otherwise("loaded")
     )
@@ -167,5 +165,10 @@ def _judge(store: Store, rows: DataFrame, units: Lookup, force: bool) -> DataFra
     )
 
 
+def _log_failures(store: Store, units: DataFrame, run_ts: datetime) -> None:
+    records = units.select(*UNIT, F.lit(0).alias("n_rows"), F.lit(control.FAILED).alias("status"))
+    control.log_run(store.table("run_control"), "ingest", records, run_ts)
+
+
 def _rows_of(rows: DataFrame, units: Lookup) -> DataFrame:
     return units.select(*UNIT).attach(rows, UNIT, "left_semi")

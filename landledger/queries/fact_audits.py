@@ -19,10 +19,10 @@ def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each load's facts by what is wrong with their ids or shape; quarantine the faulty."""
     store = Store(spark, data_dir)
     is_faulty = ~F.col("finding").isin("ok", "empty")
-    judged = facts.with_finding(store.scan("features"), Dimensions(store))
-    judged = scratch.materialize(judged.withColumn("geom", F.when(is_faulty, F.col("geom"))))
-    store.branch().table("fact_quarantine").append(judged.where(is_faulty))
-    return judged.groupBy("created_at", "finding").agg(
+    findings = facts.with_finding(store.scan("features"), Dimensions(store))
+    findings = scratch.materialize(findings.withColumn("geom", F.when(is_faulty, F.col("geom"))))
+    store.branch().table("fact_quarantine").append(findings.where(is_faulty))
+    return findings.groupBy("created_at", "finding").agg(
         F.count("*").alias("n_rows"), F.count_distinct("gid_polygon").alias("n_pieces")
     )
 
@@ -31,7 +31,7 @@ def facts_outside_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registrations whose facts stick out of the zone's present border, and by how much."""
     store = Store(spark, data_dir)
     dims = Dimensions(store)
-    stored = store.scan("features").select("id_data_loi_loinames", "geom")
+    stored = store.scan("features").select("id_data_loi_loinames", "gid_polygon", "geom")
     registered = shapes.footprints(dims.registrations.attach(stored, ["id_data_loi_loinames"]))
     pairs = zone_join.with_shared_ground(
         zone_join.ZoneIndex(dims.zones()).own_zone(registered, "gid")

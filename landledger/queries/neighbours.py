@@ -30,35 +30,21 @@ def duplicate_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def clearing_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a biome's clearings that claim the same ground, with intersection over union."""
     distinct = DistinctShapes(read_clearings(spark, data_dir), per_year=False)
-    # The shape with more copies goes first, so that the rows it turns into can be salted next.
-    between_shapes = overlapping_pairs(distinct.pairs()).selectExpr(
-        "biome",
-        "if(a.n_copies > b.n_copies, a.uid, b.uid) AS one",
-        "if(a.n_copies > b.n_copies, b.uid, a.uid) AS other",
-        "overlap_deg2 AS area_deg2",
-        "least(overlap_deg2 / (a.area_deg2 + b.area_deg2 - overlap_deg2), 1) AS iou",
-    )
+    between_shapes = overlapping_pairs(distinct.pairs())
     repeated = distinct.shapes.where(
         (F.col("n_copies") > 1) & (F.col("area_deg2") > MIN_OVERLAP_DEG2)
     )
-    pairs = between_shapes.union(repeated.selectExpr("biome", "uid", "uid", "area_deg2", "1D"))
-    pairs = scratch.materialize(pairs)
-    for side in ("one", "other"):
-        members = distinct.clearings.select(
-            "biome",
-            F.col("shape_uid").alias(side),
-            F.struct("uid", "map_year").alias(f"{side}_row"),
-        )
-        large, small = (members, pairs) if side == "one" else (pairs, members)
-        pairs = salted_join(large, small, [side, "biome"])
-    first, second = F.least("one_row", "other_row"), F.greatest("one_row", "other_row")
-    return pairs.where("one != other OR one_row.uid < other_row.uid").select(
+    among_copies = repeated.selectExpr("biome", "struct(*)", "struct(*)", "area_deg2")
+    measured = between_shapes.union(among_copies).selectExpr(
+        "*", "least(overlap_deg2 / (a.area_deg2 + b.area_deg2 - overlap_deg2), 1) AS iou"
+    )
+    return distinct.to_clearing_pairs(measured).selectExpr(
         "biome",
-        first.uid.alias("uid_a"),
-        second.uid.alias("uid_b"),
-        first.map_year.alias("year_a"),
-        second.map_year.alias("year_b"),
-        "area_deg2",
+        "a.uid AS uid_a",
+        "b.uid AS uid_b",
+        "a.map_year AS year_a",
+        "b.map_year AS year_b",
+        "overlap_deg2 AS area_deg2",
         "iou",
     )
 

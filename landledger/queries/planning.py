@@ -87,7 +87,7 @@ WITH lacking AS (
       [if(len(years) > 0, NULL, 'years'), if(len(lois) > 0, NULL, 'lois')]
     ) AS names
   FROM ({_FIELDS_SQL})
-), judged AS (
+), decided AS (
   SELECT request_id, stage, biome,
     list_sort([name FOR name IN names IF configured AND name IS NOT NULL]) AS missing,
     CASE WHEN NOT configured THEN 'unconfigured' WHEN len(missing) > 0 THEN 'incomplete'
@@ -96,26 +96,26 @@ WITH lacking AS (
 )
 SELECT request_id, stage, biome, status, missing,
   bool_or(status = 'ok') OVER (PARTITION BY request_id, stage) AS runnable
-FROM judged
+FROM decided
 """
 
 PERIOD_PLAN_SQL = f"""
-WITH judged AS (
+WITH decided AS (
   SELECT *,
     (SELECT min(id) FROM periods p WHERE p.id_data = w.id_data AND year(end_date) = map_year) AS id,
     (SELECT max(end_date) FROM periods p WHERE p.id_data = w.id_data) AS latest
   FROM (SELECT DISTINCT id_data, map_year FROM ({INGEST_UNITS_SQL})) AS w
 )
-SELECT judged.id_data, map_year, if(judged.id IS NULL, 'reject', 'exists') AS action,
-  judged.id AS id_period, start_date, end_date
-FROM judged LEFT JOIN periods ON periods.id = judged.id
+SELECT decided.id_data, map_year, if(decided.id IS NULL, 'reject', 'exists') AS action,
+  decided.id AS id_period, start_date, end_date
+FROM decided LEFT JOIN periods ON periods.id = decided.id
 WHERE (map_year > year(latest)) IS NOT TRUE
 UNION ALL
 SELECT id_data, map_year, 'create',
   (SELECT max(id) FROM periods) + row_number() OVER (ORDER BY id_data, map_year),
   coalesce(make_date(lag(map_year) OVER (PARTITION BY id_data ORDER BY map_year), 7, 31), latest),
   make_date(map_year, 7, 31)
-FROM judged
+FROM decided
 WHERE map_year > year(latest)
 """
 
