@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,17 +57,23 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFram
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Run one of the ready-made queries."""
-    module, _, name = args.name.partition(".")
-    query = getattr(importlib.import_module(f"landledger.queries.{module}"), name)
-    result = query(spark, args.store)
+    result = args.query(spark, args.store)
     if not args.out:
         return [result]
     result.write.parquet(args.out)
     return []
 
 
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"landledger.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"no such query: {error}") from error
+
+
 _ARGUMENTS = {
-    "name": {"help": "module and function, such as zone_totals.cleared_area_by_zone"},
+    "query": {"type": _named_query, "help": "module and function, such as sizes.size_quantiles"},
     "--store": {"required": True, "help": "the folder of the tables"},
     "--inputs": {"help": "read the input tables, and the first periods, from this other store"},
     "--request": {"type": int, "action": "append", "help": "a request to run; by default all"},
@@ -82,7 +88,7 @@ _COMMANDS = {
     "publish": (_publish, ["--inputs", "--site", "--force"]),
     "run": (_run, ["--inputs", "--request", "--site"]),
     "refresh": (_refresh, ["--inputs"]),
-    "query": (_query, ["name", "--out"]),
+    "query": (_query, ["query", "--out"]),
 }
 
 

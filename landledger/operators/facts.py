@@ -64,15 +64,25 @@ def first_per_key(facts: DataFrame) -> DataFrame:
     return firsts.select(*FACT_KEY, "first.*")
 
 
-def append_unstored(table: Table, facts: DataFrame, periods: DataFrame) -> None:
-    """Append those of ``facts``, whose keys are distinct, that ``table`` does not hold yet.
+def append_unstored(table: Table, facts: DataFrame, stored: DataFrame) -> None:
+    """Append those of ``facts``, whose keys are distinct, that have no key of ``stored``.
 
-    Stored rows never change. Only the keys of ``periods``, which must cover the facts, are read.
+    ``stored`` is the part of ``table`` that they could conflict with. Its rows never change.
     """
-    if table.exists():
-        stored = table.read(periods).select(*FACT_KEY).distinct()
-        facts = facts.join(stored, FACT_KEY, "left_anti")
-    table.append(table.clustered(facts))
+    unstored = facts.join(stored.select(*FACT_KEY).distinct(), FACT_KEY, "left_anti")
+    table.append(table.clustered(unstored))
+
+
+def append_batch(table: Table, batch: DataFrame) -> None:
+    """Append the first fact of each complete key in ``batch`` that ``table`` does not hold yet.
+
+    Only the batch's periods are read, and for a small batch their keys are not even shuffled.
+    """
+    offered = Lookup.measured(batch.select(*FACT_KEY).distinct())
+    stored = table.read(offered.rows)
+    if offered.fits_broadcast:
+        stored = offered.attach(stored, FACT_KEY, "left_semi")
+    append_unstored(table, first_per_key(batch), stored)
 
 
 def insert_facts(store: Store, batch: DataFrame) -> None:
@@ -82,7 +92,7 @@ def insert_facts(store: Store, batch: DataFrame) -> None:
     """
     quarantine = store.table("fact_quarantine")
     quarantine.append(keyless(batch.select(*FACT_COLUMNS)).exceptAll(quarantine.read()))
-    append_unstored(store.table("features"), first_per_key(batch), batch)
+    append_batch(store.table("features"), batch)
 
 
 def with_biome(facts: DataFrame) -> DataFrame:

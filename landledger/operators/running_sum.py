@@ -43,6 +43,7 @@ def _running_sum(
         *keys, block, (F.col("through") - F.col("total")).alias("offset")
     )
     within = blocked.withColumn(name, F.sum(value).over(so_far.partitionBy(*keys, block)))
-    return within.join(offsets, [*keys, block]).select(
+    # The window has already brought each block's rows together, so only the offsets travel.
+    return within.join(offsets.hint("shuffle_hash"), [*keys, block]).select(
         *rows.columns, (F.col("offset") + F.col(name)).alias(name)
     )

@@ -75,7 +75,8 @@ class Overlay:
         if not recut.rows.isEmpty():
             renewed = self._facts_of(self._with_stored_layers(recut), run_ts)
             facts.rewrite(self._facts, recut.select(*_OWNER), renewed)
-        facts.append_unstored(self._facts, self._facts_of(fresh, run_ts), fresh.rows)
+        stored = self._facts.read(fresh.rows)
+        facts.append_unstored(self._facts, self._facts_of(fresh, run_ts), stored)
         return planned.rows
 
     @cached_property

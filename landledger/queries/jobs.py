@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from landledger import scratch
 from landledger.conventions import MIN_OVERLAP_DEG2, TOTAL_KEY, UNIT
-from landledger.functions import geometry
 from landledger.operators import facts, shapes
 from landledger.operators.dimensions import Dimensions
 from landledger.operators.requests import overlay_units
@@ -66,7 +65,7 @@ def replace_stored_years(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = after.agg(
         F.count_if(~is_new).alias("n_kept"),
         F.sum(F.when(~is_new, area)).alias("kept_area_deg2"),
-        F.sum(F.when(is_new, geometry.overlap(area))).alias("new_area_deg2"),
+        F.sum(F.when(is_new, area)).alias("new_area_deg2"),
     )
     parts = (
         before.agg(F.count("redone").alias("n_removed"))

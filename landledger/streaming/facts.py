@@ -31,7 +31,7 @@ def start_append(arriving: DataFrame, store: Store, every: str | None = None) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batches.write_batch(quarantine(store), facts.keyless(batch), batch_id)
-        facts.append_unstored(store.table("features"), facts.first_per_key(batch), batch)
+        facts.append_batch(store.table("features"), batch)
 
     return batches.start("append", arriving, store, handle, every)
 

@@ -191,3 +191,10 @@ def test_simplified_shape_stays_valid_and_close(spark):
 
 def test_packaged_jar_was_built_from_the_present_sources():
     assert jvm.is_current(jvm.PACKAGED_JAR), "run: python -m landledger.functions.jvm"
+
+
+def test_the_same_shape_always_gives_the_same_pieces(spark):
+    bow_tie = shape((0, 0), (2, 2), (2, 0), (0, 2))
+    rows = spark.createDataFrame([(bow_tie,)] * 40, "geom binary")
+    pieces = geometry.subdivide(geometry.footprint("geom").geom)
+    assert rows.select(pieces).distinct().count() == 1
