@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger import session
+from landledger import scratch, session
 from landledger.operators import shapes
 from landledger.plans import chain, ingest, overlay, publish
+from landledger.sources import database
 from landledger.sources.site import Site
 from landledger.sources.store import Store
 
@@ -27,7 +28,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Turn the requested source polygons into periods, staging and pieces."""
     store = _store(spark, args)
-    source = store.scan("source_polygons")
+    source = _source(store, args)
     return [ingest.run_ingest(_requests(store, args), source, store, force=args.force)]
 
 
@@ -45,7 +46,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFram
 def _run(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Ingest, overlay and publish."""
     store = _store(spark, args)
-    source, site = store.scan("source_polygons"), Site(spark, args.site)
+    source, site = _source(store, args), Site(spark, args.site)
     return chain.run_all(_requests(store, args), source, store, site)
 
 
@@ -77,16 +78,18 @@ _ARGUMENTS = {
     "--store": {"required": True, "help": "the folder of the tables"},
     "--inputs": {"help": "read the input tables, and the first periods, from this other store"},
     "--request": {"type": int, "action": "append", "help": "a request to run; by default all"},
+    "--jdbc-url": {"help": "read the source from databases, such as jdbc:postgresql:{db_name}"},
+    "--jdbc-table": {"default": "{consolidated_data}", "help": "the table or subquery in each"},
     "--site": {"required": True, "help": "the folder of the dashboard's files"},
     "--force": {"action": "store_true", "help": "also redo what is up to date"},
     "--out": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows of a result to show"},
 }
 _COMMANDS = {
-    "ingest": (_ingest, ["--inputs", "--request", "--force"]),
+    "ingest": (_ingest, ["--inputs", "--request", "--jdbc-url", "--jdbc-table", "--force"]),
     "overlay": (_overlay, ["--inputs", "--request"]),
     "publish": (_publish, ["--inputs", "--site", "--force"]),
-    "run": (_run, ["--inputs", "--request", "--site"]),
+    "run": (_run, ["--inputs", "--request", "--jdbc-url", "--jdbc-table", "--site"]),
     "refresh": (_refresh, ["--inputs"]),
     "query": (_query, ["query", "--out"]),
 }
@@ -109,6 +112,13 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.store)
 
 
+def _source(store: Store, args: argparse.Namespace) -> DataFrame:
+    if not args.jdbc_url:
+        return store.scan("source_polygons")
+    template = database.SourceDatabase(args.jdbc_url, args.jdbc_table)
+    return scratch.materialize(database.read_requested(_requests(store, args), template))
+
+
 def _requests(store: Store, args: argparse.Namespace) -> DataFrame:
     requests = store.read("run_requests")
     return requests.where(F.col("request_id").isin(args.request)) if args.request else requests

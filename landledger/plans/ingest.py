@@ -35,6 +35,8 @@ def run_ingest(
 
     Returns them with ``id_data``, ``period_action`` and ``status``: 'rejected' if no period can be
     opened, 'failed' if a shape does not conform, else 'loaded'. See ``load_units`` for ``force``.
+
+    ``source`` is read several times, so first copy a live database with ``scratch.materialize``.
     """
     run_ts = run_ts or runs.now()
     units = runs.requested(requests, "ingest", ingest_units(requests)).rows

@@ -1,14 +1,17 @@
 """Round trips through tables, dashboard files, dumps and databases."""
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from landledger.plans.ingest import run_ingest
 from landledger.sources import database, dumps, views
 from landledger.sources.site import Site
-from landledger.sources.store import Store
+from landledger.sources.store import LAYOUTS, Store
 from landledger.sources.table import Layout, Table
+from tests.support import wkb
 from tests.support.compare import assert_rows, configured, plan_of
 
 LAYOUT = Layout({"value": "int", "biome": "string", "map_year": "int"}, ["biome", "map_year"])
@@ -66,11 +69,17 @@ def test_a_malformed_dump_is_an_error(spark, tmp_path, record):
         dumps.read_dumps(spark, str(tmp_path)).collect()
 
 
-def test_database_is_read_in_even_ranges_with_filters_pushed_down(spark, capsys):
+@pytest.fixture
+def derby(spark):
+    """The start of the URL of an embedded database."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
+    return "jdbc:derby:memory:"
+
+
+def test_database_is_read_in_even_ranges_with_filters_pushed_down(spark, derby, capsys):
     uids = [*range(90), *range(10**12, 10**12 + 10)]
     rows = [(uid, ["d2020", "d2020 ", "r2020"][uid % 3], bytes([uid % 7]) * 40_000) for uid in uids]
-    source = database.SourceDatabase("jdbc:derby:memory:sources;create=true", "polygons")
+    source = database.SourceDatabase(f"{derby}sources;create=true", "polygons")
     frame = spark.createDataFrame(rows, "UID long, CLASS_NAME string, GEOM binary")
     frame.write.jdbc(source.url, source.table)
 
@@ -83,6 +92,29 @@ def test_database_is_read_in_even_ranges_with_filters_pushed_down(spark, capsys)
     assert_rows(yearly, expected)
 
 
+def test_each_year_is_ingested_from_the_database_that_its_request_names(spark, derby, store):
+    def requests(*places):
+        entries = [
+            {"year": year, "id_data": 1, "db_name": name, "consolidated_data": table}
+            for year, name, table in places
+        ]
+        rows = [(n, None, "north", json.dumps({"north": e}), None) for n, e in enumerate(entries)]
+        return spark.createDataFrame(rows, LAYOUTS["run_requests"].schema)
+
+    for uid, name in enumerate(["older", "newer"]):
+        rows = [(uid * 10 + n, f"d202{n}", wkb.box(0, 0, 1, 1)) for n in range(3)]
+        writer = spark.createDataFrame(rows, "UID long, CLASS_NAME string, GEOM binary").write
+        writer.option("createTableColumnTypes", "CLASS_NAME VARCHAR(9)")
+        writer.jdbc(f"{derby}{name};create=true", "polygons")
+    template = database.SourceDatabase(derby + "{db_name}", "{consolidated_data}")
+    wanted = requests((2020, "older", "polygons"), (2021, "newer", "polygons"))
+    run_ingest(wanted, database.read_requested(wanted, template), store)
+    assert_rows(store.read("pieces").select("map_year", "uid"), [(2020, 0), (2021, 11)])
+    with pytest.raises(ValueError, match="plain"):
+        # A made-up attempt to slip SQL into a request.
+        database.read_requested(requests((2020, "older", "polygons; DROP TABLE x")), template)
+
+
 def test_view_names_tell_biomes_apart_whatever_the_case():
     names = {views.view_name(biome, 2020).lower() for biome in ["north", "North", "no rth"]}
     assert len(names) == 3 and all(name.isidentifier() for name in names)
