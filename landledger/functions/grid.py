@@ -55,6 +55,13 @@ def box_distance(a: Column, b: Column) -> Column:
     return F.sqrt(gap_x * gap_x + gap_y * gap_y)
 
 
+def box_span(a: Column, b: Column) -> Column:
+    """The distance between the far corners of two boxes, which no two points in them exceed."""
+    span_x = F.greatest(a.xmax - b.xmin, b.xmax - a.xmin)
+    span_y = F.greatest(a.ymax - b.ymin, b.ymax - a.ymin)
+    return F.sqrt(span_x * span_x + span_y * span_y)
+
+
 def box_of(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
     return F.struct(xmin.alias("xmin"), ymin.alias("ymin"), xmax.alias("xmax"), ymax.alias("ymax"))
 

@@ -1,80 +1,123 @@
-"""Density clustering (DBSCAN) of points, with a result that does not depend on row order."""
+"""Density clustering (DBSCAN) of points, with a result that does not depend on row order.
+
+Points at one position are a single site that weighs as much as all of them. Sites that share a
+grid cell narrower than the radius are all each other's neighbours. Where there are many, they act
+as one crowd, which is only opened for a site whose circle cuts through it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger import scratch
-from landledger.conventions import SOURCE_KEY
+from landledger.conventions import BOX, SOURCE_KEY
 from landledger.functions import grid
 from landledger.operators.graph import connected_components
-from landledger.operators.joins import salted_join
+from landledger.operators.joins import Lookup, salted_join
 from landledger.operators.self_join import nearby_pairs
 
-_SITE = ["x", "y", "biome"]
-_SITE_ID = ["uid", "biome"]
+_POSITION = ["x", "y", "biome"]
+_SITE = ["uid", "biome"]
+_CELL = ["cell", "biome"]
+_PARTNER = ["biome", "uid", "cell", "weight", "is_core", "is_crowd", *BOX]
 
 
-def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataFrame:
+def density_clusters(
+    points: DataFrame, radius: float, min_points: int, crowd_sites: int = 500
+) -> DataFrame:
     """Cluster the points ``biome, uid, x, y`` within each biome.
 
     ``n_neighbours`` counts the points within ``radius``, itself included. ``kind`` is 'core' from
     ``min_points`` on, else 'border' next to a core, else 'noise'. ``cluster_uid`` is the least
     uid among connected core points; a border point takes the least of those around it.
-
-    Points at one position are handled as a single site that weighs as much as all of them.
+    ``crowd_sites`` affects only the speed.
     """
     points = scratch.materialize(points)
-    sites = scratch.materialize(
-        points.groupBy(*_SITE).agg(F.min("uid").alias("uid"), F.count("*").alias("weight"))
-    )
-    counted = _with_neighbour_counts(sites, radius)
-    sites = scratch.materialize(counted.withColumn("is_core", F.col("n_neighbours") >= min_points))
-    clusters = _clusters(sites, _neighbours(sites, radius))
-    kind = (
-        F.when(F.col("is_core"), "core")
-        .when(F.isnotnull("cluster_uid"), "border")
-        .otherwise("noise")
-    )
-    labelled = sites.join(clusters, _SITE_ID, "left").withColumn("kind", kind).drop("uid")
-    return salted_join(points, labelled, _SITE).select(
+    sites = scratch.materialize(_sites(points, radius))
+    crowds = _crowds(sites, max(crowd_sites, min_points))
+
+    is_core = F.col("n_neighbours") >= min_points
+    counted = _with_neighbour_counts(sites, _neighbours(sites, crowds, radius))
+    sites = scratch.materialize(counted.withColumn("is_core", is_core))
+
+    clusters = _clusters(sites, _neighbours(sites, crowds, radius))
+    kind = F.when(is_core, "core").when(F.isnotnull("cluster_uid"), "border").otherwise("noise")
+    labelled = sites.join(clusters, _SITE, "left").withColumn("kind", kind).drop("uid")
+    return salted_join(points, labelled, _POSITION).select(
         *SOURCE_KEY, "n_neighbours", "kind", "cluster_uid"
     )
 
 
-def _neighbours(sites: DataFrame, radius: float) -> DataFrame:
-    boxed = sites.withColumns(grid.point_box("x", "y"))
-    a, b = F.col("a"), F.col("b")
-    apart = F.sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))
-    return nearby_pairs(boxed, "uid", ["biome"], radius).where(apart <= radius)
+def _sites(points: DataFrame, radius: float) -> DataFrame:
+    sites = points.groupBy(*_POSITION).agg(F.min("uid").alias("uid"), F.count("*").alias("weight"))
+    column, row = (grid.index(F.col(axis), radius / 1.5) for axis in "xy")
+    cell = F.shiftleft(column, 32).bitwiseXOR(row.bitwiseAND(0xFFFFFFFF))
+    flags = dict.fromkeys(["is_core", "is_crowd"], F.lit(False))
+    return sites.withColumns({"cell": cell, **flags, **grid.point_box("x", "y")})
 
 
-def _with_neighbour_counts(sites: DataFrame, radius: float) -> DataFrame:
-    seen = _neighbours(sites, radius).selectExpr(
-        "biome", "stack(2, a.uid, b.weight, b.uid, a.weight) AS (uid, around)"
-    )
-    around = seen.groupBy(*SOURCE_KEY).agg(F.sum("around").alias("around"))
-    return sites.join(around, _SITE_ID, "left").select(
-        *_SITE, "uid", (F.col("weight") + F.zeroifnull("around")).alias("n_neighbours")
+def _crowds(sites: DataFrame, least_sites: int) -> Lookup:
+    """Each crowd goes by the uid of one of its sites, all of which are core."""
+    cells = sites.groupBy(*_CELL).agg(
+        F.min("uid").alias("uid"),
+        F.sum("weight").alias("weight"),
+        F.lit(True).alias("is_core"),
+        (F.count("*") >= least_sites).alias("is_crowd"),
+        *[bound(name).alias(name) for bound, name in zip([F.min, F.min, F.max, F.max], BOX)],
     )
+    return Lookup.measured(cells.where("is_crowd").select(*_PARTNER))
+
+
+def _neighbours(sites: DataFrame, crowds: Lookup, radius: float) -> DataFrame:
+    """Each site ``a`` with each other site or whole crowd ``b`` in reach, its own crowd too."""
+    a, b = F.col("a"), F.col("b")
+    in_reach = grid.box_distance(a, b) <= radius
+
+    def both_ways(partners: DataFrame) -> DataFrame:
+        near = nearby_pairs(partners, "uid", ["biome"], radius).where(in_reach)
+        return near.selectExpr("biome", "stack(2, a, b, b, a) AS (a, b)")
+
+    if crowds.is_empty:
+        return both_ways(sites.select(*_PARTNER))
+    loners = crowds.attach(sites, _CELL, "left_anti").select(*_PARTNER)
+    members = crowds.attach(sites, _CELL, "left_semi")
+    with_itself = crowds.rows.selectExpr("biome", "struct(*)", "struct(*)")
+    pairs = both_ways(loners.union(crowds.rows)).union(with_itself)
+    pairs = _opened(pairs, "a", a.is_crowd, members).where(in_reach)
+    return _opened(pairs, "b", b.is_crowd & (grid.box_span(a, b) > radius), members).where(in_reach)
+
+
+def _opened(pairs: DataFrame, side: str, condition: Column, members: DataFrame) -> DataFrame:
+    """Where ``condition`` holds, the crowd on one ``side`` gives way to each of its sites."""
+    pairs = scratch.materialize(pairs)
+    closed = pairs.where(condition).withColumn("cell", F.col(side).cell).drop(side)
+    sites = members.select(*_CELL, F.struct(*_PARTNER).alias(side))
+    return pairs.where(~condition).unionByName(salted_join(sites, closed, _CELL).drop("cell"))
+
+
+def _with_neighbour_counts(sites: DataFrame, neighbours: DataFrame) -> DataFrame:
+    others = F.expr("b.weight - if(b.is_crowd AND a.cell = b.cell, a.weight, 0)")
+    around = neighbours.groupBy("a.uid", "biome").agg(F.sum(others).alias("others"))
+    n_neighbours = (F.col("weight") + F.zeroifnull("others")).alias("n_neighbours")
+    return sites.join(around, _SITE, "left").select(*sites.columns, n_neighbours)
 
 
 def _clusters(sites: DataFrame, neighbours: DataFrame) -> DataFrame:
     """``cluster_uid`` of the core and border sites."""
-    links = neighbours.where("a.is_core AND b.is_core")
+    links = neighbours.where("a.is_core AND b.is_core AND (b.is_crowd OR a.uid < b.uid)")
     components = connected_components(links.selectExpr("biome", "a.uid AS a", "b.uid AS b"))
     cores = scratch.materialize(
         sites.where("is_core")
-        .join(components.withColumnRenamed("node", "uid"), _SITE_ID, "left")
-        .select(*SOURCE_KEY, F.coalesce("component", "uid").alias("component"))
+        .join(components.withColumnRenamed("node", "uid"), _SITE, "left")
+        .select(*_SITE, F.coalesce("component", "uid").alias("component"))
     )
     names = cores.groupBy("biome", "component").agg(F.min("uid").alias("cluster_uid"))
-    fringe = neighbours.where("a.is_core != b.is_core").selectExpr(
-        "biome", "if(a.is_core, a.uid, b.uid) AS uid", "if(a.is_core, b.uid, a.uid) AS member"
+    fringe = neighbours.where("b.is_core AND NOT a.is_core")
+    members = fringe.selectExpr("biome", "b.uid", "a.uid AS member").union(
+        cores.select("biome", "uid", "uid")
     )
-    members = fringe.unionByName(cores.select(*SOURCE_KEY, F.col("uid").alias("member")))
-    named = members.join(salted_join(cores, names, ["component", "biome"]), _SITE_ID)
+    named = members.join(salted_join(cores, names, ["component", "biome"]), _SITE)
     return named.groupBy("biome", F.col("member").alias("uid")).agg(
         F.min("cluster_uid").alias("cluster_uid")
     )

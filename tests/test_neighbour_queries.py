@@ -1,9 +1,13 @@
 """The queries on clearings among each other, against trying every pair."""
 
 import math
+import random
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 
+from pyspark.sql import Row
+
+from landledger.operators.density import density_clusters
 from landledger.queries import neighbours
 from tests.support import wkb
 from tests.support.compare import assert_rows, close_to, rows_of
@@ -113,13 +117,10 @@ def test_frontier_steps(spark, world):
     assert_rows(neighbours.frontier_steps(spark, world.dir), expected)
 
 
-def test_clearing_clusters(spark, world):
-    near = partners(
-        world.neighbours(0.002),
-        lambda a, b: math.dist(a.ground.centroid, b.ground.centroid) <= 0.002,
-    )
-    cores = {key(c): c for c in world.clearings if len(near[key(c)]) + 1 >= 5}
-    near_cores = {key(c): [n for n in near[key(c)] if key(n) in cores] for c in world.clearings}
+def clusters(points, pairs, position):
+    near = partners(pairs, lambda a, b: math.dist(position(a), position(b)) <= 0.002)
+    cores = {key(point): point for point in points if len(near[key(point)]) + 1 >= 5}
+    near_cores = {key(point): [n for n in near[key(point)] if key(n) in cores] for point in points}
     names = {
         own: min(member.uid for member in cluster)
         for own, cluster in components(cores.values(), near_cores).items()
@@ -130,4 +131,28 @@ def test_clearing_clusters(spark, world):
         name = names.get(own, min((names[key(core)] for core in around), default=None))
         expected.append((*own, len(near[own]) + 1, kind, name))
     assert {row[3] for row in expected} == {"core", "border", "noise"}
+    return expected
+
+
+def test_clearing_clusters(spark, world):
+    expected = clusters(world.clearings, world.neighbours(0.002), lambda c: c.ground.centroid)
     assert_rows(neighbours.clearing_clusters(spark, world.dir), expected)
+
+
+def test_crowds_do_not_change_the_clusters(spark):
+    rng = random.Random(5)
+    heaps = [(0, 1e-6), (0.0019, 2e-4), (0.01, 5e-4), (0.0135, 1e-4), (0.005, 0.012)]
+    points = [
+        Row(biome="a", uid=uid, x=rng.gauss(centre, spread), y=rng.gauss(0, spread))
+        for uid, (centre, spread) in enumerate(rng.choices(heaps, k=500))
+    ]
+    expected = clusters(points, combinations(points, 2), lambda point: (point.x, point.y))
+    assert_rows(density_clusters(spark.createDataFrame(points), 0.002, 5, crowd_sites=5), expected)
+
+
+def test_a_heap_with_billions_of_pairs_is_clustered_without_them(spark):
+    heap = spark.range(100_000).selectExpr(
+        "'a' AS biome", "id AS uid", "(id % 400 - 200) * 1e-6 AS x", "(id div 400) * 1e-6 AS y"
+    )
+    result = density_clusters(heap, 0.002, 5).groupBy("n_neighbours", "kind", "cluster_uid").count()
+    assert_rows(result, [(100_000, "core", 0, 100_000)])
