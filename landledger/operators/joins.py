@@ -49,35 +49,46 @@ class Lookup:
     def where(self, condition: Column) -> Lookup:
         return self.narrowed(lambda rows: rows.where(condition))
 
-    def attach(self, large: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """``large`` joined to these rows: without a shuffle if they fit, else with salted keys."""
+    def attach(
+        self,
+        large: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        salt_by: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """``large`` joined to these rows: unshuffled if they fit, else by ``salted_join``."""
         if self.fits_broadcast:
             return large.join(F.broadcast(self.rows), list(keys), how)
         # Spark's own estimate can be far below the measured size, so it must not choose again.
         shuffled = self.rows.hint("merge")
         if large.isStreaming:
             return large.join(shuffled, list(keys), how)
-        return salted_join(large, shuffled, keys, how)
+        return salted_join(large, shuffled, keys, how, salt_by)
 
 
 def salted_join(
-    large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    large: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner or left (outer, semi, anti) join that spreads the hot keys of ``large``.
 
     A first pass counts the keys. The rows of a hot key are then dealt to several tasks by their
     hash, and each of these tasks gets its own copy of the key's rows in ``other``. Spark sorts
     fastest if the first of ``keys`` is the one with the most values.
+
+    The hash is that of the columns ``salt_by``, by default all. A row must get the same hash when
+    its task is redone, so name the others if ``large`` holds floating-point sums or merged shapes.
     """
     keys = list(keys)
     hot, found = scratch.checkpoint_measured(_hot_keys(large, keys), n_keys=F.count("*"))
     if not found["n_keys"]:
         return large.join(other, keys, how)
     n_salts = F.coalesce("n_salts", F.lit(1))
-    # A row must get the same salt when its task is redone; sums and merged shapes might not.
-    stable = [name for name, kind in large.dtypes if kind not in ("double", "binary")]
     dealt = large.join(F.broadcast(hot), keys, "left").select(
-        *large.columns, F.pmod(F.xxhash64(*stable), n_salts).alias("salt")
+        *large.columns, F.pmod(F.xxhash64(*(salt_by or large.columns)), n_salts).alias("salt")
     )
     copied = other.join(F.broadcast(hot), keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")

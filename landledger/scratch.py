@@ -1,20 +1,28 @@
-"""Working storage in the folder that ``spark.checkpoint.dir`` names, which outlives executors."""
+"""Working storage in the folder that ``spark.checkpoint.dir`` names, which outlives executors.
+
+What queries write for their caller goes to ``results`` in that folder. Everything else there is
+intermediate and can be expired once the application that wrote it has ended.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder. Only on a single machine does a temporary one stand in for it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="landledger-")
     if context.getCheckpointDir() is None:
@@ -23,14 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for output that the caller may want to keep."""
+    return f"{shared_folder(spark)}/results/{name}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with _releasing_shuffles(rows.sparkSession):
+        return rows.select("*").checkpoint()
 
 
 def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -40,8 +49,24 @@ def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str | int] | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back, so later passes read only what they need."""
-    path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/work/{uuid.uuid4().hex}"
+    with _releasing_shuffles(spark):
+        rows.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Plans made in here free their shuffle files when they end, not at a garbage collection.
+
+    That suits a plan whose result is stored, since nothing will be recomputed from those files.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

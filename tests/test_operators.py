@@ -177,7 +177,7 @@ def test_union_of_a_group_that_outgrows_its_buffer(spark):
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={"spark.checkpoint.dir": "hdfs://shared/work/"})
     cluster.sparkContext.configure_mock(**{"master": "yarn", "getCheckpointDir.return_value": None})
-    assert scratch.new_folder(cluster, "rows").startswith("hdfs://shared/work/rows-")
+    assert scratch.new_folder(cluster, "rows").startswith("hdfs://shared/work/results/rows-")
     cluster.conf.clear()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster, "rows")
