@@ -111,8 +111,8 @@ def _corpus_counts(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
             yield {
                 "shard": shards[starts].astype(np.int64),
                 "block": np.full(len(starts), block["block"]),
-                "keys": [_pack(part) for part in np.split(distinct, starts[1:])],
-                "counts": [_pack(part) for part in np.split(counts, starts[1:])],
+                "keys": [_pack(part) for part in np.split(distinct, starts)[1:]],
+                "counts": [_pack(part) for part in np.split(counts, starts)[1:]],
             }
 
     asked = batches.map_batches(blocks, ask, "shard long, block long, keys binary, counts binary")
