@@ -23,6 +23,7 @@ from landledger.llm.licence_texts import UNKNOWN
 
 _N_VARIANTS = 24
 _DROPPED_WORDS = 0.12
+_LINE_WORDS = 8
 # Corpus paragraphs with these words may be notices, so they are not used as counter-examples.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|rechte|droits|derechos|redistribut|permission"
 _TEMPERATURES = [2 ** (step / 4) for step in range(-6, 5)]
@@ -103,11 +104,17 @@ def _background(docs: DataFrame, max_rows: int) -> list[list[str]]:
 
 
 def _examples(wordings: DataFrame, background: list[list[str]]) -> DataFrame:
-    """The prose, and variants of each wording: half lose words and a third follow prose."""
+    """The prose, and variants of each wording, of which half lose words and a third follow prose.
+
+    Long notices are often wrapped, so a quarter of their variants are just one line of them.
+    """
     prose = constant([[], *background], "array<array<string>>")
     variant, words = F.col("variant"), F.col("words")
     seed = F.xxhash64(words, variant)
     intact = variant % 2 == 0
+    line_start = F.pmod(seed, F.greatest(F.size(words) - _LINE_WORDS, F.lit(0)) + 1).cast("int") + 1
+    is_wrapped = (variant % 4 == 2) & (F.size(words) > 2 * _LINE_WORDS)
+    words = F.when(is_wrapped, F.slice(words, line_start, _LINE_WORDS)).otherwise(words)
     kept = F.filter(words, lambda _, place: intact | (uniform(seed, place) >= _DROPPED_WORDS))
     before = prose[F.when(variant % 3 == 0, F.pmod(seed, F.lit(len(background) + 1))).otherwise(0)]
     variants = wordings.withColumn("variant", F.explode(F.lit(list(range(_N_VARIANTS)))))
