@@ -10,19 +10,16 @@ from pyspark.sql import functions as F
 from landledger import scratch
 from landledger.models import history
 
-_TRAINING_YEARS = 5
-
 
 def forecast_area(yearly: DataFrame, keys: Sequence[str], year: int) -> DataFrame:
     """``actual_deg2`` and ``forecast_deg2`` of ``year`` for each key with an earlier ``area_deg2``.
 
-    A ridge regression learns from the years just before how a year follows from its past. It works
-    on square roots, so that a few vast clearings do not decide the fit.
+    A ridge regression learns from all earlier years how a year follows from its past. It works on
+    square roots, so that a few vast clearings do not decide the fit.
     """
-    targets = range(year - _TRAINING_YEARS, year + 1)
     is_training = F.col("target_year") < year
     examples, found = scratch.checkpoint_measured(
-        history.examples(yearly, keys, F.sqrt("area_deg2"), targets),
+        history.examples(scratch.checkpoint(yearly), keys, F.sqrt("area_deg2"), year),
         spread=F.stddev_pop(F.when(is_training, F.col("label"))).cast("float"),
     )
     if found["spread"]:

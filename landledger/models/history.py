@@ -14,21 +14,22 @@ _MEMORIES = (0.0, 0.5, 0.75, 0.9)
 FEATURES = [f"memory_{number}" for number in range(len(_MEMORIES))]
 
 
-def examples(
-    yearly: DataFrame, keys: Sequence[str], value: Column, target_years: Sequence[int]
-) -> DataFrame:
+def examples(yearly: DataFrame, keys: Sequence[str], value: Column, year: int) -> DataFrame:
     """One example per key and ``target_year`` before which the key has a row.
 
+    The target years are ``year`` and all earlier ones that occur in ``yearly``.
     ``label`` is the key's ``value`` in the target year, 0 without a row. ``FEATURES`` are fading
     averages of the value over the earlier years, so they know nothing of the target year or later.
     """
+    earlier = yearly.where(F.col("map_year") < year).select("map_year").distinct()
+    target_years = [*sorted(row.map_year for row in earlier.collect()), year]
     age = F.col("target_year") - F.col("map_year")
     averages = [
         F.sum(F.when(age > 0, value * (1 - memory) * F.pow(F.lit(memory), age - 1))).alias(name)
         for name, memory in zip(FEATURES, _MEMORIES)
     ]
     return (
-        yearly.withColumn("target_year", F.explode(F.lit(list(target_years))))
+        yearly.withColumn("target_year", F.explode(F.lit(target_years)))
         .where(age >= 0)
         .groupBy(*keys, "target_year")
         .agg(F.sum(F.when(age == 0, value).otherwise(0.0)).alias("label"), *averages)

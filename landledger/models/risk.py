@@ -9,17 +9,15 @@ from landledger import scratch
 from landledger.models import history
 
 _CELL = ["cell_x", "cell_y"]
-_TRAINING_YEARS = 5
 
 
 def clearing_risk(yearly: DataFrame, year: int) -> DataFrame:
     """``n_earlier``, ``cleared`` and ``risk`` in ``year`` per cell with earlier ``n_clearings``.
 
-    A logistic regression learns from the years just before; ``year`` itself only gives ``cleared``.
+    A logistic regression learns from all earlier years; ``year`` itself only gives ``cleared``.
     """
     yearly = scratch.checkpoint(yearly)
-    targets = range(year - _TRAINING_YEARS, year + 1)
-    examples = history.examples(yearly, _CELL, F.log1p("n_clearings"), targets)
+    examples = history.examples(yearly, _CELL, F.log1p("n_clearings"), year)
     roots = {f"root_{name}": F.sqrt(name) for name in history.FEATURES}
     is_training = F.col("target_year") < year
     examples, found = scratch.checkpoint_measured(

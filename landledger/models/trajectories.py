@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger import scratch
 
-# Refinement stops once a pass lowers the summed squared distance by less than this share.
-_MIN_GAIN = 0.02
-
 
 def trajectories(yearly: DataFrame, key: str) -> DataFrame:
     """Per key, the share of its ``area_deg2`` reached by each year that occurs in ``yearly``."""
@@ -39,7 +35,8 @@ def with_groups(rows: DataFrame, n_groups: int) -> DataFrame:
     """Add ``group_no`` by k-means on ``trajectory``; low numbers are the recently opened fronts.
 
     The start is not random: it cuts the rows into equal shares by how early they were cleared. So
-    the groups are the same in every run and for every partitioning.
+    the groups are the same in every run and for every partitioning. Passes go on until they give
+    centres that were tried before, which is when no row changes its group any more.
     """
     rows = scratch.checkpoint(rows)
     earliness = F.round(
@@ -48,28 +45,27 @@ def with_groups(rows: DataFrame, n_groups: int) -> DataFrame:
     shares = [number / n_groups for number in range(1, n_groups)]
     cuts = rows.select(F.percentile(earliness, shares)).first()[0]
     group = sum(((earliness > cut).cast("int") for cut in cuts or []), F.lit(0))
-    cost = math.inf
+    tried = []
     while cuts:
-        centres, new_cost = _centres(rows, group)
+        centres = _centres(rows, group)
         if len(centres) < n_groups and (outlier := _farthest(rows, centres)):
             centres.append(outlier)
-        elif new_cost >= cost * (1 - _MIN_GAIN):
+        centres.sort(key=sum)
+        if centres in tried:
             break
-        group, cost = _nearest(sorted(centres, key=sum))["group_no"], new_cost
+        tried.append(centres)
+        group = _nearest(centres)["group_no"]
     return rows.withColumn("group_no", group)
 
 
-def _centres(rows: DataFrame, group: Column) -> tuple[list[list[float]], float]:
-    """The mean of each non-empty group, and the summed squared distance to these means."""
+def _centres(rows: DataFrame, group: Column) -> list[list[float]]:
+    """The mean of each non-empty group."""
     values = rows.withColumn("group_no", group).select("group_no", F.posexplode("trajectory"))
-    moments = values.groupBy("group_no", "pos").agg(
-        F.round(F.avg("col"), 12).alias("mean"), (F.var_pop("col") * F.count("*")).alias("cost")
-    )
-    centres, cost = {}, 0.0
-    for moment in sorted(moments.collect()):
-        centres.setdefault(moment.group_no, []).append(moment.mean)
-        cost += moment.cost
-    return list(centres.values()), cost
+    means = values.groupBy("group_no", "pos").agg(F.round(F.avg("col"), 12))
+    centres = {}
+    for group_no, _, mean in sorted(means.collect()):
+        centres.setdefault(group_no, []).append(mean)
+    return list(centres.values())
 
 
 def _farthest(rows: DataFrame, centres: list[list[float]]) -> list[float] | None:

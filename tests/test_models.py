@@ -7,7 +7,7 @@ import statistics
 import numpy as np
 import pytest
 
-from landledger.models import forecast, risk, trajectories
+from landledger.models import forecast, history, risk, trajectories
 from landledger.queries import predictions
 
 SCHEMA = "cell_x int, cell_y int, map_year int, n_clearings long, area_deg2 double"
@@ -71,6 +71,19 @@ def test_groups_are_tight_and_independent_of_partitioning(fronts):
     assert sorted(trajectories.with_groups(courses.repartition(3), 4).collect()) == rows
 
 
+def test_every_course_ends_up_nearest_to_the_mean_of_its_own_group(fronts):
+    rows = trajectories.with_groups(trajectories.trajectories(fronts, "cell_x"), 4).collect()
+    courses, groups = (np.array([row[name] for row in rows]) for name in ("trajectory", "group_no"))
+    means = np.stack([courses[groups == number].mean(axis=0) for number in range(4)])
+    assert (((courses[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == groups).all()
+
+
+def test_examples_come_from_all_earlier_years(spark):
+    yearly = spark.createDataFrame([(0, 0, year, 1, 1e-6) for year in range(1990, 2030)], SCHEMA)
+    examples = history.examples(yearly, ["cell_x"], yearly.area_deg2, 2023).collect()
+    assert sorted(row.target_year for row in examples) == list(range(1991, 2024))
+
+
 def test_four_distinct_courses_get_four_groups_however_lopsided(spark):
     years = [2020] * 30 + [2021, 2022, 2023]
     yearly = spark.createDataFrame([(n, 0, year, 1, 1e-6) for n, year in enumerate(years)], SCHEMA)
