@@ -200,6 +200,11 @@ def union_agg(geom: ColumnOrName) -> Column:
     return F.call_function("shape_union_agg", geom)
 
 
+def nearest_agg(uid: ColumnOrName, distance: ColumnOrName, tie: float) -> Column:
+    """Aggregate: the least ``uid`` of the rows whose distance is within ``tie`` of the least."""
+    return F.call_function("shape_nearest_agg", uid, distance, F.lit(tie))
+
+
 def empty() -> Column:
     """The MultiPolygon without polygons."""
     return F.unhex(F.lit("010600000000000000"))

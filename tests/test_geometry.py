@@ -189,6 +189,25 @@ def test_simplified_shape_stays_valid_and_close(spark):
     assert all(evaluate(spark, in_band, corners).values())
 
 
+def test_a_ring_that_must_keep_its_points_leaves_the_others_thin(spark):
+    """Thinning would cut off the bulge, and with it the hole that lies inside."""
+    bulging = closed((2, 0), (3, 0), (3, 0.4), (3.008, 0.5), (3, 0.6), (3, 1), (2, 1))
+    circle = [star(600, inner=0.995)]
+    both = multipolygon(circle, [bulging, ring(3.002, 0.499, 3.004, 0.501)])
+    thin = geometry.footprint(geometry.simplify("a", F.lit(0.01)))
+    found = evaluate(spark, thin, {"both": [both], "alone": [multipolygon(circle)]})
+    polygons = wkb.read_polygons(found["both"].geom)
+    assert found["both"].was_valid and (3.008, 0.5) in polygons[1][0]
+    assert polygons[0] == wkb.read_polygons(found["alone"].geom)[0]
+
+
+def test_spare_bytes_do_not_hide_an_open_or_short_ring(spark):
+    rings = {"open": ring(0, 0, 1, 1)[:-1], "short": closed((0, 0), (1, 1)), "ok": ring(0, 0, 1, 1)}
+    cases = {name: [multipolygon([points]) + bytes(48)] for name, points in rings.items()}
+    found = evaluate(spark, geometry.violation("a", geometry.inspect("a")), cases)
+    assert found == {"open": "unreadable", "short": "unreadable", "ok": None}
+
+
 def test_packaged_jar_was_built_from_the_present_sources():
     assert jvm.is_current(jvm.PACKAGED_JAR), "run: python -m landledger.functions.jvm"
 
