@@ -20,7 +20,7 @@ from landledger.operators.self_join import nearby_pairs
 _POSITION = ["x", "y", "biome"]
 _SITE = ["uid", "biome"]
 _CELL = ["cell", "biome"]
-_PARTNER = ["biome", "uid", "cell", "weight", "is_core", "is_crowd", *BOX]
+_PARTNER = ["biome", "uid", "cell", "weight", "is_crowd", *BOX]
 
 
 def density_clusters(
@@ -37,11 +37,20 @@ def density_clusters(
     sites = scratch.materialize(_sites(points, radius))
     crowds = _crowds(sites, max(crowd_sites, min_points))
 
+    neighbours = scratch.materialize(
+        _neighbours(sites, crowds, radius).selectExpr(
+            "biome",
+            "a.uid AS a",
+            "b.uid AS b",
+            "b.is_crowd",
+            "b.weight - if(b.is_crowd AND a.cell = b.cell, a.weight, 0) AS others",
+        )
+    )
     is_core = F.col("n_neighbours") >= min_points
-    counted = _with_neighbour_counts(sites, _neighbours(sites, crowds, radius))
-    sites = scratch.materialize(counted.withColumn("is_core", is_core))
+    counted = _with_neighbour_counts(sites, neighbours)
+    sites = scratch.checkpoint(counted.withColumn("is_core", is_core))
 
-    clusters = _clusters(sites, _neighbours(sites, crowds, radius))
+    clusters = _clusters(sites, neighbours)
     kind = F.when(is_core, "core").when(F.isnotnull("cluster_uid"), "border").otherwise("noise")
     labelled = sites.join(clusters, _SITE, "left").withColumn("kind", kind).drop("uid")
     return salted_join(points, labelled, _POSITION).select(
@@ -53,8 +62,7 @@ def _sites(points: DataFrame, radius: float) -> DataFrame:
     sites = points.groupBy(*_POSITION).agg(F.min("uid").alias("uid"), F.count("*").alias("weight"))
     column, row = (grid.index(F.col(axis), radius / 1.5) for axis in "xy")
     cell = F.shiftleft(column, 32).bitwiseXOR(row.bitwiseAND(0xFFFFFFFF))
-    flags = dict.fromkeys(["is_core", "is_crowd"], F.lit(False))
-    return sites.withColumns({"cell": cell, **flags, **grid.point_box("x", "y")})
+    return sites.withColumns({"cell": cell, "is_crowd": F.lit(False), **grid.point_box("x", "y")})
 
 
 def _crowds(sites: DataFrame, least_sites: int) -> Lookup:
@@ -62,7 +70,6 @@ def _crowds(sites: DataFrame, least_sites: int) -> Lookup:
     cells = sites.groupBy(*_CELL).agg(
         F.min("uid").alias("uid"),
         F.sum("weight").alias("weight"),
-        F.lit(True).alias("is_core"),
         (F.count("*") >= least_sites).alias("is_crowd"),
         *[bound(name).alias(name) for bound, name in zip([F.min, F.min, F.max, F.max], BOX)],
     )
@@ -97,26 +104,26 @@ def _opened(pairs: DataFrame, side: str, condition: Column, members: DataFrame)
 
 
 def _with_neighbour_counts(sites: DataFrame, neighbours: DataFrame) -> DataFrame:
-    others = F.expr("b.weight - if(b.is_crowd AND a.cell = b.cell, a.weight, 0)")
-    around = neighbours.groupBy("a.uid", "biome").agg(F.sum(others).alias("others"))
-    n_neighbours = (F.col("weight") + F.zeroifnull("others")).alias("n_neighbours")
-    return sites.join(around, _SITE, "left").select(*sites.columns, n_neighbours)
+    around = neighbours.groupBy(F.col("a").alias("uid"), "biome").agg(F.sum("others").alias("n"))
+    n_neighbours = (F.col("weight") + F.zeroifnull("n")).alias("n_neighbours")
+    return sites.join(around, _SITE, "left").select(*_POSITION, "uid", n_neighbours)
 
 
 def _clusters(sites: DataFrame, neighbours: DataFrame) -> DataFrame:
     """``cluster_uid`` of the core and border sites."""
-    links = neighbours.where("a.is_core AND b.is_core AND (b.is_crowd OR a.uid < b.uid)")
-    components = connected_components(links.selectExpr("biome", "a.uid AS a", "b.uid AS b"))
-    cores = scratch.materialize(
-        sites.where("is_core")
-        .join(components.withColumnRenamed("node", "uid"), _SITE, "left")
-        .select(*_SITE, F.coalesce("component", "uid").alias("component"))
-    )
+    core_sites = Lookup.measured(sites.where("is_core").select(*_SITE))
+
+    def by_end(pairs: DataFrame, end: str, how: str) -> DataFrame:
+        ends = core_sites.select(F.col("uid").alias(end), "biome")
+        return ends.attach(pairs, [end, "biome"], how)
+
+    to_cores = by_end(neighbours, "b", "left_semi")
+    components = connected_components(by_end(to_cores.where("is_crowd OR a < b"), "a", "left_semi"))
+    cores = core_sites.rows.join(components.withColumnRenamed("node", "uid"), _SITE, "left")
+    cores = scratch.checkpoint(cores.withColumn("component", F.coalesce("component", "uid")))
     names = cores.groupBy("biome", "component").agg(F.min("uid").alias("cluster_uid"))
-    fringe = neighbours.where("b.is_core AND NOT a.is_core")
-    members = fringe.selectExpr("biome", "b.uid", "a.uid AS member").union(
-        cores.select("biome", "uid", "uid")
-    )
+    fringe = by_end(to_cores, "a", "left_anti").selectExpr("biome", "b AS uid", "a AS member")
+    members = fringe.union(cores.select("biome", "uid", "uid"))
     named = members.join(salted_join(cores, names, ["component", "biome"]), _SITE)
     return named.groupBy("biome", F.col("member").alias("uid")).agg(
         F.min("cluster_uid").alias("cluster_uid")

@@ -62,7 +62,7 @@ def filtered_data(dims: Dimensions) -> DataFrame:
     in_states = F.when(F.col("id_loi") == STATES, F.col("area_deg2")).otherwise(0.0)
     sized = shares.withColumn("size", F.sum(in_states).over(Window.partitionBy(*polygon)))
     return (
-        dims.filters.attach(sized, ["id_data"])
+        dims.filters.attach(sized, ["id_data"], salt_by=polygon)
         .where(F.col("min_area").isNull() | (F.col("size") >= F.col("min_area")))
         .groupBy("id_data", "id_filter", "id_period", "id_data_loi_loinames")
         .agg(F.count("*").alias("n_polygons"), F.sum("area_deg2").alias("area_deg2"))

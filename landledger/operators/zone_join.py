@@ -50,9 +50,10 @@ class ZoneIndex:
         located = shapes.withColumn("cell", F.explode(cells.otherwise(grid.anchors_in_reach(box))))
         near = grid.boxes_meet(box, F.col("zone_box"))
         if not keep_unmatched:
-            return self._tiles.attach(located, ["cell"]).where(near).drop("cell", "whole")
+            pairs = self._tiles.attach(located, ["cell"], salt_by=_stable_columns(shapes))
+            return pairs.where(near).drop("cell", "whole")
         blanked = {name: F.when(near, F.col(name)) for name in self._tiles.rows.columns}
-        pairs = self._tiles.attach(located, ["cell"], "left")
+        pairs = self._tiles.attach(located, ["cell"], "left", _stable_columns(shapes))
         return pairs.withColumns(blanked).drop("cell", "whole")
 
     def own_zone(self, shapes: DataFrame, key: str) -> DataFrame:
@@ -62,7 +63,8 @@ class ZoneIndex:
         tiles = self._tiles.narrowed(
             lambda rows: rows.withColumn("cell", F.when(F.col("whole"), 0).otherwise(F.col("cell")))
         )
-        return tiles.attach(located, [key, "whole", "cell"], "left").drop("cell", "whole")
+        pairs = tiles.attach(located, [key, "whole", "cell"], "left", _stable_columns(shapes))
+        return pairs.drop("cell", "whole")
 
     def _cut(self, zones: DataFrame, boxes_only: bool) -> DataFrame:
         size = self._cell_size
@@ -151,3 +153,8 @@ def clipped(pairs: DataFrame) -> DataFrame:
 def overlapping(pairs: DataFrame) -> DataFrame:
     """``with_shared_ground`` for the pairs that share more than a touch."""
     return with_shared_ground(pairs).where(F.col("overlap_deg2") > 0)
+
+
+def _stable_columns(shapes: DataFrame) -> list[str]:
+    """A merged shape may get other bytes and a slightly other area if its task is redone."""
+    return [name for name in shapes.columns if name not in ("geom", "area_deg2")]

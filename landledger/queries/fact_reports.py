@@ -136,7 +136,7 @@ def district_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("density").alias("mean"),
         F.when(F.max("density") > F.min("density"), F.stddev_pop("density")).alias("spread"),
     )
-    return Lookup.measured(overall).attach(around, ["map_year"]).selectExpr(
+    return Lookup.measured(overall).attach(around, ["map_year"], salt_by=["gid"]).selectExpr(
         "gid",
         "map_year",
         "density",

@@ -13,6 +13,7 @@ from landledger.operators.copies import SHAPE_KEY, DistinctShapes
 from landledger.operators.density import density_clusters
 from landledger.operators.joins import salted_join
 from landledger.operators.nearest import TIE_DEG
+from landledger.operators.patches import connect_shapes
 from landledger.operators.self_join import across_years, meeting_pairs, overlapping_pairs
 from landledger.queries.inputs import read_clearings
 
@@ -97,15 +98,11 @@ def distance_to_earlier_clearing(
         "earlier.n_copies",
         geometry.once(geometry.distance(a.geom, b.geom)).alias("distance"),
     )
-    neighbours = scratch.materialize(measured.where(F.col("distance") <= within_deg))
-    totals = neighbours.groupBy(*SHAPE_KEY).agg(
-        F.sum("n_copies").alias("n_neighbours"), F.min("distance").alias("distance_deg")
-    )
-    per_shape = (
-        salted_join(neighbours, totals, SHAPE_KEY)
-        .where(F.col("distance") <= F.col("distance_deg") + TIE_DEG)
-        .groupBy(*totals.columns)
-        .agg(F.min("uid").alias("nearest_uid"))
+    neighbours = measured.where(F.col("distance") <= within_deg)
+    per_shape = neighbours.groupBy(*SHAPE_KEY).agg(
+        F.sum("n_copies").alias("n_neighbours"),
+        F.min("distance").alias("distance_deg"),
+        geometry.nearest_agg("uid", "distance", TIE_DEG).alias("nearest_uid"),
     )
     n_neighbours = F.zeroifnull("n_neighbours").alias("n_neighbours")
     return distinct.to_clearings(per_shape).select(
@@ -116,8 +113,7 @@ def distance_to_earlier_clearing(
 def clearing_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patch of touching clearings that each clearing is in, with its size and span of years."""
     distinct = DistinctShapes(read_clearings(spark, data_dir), per_year=False)
-    links = meeting_pairs(distinct.pairs()).selectExpr("biome", "a.uid AS a", "b.uid AS b")
-    components = graph.connected_components(links).withColumnRenamed("node", "shape_uid")
+    components = connect_shapes(distinct.shapes).withColumnRenamed("node", "shape_uid")
     members = scratch.materialize(
         distinct.to_clearings(components).select(
             *SOURCE_KEY, "map_year", F.coalesce("component", "shape_uid").alias("component")

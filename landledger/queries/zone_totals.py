@@ -78,7 +78,8 @@ def remaining_land_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = zone_join.clipped(ZoneIndex(zones).candidates(mask))
     cleared = pairs.groupBy("gid").agg(geometry.overlap(F.sum("shared_deg2")).alias("cleared_deg2"))
     sizes = zones.select("gid", F.col("area_deg2").alias("zone_deg2"))
-    return dims.layer_links.attach(sizes.join(cleared, "gid", "left").fillna(0), ["gid"]).select(
+    zones = sizes.join(cleared, "gid", "left").fillna(0)
+    return dims.layer_links.attach(zones, ["gid"], salt_by=["gid"]).select(
         "id_loi",
         "gid",
         "zone_deg2",
@@ -103,12 +104,13 @@ def quick_zone_estimate(spark: SparkSession, data_dir: str, cell_deg: float = 1
     pairs = zone_join.meeting(ZoneIndex(zones).candidates(points))
     totals = pairs.groupBy("gid").agg(F.sum("area_deg2").alias("area_deg2"))
     estimates = zones.select("gid").join(totals, "gid", "left").fillna(0)
-    return dims.layer_links.attach(estimates, ["gid"]).select("id_loi", "gid", "area_deg2")
+    in_layers = dims.layer_links.attach(estimates, ["gid"], salt_by=["gid"])
+    return in_layers.select("id_loi", "gid", "area_deg2")
 
 
 def _totals_by_zone(clearings: DataFrame, dims: Dimensions, *totals: Column) -> DataFrame:
     pairs = zone_join.overlapping(ZoneIndex(dims.zones()).candidates(clearings))
-    return dims.layer_links.attach(pairs.groupBy(*UNIT, "gid").agg(*totals), ["gid"])
+    return dims.layer_links.attach(pairs.groupBy(*UNIT, "gid").agg(*totals), ["gid"], salt_by=UNIT)
 
 
 def _share(part: str, whole: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landledger import scratch
 from landledger.functions import geometry
-from landledger.operators import dissolve, graph, shapes, zone_join
+from landledger.operators import dissolve, graph, patches, shapes, zone_join
 from landledger.operators.joins import Lookup, salted_join
 from landledger.operators.nearest import nearest_zones
 from landledger.operators.running_sum import with_running_sum
@@ -112,8 +112,10 @@ def test_salted_join_equals_plain_join(spark, as_if_huge, how):
     assert_rows(salted_join(large, other, ["key"], how), large.join(other, "key", how).collect())
 
 
-def test_salted_join_spreads_a_hot_key(spark, as_if_huge):
-    large, other = spark.range(2000).selectExpr("id", "0L AS key"), spark.range(1).toDF("key")
+@pytest.mark.parametrize("varying", ["id", "double(id)", "binary(string(id))"])
+def test_salted_join_spreads_a_hot_key(spark, as_if_huge, varying):
+    large = spark.range(2000).selectExpr(f"{varying} AS value", "0L AS key")
+    other = spark.range(1).toDF("key")
     joined = salted_join(scratch.checkpoint(large), other, ["key"])
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 1200
 
@@ -181,3 +183,49 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.clear()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster, "rows")
+
+
+def squares(spark, corners):
+    rows = [("x", uid, wkb.box(x, y, x + 1, y + 1)) for uid, (x, y) in enumerate(corners)]
+    frame = spark.createDataFrame(rows, "biome string, uid bigint, geom binary")
+    return scratch.checkpoint(shapes.footprints(frame))
+
+
+def patches_of(components):
+    members = components.groupBy("component").agg(F.collect_list("node").alias("nodes"))
+    return {frozenset(row.nodes) for row in members.collect() if len(row.nodes) > 1}
+
+
+def test_piles_give_the_patches_that_all_pairs_give(spark):
+    rng = random.Random(8)
+    spots = [(rng.uniform(0, 16), rng.uniform(0, 16)) for _ in range(70)]
+    scattered = [(x + rng.random() / 2, y + rng.random() / 2) for x, y in rng.choices(spots, k=600)]
+    frame = squares(spark, scattered)
+    expected = patches_of(patches.connect_shapes(frame, pile_shapes=1000))
+    assert 10 < len(expected) < 60
+    assert patches_of(patches.connect_shapes(frame, pile_shapes=3)) == expected
+
+
+def test_a_pile_of_distinct_shapes_is_not_tested_pair_by_pair(spark, monkeypatch):
+    rng, n_pairs, tested = random.Random(9), [], patches._tested
+
+    def counting(pairs):
+        n_pairs.append(pairs.count())
+        return tested(pairs)
+
+    monkeypatch.setattr(patches, "_tested", counting)
+    pile = squares(spark, [(rng.random() * 2, rng.random()) for _ in range(30_000)])
+    assert patches_of(patches.connect_shapes(pile)) == {frozenset(range(30_000))}
+    assert sum(n_pairs) < 30_000
+
+
+def test_the_nearest_is_the_least_id_within_a_tie_of_the_least_distance(spark):
+    rng = random.Random(10)
+    rows = [(uid % 40, uid, float(rng.randrange(30))) for uid in rng.sample(range(9000), 900)]
+    frame = spark.createDataFrame(rows, "key int, uid bigint, distance double")
+    least = {key: min(far for own, _, far in rows if own == key) for key in range(40)}
+    expected = [
+        (key, min(uid for own, uid, far in rows if own == key and far <= least[key] + 3))
+        for key in least
+    ]
+    assert_rows(frame.groupBy("key").agg(geometry.nearest_agg("uid", "distance", 3.0)), expected)
