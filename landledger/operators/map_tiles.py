@@ -12,39 +12,36 @@ from landledger import scratch
 from landledger.conventions import BOX, FOOTPRINT
 from landledger.functions import geometry, grid
 from landledger.operators import zone_join
-from landledger.operators.joins import Lookup
+from landledger.sources import json_lists
 
 TILE = ["map_year", "zoom", "tile_x", "tile_y"]
 
 _PROPERTIES = "struct<n_clearings bigint, area_deg2 float>"
+_OPENING = '{"type":"FeatureCollection","features":['
 _TILE_PIXELS = 256
-# A shape narrower than this many pixels is drawn as a dot.
-_MIN_SHAPE_PIXELS = 2
 # Where the Web Mercator square ends.
 _MAX_LATITUDE = math.degrees(math.atan(math.sinh(math.pi)))
 
 
-def vector_tiles(
-    clearings: DataFrame, zooms: Sequence[int], page_bytes: int = 1 << 20
+def write_tiles(
+    clearings: DataFrame, folder: str, zooms: Sequence[int], min_shape_pixels: float = 2
 ) -> DataFrame:
-    """One FeatureCollection, ``geojson``, per year and tile that holds a clearing.
+    """Write a FeatureCollection ``<year>/<zoom>/<x>/<y>.geojson`` per tile that holds a clearing.
 
-    Shapes are clipped to the tile and thinned to half a pixel. Those too small to see are added up
-    into one square per pixel, so nothing is dropped: each feature states the ``n_clearings`` and
-    true ``area_deg2`` it stands for. A tile much above ``page_bytes`` comes in several pages.
+    Shapes are clipped to the tile and thinned to half a pixel. Those narrower than
+    ``min_shape_pixels`` are added up into one square per pixel; with 0 all keep their outline. Each
+    feature states the ``n_clearings`` and true ``area_deg2`` that it stands for. Web maps end at
+    85.05 degrees north and south, so ground beyond that is on no tile. Returns a row per file.
     """
-    features = scratch.materialize(_features(_clip_to_tiles(clearings, zooms)))
-    sizes = features.groupBy(*TILE).agg(
-        F.ceil(F.sum(F.length("feature")) / page_bytes).cast("int").alias("n_pages")
+    features = scratch.checkpoint(_features(_clip_to_tiles(clearings, zooms), min_shape_pixels))
+    named = features.withColumn("path", F.format_string("%d/%d/%d/%d.geojson", *TILE))
+    parts = {"opening": F.lit(_OPENING), "order": F.col("feature"), "item": F.col("feature")}
+    files = json_lists.write_lists(named.withColumns(parts), folder)
+    totals = named.groupBy(*TILE, "path").agg(
+        F.sum("n_clearings").alias("n_clearings"), F.sum("area_deg2").alias("area_deg2")
     )
-    paged = Lookup.measured(sizes.where("n_pages > 1")).attach(features, TILE, "left").fillna(1)
-    page = F.pmod(F.hash("feature"), "n_pages").alias("page")
-    listed = F.array_join(F.sort_array(F.collect_list("feature")), ",")
-    return paged.groupBy(*TILE, page, "n_pages").agg(
-        F.count("*").alias("n_features"),
-        F.sum("n_clearings").alias("n_clearings"),
-        F.sum("area_deg2").alias("area_deg2"),
-        F.format_string('{"type":"FeatureCollection","features":[%s]}', listed).alias("geojson"),
+    return totals.join(files, "path").selectExpr(
+        *TILE, "path", "n_items AS n_features", "n_clearings", "area_deg2", "n_bytes"
     )
 
 
@@ -62,7 +59,7 @@ def _clip_to_tiles(clearings: DataFrame, zooms: Sequence[int]) -> DataFrame:
     return zone_join.overlapping(placed.withColumn("zone_geom", edge))
 
 
-def _features(parts: DataFrame) -> DataFrame:
+def _features(parts: DataFrame, min_shape_pixels: float) -> DataFrame:
     xmin, ymin, xmax, ymax = map(F.col, BOX)
     n_pixels = F.pow(F.lit(2.0), "zoom") * _TILE_PIXELS
     pixel_deg = 360 / n_pixels
@@ -70,7 +67,7 @@ def _features(parts: DataFrame) -> DataFrame:
     def held_in_tile(pixel: Column, tile: str) -> Column:
         return F.greatest(pixel, F.col(tile) * _TILE_PIXELS)
 
-    is_dot = F.greatest(xmax - xmin, ymax - ymin) < _MIN_SHAPE_PIXELS * pixel_deg
+    is_dot = F.greatest(xmax - xmin, ymax - ymin) < min_shape_pixels * pixel_deg
     drawn = parts.groupBy(
         *TILE,
         F.when(is_dot, held_in_tile(_column(xmin, n_pixels), "tile_x")).alias("pixel_x"),

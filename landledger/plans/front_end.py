@@ -6,18 +6,18 @@ names and fields as ``FileSpec`` values.
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger import scratch
 from landledger.operators.dimensions import Dimensions
 from landledger.plans.publish import KINDS
-from landledger.sources import site
+from landledger.sources import json_lists, site
 from landledger.sources.store import Store
 
 
@@ -26,7 +26,7 @@ class FileSpec:
     """Files of the form ``{"<list_name>": [{...}, ...]}`` made from the items of one ``kind``.
 
     Each item goes to the file that ``path`` names once its ``{column}`` parts are filled in.
-    ``fields`` maps the JSON names to columns. A file is put together in one task, so ``path``
+    ``fields`` maps the JSON names to columns. A file is streamed out by one task, so ``path``
     should divide the data finely enough for a browser to load it.
     """
 
@@ -64,7 +64,7 @@ DEFAULT_FILES = (
     ),
     FileSpec(
         "data",
-        "data/{id_data}/loi-{id_loi}.json",
+        "data/{id_data}/loi-{id_loi}/period-{id_period}.json",
         "data",
         {
             "period": "id_period",
@@ -85,24 +85,22 @@ def write_release(
     A release never touches an earlier one, so the front end can switch over when it is complete.
     """
     dims = Dimensions(store)
-    documents = scratch.checkpoint(
-        reduce(DataFrame.union, [_documents(dims, spec) for spec in files])
-    )
-    parts = f"{folder}/_parts"
-    texts = documents.select(F.hex("path").alias("name"), "text").repartition("name")
-    texts.write.partitionBy("name").text(parts)
-    _give_names(store.spark, parts, folder)
-    return documents.select("path", "kind", "n_items", F.octet_length("text").alias("n_bytes"))
+    listings = [
+        json_lists.write_lists(_items(dims, spec), folder).withColumn("kind", F.lit(spec.kind))
+        for spec in files
+    ]
+    return reduce(DataFrame.union, listings).select("path", "kind", "n_items", "n_bytes")
 
 
-def _documents(dims: Dimensions, spec: FileSpec) -> DataFrame:
+def _items(dims: Dimensions, spec: FileSpec) -> DataFrame:
     items = site.items(spec.kind, KINDS[spec.kind](dims))
     order = ["item_no"] if "item_no" in items.columns else []
     item = F.struct(*[F.col(column).alias(name) for name, column in spec.fields.items()])
-    listed = F.sort_array(F.collect_list(F.struct(*order, item.alias("item"))))["item"]
-    return items.groupBy(_filled_in(spec.path).alias("path"), F.lit(spec.kind).alias("kind")).agg(
-        F.count("*").alias("n_items"),
-        F.to_json(F.struct(listed.alias(spec.list_name)), site.JSON_OPTIONS).alias("text"),
+    return items.select(
+        _filled_in(spec.path).alias("path"),
+        F.lit(f"{{{json.dumps(spec.list_name)}:[").alias("opening"),
+        F.struct(*order, item).alias("order"),
+        F.to_json(item, site.JSON_OPTIONS).alias("item"),
     )
 
 
@@ -111,17 +109,3 @@ def _filled_in(template: str) -> Column:
     for text, column, _, _ in string.Formatter().parse(template):
         parts += [F.lit(text), F.col(column).cast("string")] if column else [F.lit(text)]
     return F.concat_ws("", *parts)
-
-
-def _give_names(spark: SparkSession, parts: str, folder: str) -> None:
-    """Spark chooses the names of the files it writes, so each is renamed afterwards."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    file_system = hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in file_system.globStatus(hadoop_path(f"{parts}/name=*/part-*")):
-        part = status.getPath()
-        name = bytes.fromhex(part.getParent().getName().removeprefix("name=")).decode()
-        if ".." in name.split("/"):
-            raise ValueError(f"the file name {name!r} leads out of the release")
-        target = hadoop_path(f"{folder}/{name}")
-        if not (file_system.mkdirs(target.getParent()) and file_system.rename(part, target)):
-            raise OSError(f"could not create {target}")

@@ -21,11 +21,6 @@ MASKS = Layout(
     | {**FOOTPRINT_COLUMNS, "map_year": "int"},
     ["map_year"],
 )
-TILES = Layout(
-    dict.fromkeys([*map_tiles.TILE, "page", "n_pages"], "int")
-    | {"n_features": "bigint", "n_clearings": "bigint", "area_deg2": "double", "geojson": "string"},
-    ["zoom"],
-)
 
 
 def dissolve_years(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -73,10 +68,12 @@ def map_window_query(
 
 
 def export_map_tiles(
-    spark: SparkSession, data_dir: str, zooms: Sequence[int] = (4, 8, 12), out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    zooms: Sequence[int] = (4, 8, 12),
+    min_shape_pixels: float = 2,
+    out: str | None = None,
 ) -> DataFrame:
-    """Write each year's clearings as generalised vector tiles, in a table sorted for lookups."""
-    table = Table(spark, out or scratch.new_folder(spark, "tiles"), TILES)
-    tiles = map_tiles.vector_tiles(read_clearings(spark, data_dir), zooms)
-    table.replace(tiles.sortWithinPartitions("zoom", "tile_x", "tile_y", "map_year"))
-    return table.read()
+    """Write each year's clearings as tile files that a web map can fetch; see ``write_tiles``."""
+    folder = out or scratch.new_folder(spark, "tiles")
+    return map_tiles.write_tiles(read_clearings(spark, data_dir), folder, zooms, min_shape_pixels)

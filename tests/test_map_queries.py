@@ -7,9 +7,7 @@ from itertools import product
 
 import pytest
 
-from landledger.operators import map_tiles
 from landledger.queries import maps, sizes
-from landledger.queries.inputs import read_clearings
 from landledger.sources.table import Table
 from tests.support import wkb
 from tests.support.compare import assert_rows, close_to, plan_of, rows_of
@@ -54,14 +52,16 @@ def test_map_window_query(spark, world, capsys):
     assert "PartitionFilters: [(isnull(block_x" in plan and "PushedFilters: [IsNotNull(xm" in plan
 
 
-def test_map_tiles_keep_all_ground_at_every_zoom(spark, world):
-    tiles = rows_of(maps.export_map_tiles(spark, world.dir))
+def test_map_tiles_keep_all_ground_at_every_zoom(spark, world, tmp_path):
+    tiles = rows_of(maps.export_map_tiles(spark, world.dir, out=str(tmp_path)))
+    assert sum(path.is_file() for path in tmp_path.rglob("*")) == len(tiles)
     yearly = group(world.clearings, "map_year")
     assert {tile.zoom for tile in tiles} == {4, 8, 12}
     for (year, _), level in group(tiles, "map_year", "zoom").items():
         assert total(level, "area_deg2") == pytest.approx(total(yearly[year,]), rel=1e-6)
     for tile in tiles:
-        features = json.loads(tile.geojson)["features"]
+        address = f"{tile.map_year}/{tile.zoom}/{tile.tile_x}/{tile.tile_y}.geojson"
+        features = json.loads((tmp_path / address).read_text())["features"]
         assert len(features) == tile.n_features
         assert sum(feature["properties"]["n_clearings"] for feature in features) == tile.n_clearings
         for feature in features:
@@ -71,12 +71,10 @@ def test_map_tiles_keep_all_ground_at_every_zoom(spark, world):
                 assert (x - tile.tile_x, y - tile.tile_y) == pytest.approx((0.5, 0.5), abs=0.500001)
 
 
-def test_full_map_tiles_are_paged_without_loss(spark, world):
-    clearings = read_clearings(spark, world.dir)
-    whole = rows_of(map_tiles.vector_tiles(clearings, [10]))
-    paged = rows_of(map_tiles.vector_tiles(clearings, [10], page_bytes=500))
-    assert len(paged) > len(whole)
-    assert total(paged, "n_features") == total(whole, "n_features")
+def test_small_shapes_become_dots_only_on_request(spark, world):
+    dotted, drawn = (rows_of(maps.export_map_tiles(spark, world.dir, [4], n)) for n in (2, 0))
+    assert total(dotted, "n_clearings") == total(drawn, "n_clearings")
+    assert total(dotted, "n_features") < 0.9 * len(world.clearings) < total(drawn, "n_features")
 
 
 def test_size_class_totals(spark, world):
