@@ -13,17 +13,21 @@ from landledger.operators.joins import Lookup
 from landledger.sources.table import Table
 
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
+# Takes back the earlier successes of a unit or dataset, which makes the stage due again.
+REOPENED = "reopened"
 
 
 def log_run(control: Table, stage: str, records: DataFrame, run_ts: datetime) -> None:
     """Append ``records``, which need a ``status``; absent control columns are null.
 
     A unit or dataset that already has a record of this stage, time and status gets no second one.
+    Success and skipped count as one status, since a repeat skips what the first attempt did.
     """
     stored = control.read()
     new = records.withColumns({"stage": F.lit(stage), "run_ts": F.lit(run_ts)})
     new = stored.where(F.lit(False)).unionByName(new, allowMissingColumns=True)
-    subject = F.struct(*UNIT, "id_data", "status").alias("subject")
+    state = F.when(~F.col("status").isin(SUCCESS, SKIPPED), F.col("status")).alias("state")
+    subject = F.struct(*UNIT, "id_data", state).alias("subject")
     logged = stored.where((F.col("stage") == stage) & (F.col("run_ts") == run_ts)).select(subject)
     control.append(new.select("*", subject).join(logged, "subject", "left_anti"))
 
@@ -33,13 +37,13 @@ def successes(control: DataFrame, stage: str) -> DataFrame:
 
 
 def last_successes(control: DataFrame, stage: str) -> DataFrame:
-    """Per biome and year, ``n_successes`` and the ``run_ts`` and ``data_version`` of the last."""
+    """Per biome and year, ``n_successes`` and the last one's ``run_ts, data_version, n_rows``."""
     return (
         successes(control, stage)
         .dropna(subset=UNIT)
         .groupBy(*UNIT)
         .agg(
-            F.max(F.struct("run_ts", "data_version")).alias("last"),
+            F.max(F.struct("run_ts", "data_version", "n_rows")).alias("last"),
             F.count("*").alias("n_successes"),
         )
         .select(*UNIT, "last.*", "n_successes")
@@ -64,6 +68,11 @@ def content_version() -> Column:
     return F.format_string("%d-%016x%016x", F.count("*"), *halves)
 
 
+def extended_version(version: Column, last_gid: Column) -> Column:
+    """The version of a unit after polygons were added to it, up to the number ``last_gid``."""
+    return F.concat(F.nvl(_load_of(version), F.lit("")), F.lit("+"), last_gid)
+
+
 def compare_editions(before: DataFrame, now: DataFrame) -> DataFrame:
     """Whether each biome and year of ``now`` is new, the same or changed, going by content."""
 
@@ -106,57 +115,105 @@ def source_changes(rows: DataFrame, control: DataFrame) -> DataFrame:
     return both.select(*UNIT, "n_rows", "last_run", "n_newer", status.alias("status"))
 
 
+def overlaid_units(control: DataFrame) -> DataFrame:
+    """``last_successes`` of the overlay, without the biomes and years that were reopened since."""
+    reopened = control.where((F.col("stage") == "overlay") & (F.col("status") == REOPENED))
+    latest = reopened.groupBy(*UNIT).agg(F.max("run_ts").alias("reopened_at"))
+    finished = last_successes(control, "overlay").join(latest, UNIT, "left")
+    return finished.where("reopened_at IS NULL OR reopened_at < run_ts").drop("reopened_at")
+
+
+def overlaid_layers(control: DataFrame) -> DataFrame:
+    """The ``overlaid_layers`` of each biome and year; null if it was ever overlaid on all."""
+    listed = F.array_distinct(F.flatten(F.collect_set("layers")))
+    layers = F.when(F.every(F.isnotnull("layers")), listed).alias("overlaid_layers")
+    return successes(control, "overlay").dropna(subset=UNIT).groupBy(*UNIT).agg(layers)
+
+
 def overlay_progress(control: DataFrame) -> DataFrame:
     """For each ingested biome and year, the version of its pieces and the version overlaid.
 
     ``reason`` is 'never' or 'stale' if the pieces await an overlay. ``recut`` is true if they
     replaced earlier pieces and no overlay has finished since, so that stored facts may be outdated.
+    ``n_ingested`` polygons should be staged, and those up to ``overlaid_gid`` have their facts.
     """
     ingest = last_successes(control, "ingest").alias("ingest")
-    overlay = last_successes(control, "overlay").alias("overlay")
-    reason = F.when(F.col("overlay.run_ts").isNull(), "never").when(
-        ~F.col("ingest.data_version").eqNullSafe(F.col("overlay.data_version")), "stale"
-    )
-    awaits_overlay = reason.isNotNull() | (F.col("overlay.run_ts") < F.col("ingest.run_ts"))
-    return ingest.join(overlay, UNIT, "left").select(
-        *UNIT,
-        reason.alias("reason"),
-        F.col("ingest.data_version").alias("pieces_version"),
-        F.col("overlay.data_version").alias("overlaid_version"),
-        ((F.col("ingest.n_successes") > 1) & awaits_overlay).alias("recut"),
+    overlay = overlaid_units(control).alias("overlay")
+    pieces, overlaid = F.col("ingest.data_version"), F.col("overlay.data_version")
+    reason = F.when(F.col("overlay.run_ts").isNull(), "never")
+    reason = reason.when(~pieces.eqNullSafe(overlaid), "stale")
+
+    loads = successes(control, "ingest").where(~F.col("data_version").contains("+"))
+    loads = loads.groupBy(*UNIT).agg(F.max("run_ts").alias("loaded_at"))
+    since_load = F.nvl(F.col("overlay.run_ts") >= F.col("loaded_at"), F.lit(True))
+    load_is_overlaid = _load_of(pieces).eqNullSafe(_load_of(overlaid)) & since_load
+    replaced = (F.col("ingest.n_successes") > 1) & F.isnotnull("loaded_at")
+    return (
+        ingest.join(overlay, UNIT, "left")
+        .join(loads, UNIT, "left")
+        .select(
+            *UNIT,
+            reason.alias("reason"),
+            pieces.alias("pieces_version"),
+            overlaid.alias("overlaid_version"),
+            (replaced & ~load_is_overlaid).alias("recut"),
+            F.col("ingest.n_rows").alias("n_ingested"),
+            F.zeroifnull(F.when(load_is_overlaid, _last_gid(overlaid))).alias("overlaid_gid"),
+        )
     )
 
 
-def last_publications(control: DataFrame, dims: Dimensions) -> DataFrame:
-    """``last_published`` of each published dataset. A record names its dataset or else a biome."""
+def publications(control: DataFrame, dims: Dimensions) -> DataFrame:
+    """``id_data`` and ``run_ts`` of each publication. A record names its dataset or a biome."""
     published = successes(control, "publish")
     by_biome = published.where(F.col("id_data").isNull()).select("biome", "run_ts")
     return (
         by_biome.join(dims.biome_datasets(by_biome), "biome")
         .select("id_data", "run_ts")
         .unionByName(published.select("id_data", "run_ts").dropna())
-        .groupBy("id_data")
-        .agg(F.max("run_ts").alias("last_published"))
     )
 
 
 def unpublished_facts(facts: DataFrame, control: DataFrame, dims: Dimensions) -> DataFrame:
-    """Per dataset, the facts created since its last publication; it is ``due`` if there are any."""
+    """Per dataset, the facts created since its last publication; it is ``due`` if there are any.
+
+    ``data_version`` is a tag of how many facts each load holds in each period. A dataset is
+    ``changed`` if the last publish record that names it has another one, as after any removal.
+    """
     loads = (
         dims.registrations.attach(facts.drop("geom"), ["id_data_loi_loinames"])
         .groupBy("id_data", "id_period", "created_at")
         .agg(F.count("*").alias("n_rows"))
     )
+    published = publications(control, dims).groupBy("id_data")
+    published = published.agg(F.max("run_ts").alias("last_published"))
+    recorded = control.where(F.col("stage") == "publish").groupBy("id_data")
+    recorded = recorded.agg(F.max(F.struct("run_ts", "data_version")).alias("recorded"))
     is_new = F.col("last_published").isNull() | (F.col("created_at") > F.col("last_published"))
+    changed = F.expr("recorded IS NOT NULL AND NOT recorded.data_version <=> data_version")
     return (
-        dims.datasets.join(last_publications(control, dims), "id_data", "left")
+        dims.datasets.join(published, "id_data", "left")
+        .join(recorded, "id_data", "left")
         .join(loads, "id_data", "left")
-        .groupBy("id_data", "last_published")
+        .groupBy("id_data", "last_published", "recorded")
         .agg(
             F.zeroifnull(F.sum("n_rows")).alias("n_facts"),
             F.max("created_at").alias("latest_created"),
             F.zeroifnull(F.sum(F.when(is_new, F.col("n_rows")))).alias("n_new"),
             F.sort_array(F.collect_set(F.when(is_new, F.col("id_period")))).alias("new_periods"),
+            F.hex(F.bit_xor(F.xxhash64("id_period", "created_at", "n_rows"))).alias("data_version"),
         )
-        .withColumn("due", F.col("n_new") > 0)
+        .withColumns({"due": F.col("n_new") > 0, "changed": changed})
+        .drop("recorded")
     )
+
+
+def _load_of(version: Column) -> Column:
+    """The version that a unit had when it was last loaded as a whole."""
+    return F.substring_index(version, "+", 1)
+
+
+def _last_gid(version: Column) -> Column:
+    added = F.substring_index(version, "+", -1)
+    loaded = F.substring_index(version, "-", 1)
+    return F.when(version.contains("+"), added).otherwise(loaded).try_cast("bigint")

@@ -12,19 +12,17 @@ from landledger import settings
 from landledger.functions import labels
 from landledger.operators import shapes
 from landledger.operators.joins import Lookup
+from landledger.sources.dashboard_database import DashboardDatabase
 from landledger.sources.store import Store
 
-# Allowance for how much larger rows are in a hash table than in Parquet.
-_DECODED_SIZE_FACTOR = 16
-
 
 class Dimensions:
     """The dimension tables of a store, for all datasets or those in ``only``.
 
-    Links that lead nowhere are left out.
+    Links that lead nowhere are left out. Each lookup is computed and weighed once, on first use.
     """
 
-    def __init__(self, store: Store, only: Lookup | None = None):
+    def __init__(self, store: Store | DashboardDatabase, only: Lookup | None = None):
         self.store = store
         self._only = only
 
@@ -37,13 +35,13 @@ class Dimensions:
     def periods(self) -> Lookup:
         """``id_period``, ``id_data``, ``start_date`` and ``end_date``."""
         rows = self.store.read("periods").withColumnRenamed("id", "id_period")
-        return self._bounded_by("periods", rows)
+        return Lookup.measured(rows)
 
     @cached_property
     def class_links(self) -> Lookup:
         """``id_data_class``, ``id_data`` and ``id_class``."""
         rows = self.store.read("data_class").withColumnRenamed("id", "id_data_class")
-        return self._bounded_by("data_class", rows)
+        return Lookup.measured(rows)
 
     @cached_property
     def loss_links(self) -> Lookup:
@@ -57,7 +55,7 @@ class Dimensions:
         """``id_filter``, ``id_data``, ``filter_name`` and ``min_area``."""
         names = {"id": "id_filter", "name": "filter_name"}
         rows = self.store.read("data_filter").withColumnsRenamed(names)
-        return self._bounded_by("data_filter", rows)
+        return Lookup.measured(rows)
 
     @cached_property
     def registrations(self) -> Lookup:
@@ -69,7 +67,7 @@ class Dimensions:
             .join(self.zone_names, "gid", "left_semi")
             .select(F.col("id").alias("id_data_loi_loinames"), "id_data", "id_loi", "gid")
         )
-        return self._bounded_by("data_loi_loinames", rows)
+        return Lookup.measured(rows)
 
     @cached_property
     def zone_names(self) -> DataFrame:
@@ -78,7 +76,7 @@ class Dimensions:
     @cached_property
     def layer_links(self) -> Lookup:
         """The distinct pairs of layer (``id_loi``) and zone (``gid``)."""
-        return self._bounded_by("loi_loinames", self._links.select("id_loi", "gid").distinct())
+        return Lookup.measured(self._links.select("id_loi", "gid").distinct())
 
     def zones(self, layers: Sequence[int] | None = None) -> DataFrame:
         """``gid`` and footprint of the usable zones: all of them, or those in any of ``layers``."""
@@ -87,6 +85,17 @@ class Dimensions:
             zones = zones.join(self._links.where(F.col("id_loi").isin(*layers)), "gid", "left_semi")
         return shapes.footprints(zones)
 
+    def reported_zones(self, units: Lookup) -> DataFrame:
+        """The ``zones`` that the datasets of ``units`` report on, in their ``layers`` if given."""
+        wanted = units.rows.select("id_data")
+        if "layers" in units.rows.columns:
+            wanted = units.rows.select("id_data", F.explode("layers").alias("id_loi"))
+        registered = self.registrations.narrowed(
+            lambda rows: rows.join(wanted, wanted.columns, "left_semi")
+        )
+        zones = self.store.scan("loinames").select("gid", "geom")
+        return shapes.footprints(registered.attach(zones, ["gid"], "left_semi"))
+
     def match_datasets(self, rows: DataFrame) -> DataFrame:
         """For each ``biome`` in ``rows`` that any dataset matches: ``n_datasets`` and ``id_data``.
 
@@ -164,10 +173,6 @@ class Dimensions:
         links = self.store.read("loi_loinames").withColumnsRenamed(names)
         return links.where(F.col("id_loi").isNotNull())
 
-    def _bounded_by(self, table: str, rows: DataFrame) -> Lookup:
-        """A lookup of at most one row per row of ``table``, and so bounded by its files."""
-        return Lookup(rows, self.store.table(table).size_in_bytes() * _DECODED_SIZE_FACTOR)
-
 
 def _only(name: str) -> Column:
     """Aggregate: the column's value if the group has a single row."""

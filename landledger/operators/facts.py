@@ -15,6 +15,7 @@ from landledger.operators import shapes, zone_join
 from landledger.operators.dimensions import Dimensions
 from landledger.operators.joins import Lookup
 from landledger.operators.zone_join import ZoneIndex
+from landledger.sources import rewrites
 from landledger.sources.store import FACT_COLUMNS, Store
 from landledger.sources.table import Table
 
@@ -25,12 +26,12 @@ def piece_facts(
     """One fact per piece and registration of its dataset whose zone it meets.
 
     ``units`` gives each biome and year its ``id_data``, ``id_period`` and ``id_data_class``. If it
-    has a column ``layers``, only those layers are overlaid.
+    lists ``layers``, only those are overlaid.
     """
     keyed = units.attach(pieces.select(*UNIT, "fid", *FOOTPRINT), UNIT)
     pairs = registrations.attach(zones.candidates(keyed), ["id_data", "gid"])
     if "layers" in pairs.columns:
-        pairs = pairs.where(F.array_contains("layers", F.col("id_loi")))
+        pairs = pairs.where(F.isnull("layers") | F.array_contains("layers", F.col("id_loi")))
     return zone_join.clipped(pairs).select(
         *TOTAL_KEY,
         F.lit(created_at).alias("created_at"),
@@ -45,7 +46,8 @@ def source_facts(
     """``piece_facts`` straight from the source, without storing staging or pieces on the way."""
     numbered = shapes.numbered(shapes.labelled_in(source, units.rows))
     pieces = shapes.cut_into_pieces(shapes.footprints(numbered))
-    return piece_facts(pieces, units, ZoneIndex(dims.zones()), dims.registrations, created_at)
+    zones = ZoneIndex(dims.reported_zones(units))
+    return piece_facts(pieces, units, zones, dims.registrations, created_at)
 
 
 def has_complete_key() -> Column:
@@ -92,7 +94,7 @@ def insert_facts(store: Store, batch: DataFrame) -> None:
     """
     quarantine = store.table("fact_quarantine")
     quarantine.append(keyless(batch.select(*FACT_COLUMNS)).exceptAll(quarantine.read()))
-    append_batch(store.table("features"), batch)
+    append_batch(rewrites.fact_table(store), batch)
 
 
 def with_biome(facts: DataFrame) -> DataFrame:
@@ -100,19 +102,19 @@ def with_biome(facts: DataFrame) -> DataFrame:
     return facts.withColumn("biome", labels.piece_biome(F.col("gid_polygon")))
 
 
-def rewrite(table: Table, outdated: Lookup, new: DataFrame) -> None:
+def rewrite(store: Store, outdated: Lookup, new: DataFrame | None = None) -> None:
     """Drop the stored facts that equal a row of ``outdated`` in its columns, and add ``new``.
 
-    Only the periods that lose or gain a fact are written again.
+    Only the periods that lose or gain a fact are written again, and a stop loses none of theirs.
     """
-    keys = outdated.rows.columns
-    new = scratch.materialize(new)
-    dropped = outdated.attach(with_biome(table.read(outdated.rows)), keys, "left_semi")
-    periods = scratch.checkpoint(
-        dropped.select("id_period").union(new.select("id_period")).distinct()
-    )
-    kept = outdated.attach(with_biome(table.read(periods)), keys, "left_anti").drop("biome")
-    table.replace(table.clustered(kept.unionByName(new)), periods)
+    table, keys = rewrites.fact_table(store), outdated.rows.columns
+    stored = table.read(outdated.rows if "id_period" in keys else None)
+    new = stored.limit(0) if new is None else scratch.checkpoint(new)
+    dropped = outdated.attach(with_biome(stored), keys, "left_semi")
+    periods = Lookup.measured(dropped.select("id_period").union(new.select("id_period")).distinct())
+    if not periods.is_empty:
+        kept = outdated.attach(with_biome(table.read(periods.rows)), keys, "left_anti")
+        rewrites.replace_periods(store, kept.drop("biome").unionByName(new), periods.rows)
 
 
 def without_copies(facts: DataFrame) -> DataFrame:
@@ -182,6 +184,15 @@ def zone_totals(resolved: DataFrame) -> DataFrame:
     )
 
 
+def add_up_totals(totals: DataFrame) -> DataFrame:
+    """One row for all ``zone_totals`` of the same period, zone and class."""
+    return totals.groupBy(*TOTAL_KEY, "id_data", "id_loi", "gid").agg(
+        F.sum("n_features").alias("n_features"),
+        F.sum("area_deg2").alias("area_deg2"),
+        F.max("latest_created").alias("latest_created"),
+    )
+
+
 def polygon_totals(facts: DataFrame) -> DataFrame:
     """For facts made by ``piece_facts``: the polygons that overlap each zone, and by how much."""
     piece = F.col("gid_polygon")

@@ -18,22 +18,31 @@ class ShapeViolationError(ValueError):
     """A shape is not a 2-D MultiPolygon in the library's SRID."""
 
 
-def labelled(source: DataFrame) -> DataFrame:
-    """The source rows that have a year label, with ``map_year`` in place of the label."""
+def with_year(source: DataFrame) -> DataFrame:
+    """The source rows that have a year label, with its ``map_year``."""
     label = F.col("class_name")
     rows = source.where(labels.is_year_label(label))
-    return rows.withColumn("map_year", labels.label_year(label)).drop("class_name")
+    return rows.withColumn("map_year", labels.label_year(label))
 
 
-def labelled_in(source: DataFrame, units: DataFrame) -> DataFrame:
-    """``labelled`` for some biomes and years, through conditions that the source can apply."""
+def labelled(source: DataFrame) -> DataFrame:
+    """``with_year`` without the label."""
+    return with_year(source).drop("class_name")
+
+
+def in_units(source: DataFrame, units: DataFrame) -> DataFrame:
+    """The source rows of some biomes and years, through conditions that the source can apply."""
     wanted = defaultdict(list)
     for biome, year in units.select(*UNIT).collect():
         wanted[biome].append(labels.year_label(year))
     conditions = [
         (F.col("biome") == biome) & F.col("class_name").isin(wanted[biome]) for biome in wanted
     ]
-    return labelled(source.where(reduce(or_, conditions, F.lit(False))))
+    return source.where(reduce(or_, conditions, F.lit(False)))
+
+
+def labelled_in(source: DataFrame, units: DataFrame) -> DataFrame:
+    return labelled(in_units(source, units))
 
 
 def with_violation(rows: DataFrame) -> DataFrame:

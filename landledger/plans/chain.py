@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landledger import scratch
 from landledger.conventions import UNIT
-from landledger.operators import control
+from landledger.operators import control, shapes
 from landledger.plans import ingest, overlay, publish, runs
 from landledger.sources.site import Site
 from landledger.sources.store import Store
@@ -29,17 +29,17 @@ def run_all(requests: DataFrame, source: DataFrame, store: Store, site: Site) ->
     return Reports(ingested, overlaid, publish.run_publish(store, site))
 
 
-def refresh(rows: DataFrame, store: Store, run_ts: datetime | None = None) -> DataFrame:
+def refresh(source: DataFrame, store: Store, run_ts: datetime | None = None) -> DataFrame:
     """Rebuild staging, pieces and facts of just the biomes and years whose rows have changed.
 
-    ``rows`` are all labelled source rows, so a loaded year that has none left is emptied. Returns
+    ``source`` is the whole source, so a loaded year that has no rows left is emptied. Returns
     each biome and year with its ``action``: 'kept', 'added', 'rebuilt' or 'failed'.
     """
     run_ts = run_ts or runs.now()
     log = store.table("run_control")
     known = control.last_successes(log.read(), "ingest").select(*UNIT, F.lit(True).alias("known"))
-    units = rows.select(*UNIT).distinct().join(known, UNIT, "full")
-    outcomes = ingest.load_units(store, rows, units, run_ts)
+    units = shapes.labelled(source).select(*UNIT).distinct().join(known, UNIT, "full")
+    outcomes = ingest.load_units(store, source, units, run_ts)
 
     progress = scratch.checkpoint(control.overlay_progress(log.read()))
     waiting = F.isnotnull("reason") | F.col("recut")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from landledger import scratch
 from landledger.conventions import TOTAL_KEY, UNIT
 from landledger.operators import facts
-from landledger.operators.control import last_successes
+from landledger.operators.control import overlaid_layers
 from landledger.operators.dimensions import Dimensions
 from landledger.operators.joins import Lookup
 from landledger.operators.requests import overlay_units
 from landledger.operators.zone_join import ZoneIndex
 from landledger.plans import runs
+from landledger.sources import rewrites
 from landledger.sources.store import Store
 from landledger.sources.table import Table
 
@@ -27,7 +28,7 @@ def merge_map_edition(
     target: Table,
     run_ts: datetime | None = None,
 ) -> Lookup:
-    """Write the store's facts to ``target``, with the requested years and layers redone.
+    """Write the store's facts to a new ``target``, with the requested years and layers redone.
 
     All facts under a requested period, class link and registration give way to the clearings of
     ``source``, whichever loader wrote them. The store's own table is only read, so a merge that
@@ -41,8 +42,8 @@ def merge_map_edition(
     layers = units.rows.withColumn("id_loi", F.explode("layers"))
     redone = layers.join(dims.registrations.rows, ["id_data", "id_loi"], "left")
     redone = Lookup.measured(redone.select(*TOTAL_KEY).distinct())
-    kept = redone.attach(store.read("features"), TOTAL_KEY, "left_anti")
-    target.overwrite(target.clustered(kept.unionByName(new)))
+    kept = redone.attach(rewrites.fact_table(store).read(), TOTAL_KEY, "left_anti")
+    target.create(target.clustered(kept.unionByName(new)))
     return redone
 
 
@@ -58,18 +59,18 @@ def changed_zones(before: DataFrame, after: DataFrame) -> DataFrame:
 def reclip_zones(store: Store, earlier_zones: DataFrame, run_ts: datetime | None = None) -> None:
     """Redo the facts of the zones whose shape in the store differs from ``earlier_zones``.
 
-    This covers every overlaid biome and year, in all layers of such a zone. Facts of other zones
+    This covers every biome and year, in the layers on which it was overlaid. Facts of other zones
     and of other loaders keep their bytes and load time, and unaffected periods are not rewritten.
     """
-    dims, table = Dimensions(store), store.table("features")
+    dims = Dimensions(store)
     changed = Lookup.measured(changed_zones(earlier_zones, store.read("loinames")))
     if changed.is_empty:
         return
-    units = dims.keyed(last_successes(store.read("run_control"), "overlay").select(*UNIT))
+    units = dims.keyed(overlaid_layers(store.read("run_control")).toDF(*UNIT, "layers"))
     zones = ZoneIndex(changed.attach(dims.zones(), ["gid"], "left_semi"))
-    pieces = store.scan("pieces", units.rows)
+    pieces = store.read("pieces", units.rows)
     new = facts.piece_facts(pieces, units, zones, dims.registrations, run_ts or runs.now())
-    facts.rewrite(table, _facts_of_zones(store, units, changed), new)
+    facts.rewrite(store, _facts_of_zones(store, units, changed), new)
 
 
 def _facts_of_zones(store: Store, units: Lookup, zones: Lookup) -> Lookup:

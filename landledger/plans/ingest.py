@@ -1,14 +1,14 @@
 """Ingest: source polygons become periods, a numbered staging table and a table of small pieces.
 
-Every write replaces whole biomes and years, and the control record comes last. A run that stops
-anywhere is therefore finished by running it again.
+Every write replaces whole biomes and years or adds only what they lack, and the control record
+comes last. A run that stops anywhere is therefore finished by running it again.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landledger import scratch
@@ -21,7 +21,8 @@ from landledger.sources.store import INPUTS, Store
 from landledger.sources.table import Layout
 
 SOURCE_QUARANTINE = Layout({**INPUTS["source_polygons"].columns, "violation": "string"})
-_EMPTY_VERSION = "0"
+_NO_CONTENT = {"n_rows": 0, "data_version": "0"}
+_ROW_KEY = ["uid", *UNIT]
 
 
 def run_ingest(
@@ -38,13 +39,19 @@ def run_ingest(
 
     ``source`` is read several times, so first copy a live database with ``scratch.materialize``.
     """
-    run_ts = run_ts or runs.now()
     units = runs.requested(requests, "ingest", ingest_units(requests)).rows
+    return run_units(units, source, store, run_ts or runs.now(), force)
+
+
+def run_units(
+    units: DataFrame, source: DataFrame, store: Store, run_ts: datetime, force: bool = False
+) -> DataFrame:
+    """``run_ingest`` for the given biomes and years, each with its ``id_data``."""
     planned = units.join(open_periods(store, units), ["id_data", "map_year"])
     is_rejected = F.col("action") == "reject"
     _log_failures(store, planned.where(is_rejected), run_ts)
     accepted = planned.where(~is_rejected).select(*UNIT)
-    outcomes = load_units(store, shapes.labelled_in(source, units), accepted, run_ts, force)
+    outcomes = load_units(store, source, accepted, run_ts, force)
     status = F.when(is_rejected, "rejected").when(F.col("outcome") == "failed", "failed")
     report = planned.join(outcomes, UNIT, "left").withColumn("status", status.otherwise("loaded"))
     runs.warn("ingest", report.where(F.col("status") != "loaded").select(*UNIT, "status"))
@@ -59,25 +66,26 @@ def open_periods(store: Store, wanted: DataFrame) -> DataFrame:
 
 
 def load_units(
-    store: Store, rows: DataFrame, units: DataFrame, run_ts: datetime, force: bool = False
+    store: Store, source: DataFrame, units: DataFrame, run_ts: datetime, force: bool = False
 ) -> DataFrame:
-    """Bring staging and pieces in line with the labelled ``rows`` for each of ``units``.
+    """Bring staging and pieces in line with ``source`` for each of ``units``.
 
     Returns ``units`` with an ``outcome``: 'failed' if a shape does not conform, which quarantines
     the offenders and keeps the stored data; 'kept' if the same rows were loaded before; else
     'loaded'. ``force`` loads kept units again, which repairs a store after a killed run whose
     source has since been rolled back.
+
+    One pass finds the outcomes; later ones ask the source only for the units that they concern.
     """
-    assessed = Lookup.measured(_assess(store, rows, Lookup.measured(units), force))
+    assessed = scratch.checkpoint(_assess(store, source, scratch.checkpoint(units), force))
     outcome = F.col("outcome")
-    offenders = shapes.with_violation(_rows_of(rows, assessed.where(outcome == "failed")))
-    quarantine(store, offenders, assessed.rows)
-    to_load = assessed.where(outcome == "loaded")
+    failed, to_load = (assessed.where(outcome == name) for name in ("failed", "loaded"))
+    quarantine(store, shapes.with_violation(shapes.labelled_in(source, failed)), assessed)
     try:
-        stage(store, _rows_of(rows, to_load), to_load.rows)
-        cut(store, to_load.rows)
+        stage(store, shapes.labelled_in(source, to_load), to_load)
+        cut(store, to_load)
     except Exception:
-        _log_failures(store, to_load.rows, run_ts)
+        _log_failures(store, to_load, run_ts)
         raise
     status = (
         F.when(outcome == "loaded", control.SUCCESS)
@@ -85,23 +93,72 @@ def load_units(
         .otherwise(control.FAILED)
     )
     n_rows = F.when(outcome == "loaded", F.col("n_rows")).otherwise(0)
-    records = assessed.rows.select(
-        *UNIT, "data_version", n_rows.alias("n_rows"), status.alias("status")
-    )
+    records = assessed.select(*UNIT, "data_version", n_rows.alias("n_rows"), status.alias("status"))
+    control.log_run(store.table("run_control"), "ingest", records, run_ts)
+    return assessed.select(*units.columns, "outcome")
+
+
+def load_clearings(store: Store, source: DataFrame, units: DataFrame, run_ts: datetime) -> None:
+    """Load just the usable shapes of ``units``, unconditionally, and leave the other rows out."""
+    stage(store, shapes.usable(shapes.labelled_in(source, units)), units)
+    cut(store, units)
+    contents = store.read("staging", units).groupBy(*UNIT).agg(*_content_columns())
+    records = units.join(contents, UNIT, "left").fillna(_NO_CONTENT)
+    records = records.withColumn("status", F.lit(control.SUCCESS))
     control.log_run(store.table("run_control"), "ingest", records, run_ts)
-    return assessed.rows.select(*units.columns, "outcome")
+
+
+def add_arrivals(store: Store, rows: DataFrame, run_ts: datetime) -> DataFrame:
+    """Add the labelled ``rows`` whose biome and uid are not stored yet; returns their units.
+
+    They are numbered on from the stored polygons, which keep their numbers and so their facts. An
+    offending shape is quarantined on its own. Offering rows again adds only what is missing.
+    """
+    checked = scratch.checkpoint(shapes.with_violation(rows.dropDuplicates(_ROW_KEY)).drop("shape"))
+    units = scratch.checkpoint(checked.select(*UNIT).distinct())
+    offered = Lookup.measured(checked.select(*_ROW_KEY))
+
+    def stored(name: str) -> DataFrame:
+        return offered.attach(store.read(name, units), _ROW_KEY, "left_semi")
+
+    def figures() -> DataFrame:
+        staged = store.read("staging", units).groupBy(*UNIT)
+        return staged.agg(F.count("*").alias("n_rows"), F.max("gid").alias("last_gid"))
+
+    log = store.table("run_control")
+    logged = control.last_successes(log.read(), "ingest").withColumnRenamed("n_rows", "n_logged")
+    before = units.join(logged, UNIT, "left").join(figures(), UNIT, "left")
+    before = Lookup.measured(before.fillna(0))
+    if not before.rows.where("n_rows < n_logged").isEmpty():
+        raise RuntimeError("polygons on record as ingested are not staged; force a new ingest")
+
+    offenders = checked.where(F.isnotnull("violation"))
+    store.table("quarantine").append(offenders.join(stored("quarantine"), _ROW_KEY, "left_anti"))
+    new = checked.where(F.isnull("violation")).join(stored("staging"), _ROW_KEY, "left_anti")
+    numbered = before.attach(shapes.numbered(new), UNIT)
+    numbered = numbered.withColumn("gid", F.col("gid") + F.col("last_gid"))
+    store.table("staging").append(shapes.with_usable(numbered))
+    pieces = shapes.cut_into_pieces(shapes.footprints(stored("staging")))
+    cut_before = Lookup.measured(stored("pieces").select(*UNIT, "fid"))
+    store.table("pieces").append(cut_before.attach(pieces, ["fid", *UNIT], "left_anti"))
+
+    version = control.extended_version(F.col("data_version"), F.col("last_gid"))
+    outcome = {"data_version": version, "status": F.lit(control.SUCCESS)}
+    records = figures().join(before.rows.select(*UNIT, "data_version"), UNIT).withColumns(outcome)
+    control.log_run(log, "ingest", records, run_ts)
+    return units
 
 
 def stage(store: Store, rows: DataFrame, units: DataFrame) -> None:
     """Make the conforming ``rows`` the staging data of ``units``, also of those without rows."""
-    table = store.table("staging")
+    # Numbering brings a unit's rows together in blocks, which are written as they lie.
     numbered = shapes.numbered(rows.select(*UNIT, "uid", "geom"))
-    table.replace(table.clustered(shapes.with_usable(numbered)), units)
+    store.table("staging").replace(shapes.with_usable(numbered), units)
 
 
 def cut(store: Store, units: DataFrame) -> None:
     """Replace the pieces of ``units`` with those of their staged shapes."""
-    staged = shapes.footprints(store.scan("staging", units))
+    staged = shapes.footprints(store.read("staging", units))
     store.table("pieces").replace(shapes.cut_into_pieces(staged), units)
 
 
@@ -143,16 +200,12 @@ def with_stored_figures(store: Store, units: DataFrame) -> DataFrame:
     return units.join(figures, UNIT, "left").fillna(0, figures.columns[len(UNIT) :])
 
 
-def _assess(store: Store, rows: DataFrame, units: Lookup, force: bool) -> DataFrame:
+def _assess(store: Store, source: DataFrame, units: DataFrame, force: bool) -> DataFrame:
     """Decide each unit's outcome from one pass over its rows."""
     contents = (
-        shapes.with_violation(_rows_of(rows, units))
+        shapes.with_violation(shapes.labelled_in(source, units))
         .groupBy(*UNIT)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("violation").alias("n_violations"),
-            control.content_version().alias("data_version"),
-        )
+        .agg(*_content_columns(), F.count("violation").alias("n_violations"))
     )
     outcome = (
         F.when(F.col("n_violations") > 0, "failed")
@@ -160,17 +213,17 @@ def _assess(store: Store, rows: DataFrame, units: Lookup, force: bool) -> DataFr
         .otherwise("loaded")
     )
     return (
-        units.rows.join(contents, UNIT, "left")
-        .fillna({"n_rows": 0, "data_version": _EMPTY_VERSION})
+        units.join(contents, UNIT, "left")
+        .fillna(_NO_CONTENT)
         .join(control.loaded_versions(store.read("run_control")), UNIT, "left")
         .withColumn("outcome", outcome)
     )
 
 
+def _content_columns() -> list[Column]:
+    return [F.count("*").alias("n_rows"), control.content_version().alias("data_version")]
+
+
 def _log_failures(store: Store, units: DataFrame, run_ts: datetime) -> None:
     records = units.select(*UNIT, F.lit(0).alias("n_rows"), F.lit(control.FAILED).alias("status"))
     control.log_run(store.table("run_control"), "ingest", records, run_ts)
-
-
-def _rows_of(rows: DataFrame, units: Lookup) -> DataFrame:
-    return units.select(*UNIT).attach(rows, UNIT, "left_semi")

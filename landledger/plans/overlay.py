@@ -19,6 +19,7 @@ from landledger.operators.joins import Lookup
 from landledger.operators.requests import overlay_units
 from landledger.operators.zone_join import ZoneIndex
 from landledger.plans import runs
+from landledger.sources import rewrites
 from landledger.sources.store import Store
 
 # What tells the facts of one biome and year from all others in the table.
@@ -26,7 +27,7 @@ _OWNER = ["id_period", "id_data_class", "biome"]
 
 
 class IncompletePiecesError(RuntimeError):
-    """A staged polygon has no pieces, so an overlay would silently lose it."""
+    """An ingested polygon is not staged or has no pieces, so an overlay would silently lose it."""
 
 
 def run_overlay(requests: DataFrame, store: Store, run_ts: datetime | None = None) -> DataFrame:
@@ -36,12 +37,16 @@ def run_overlay(requests: DataFrame, store: Store, run_ts: datetime | None = Non
 
 
 class Overlay:
-    """The overlay job of a store. It prepares the zones once, for any number of runs."""
+    """The overlay job of a store.
 
-    def __init__(self, store: Store):
+    With ``only_added``, it clips just the polygons that were added to a unit since its last overlay
+    on all layers, and prepares the zones once for any number of runs.
+    """
+
+    def __init__(self, store: Store, only_added: bool = False):
         self._store = store
         self._dims = Dimensions(store)
-        self._facts = store.table("features")
+        self._only_added = only_added
 
     def run(self, units: DataFrame, run_ts: datetime) -> DataFrame:
         """Overlay ``units`` on their ``layers``, or on all without that column, and log the run.
@@ -52,7 +57,7 @@ class Overlay:
         planned = self.store_facts(units, run_ts)
         is_ok = F.col("status") == "ok"
         records = planned.select(
-            *UNIT,
+            *(name for name in [*UNIT, "layers"] if name in units.columns),
             F.when(is_ok, F.col("pieces_version")).alias("data_version"),
             F.when(is_ok, F.col("n_pieces")).otherwise(0).alias("n_rows"),
             F.when(is_ok, control.SUCCESS).otherwise(control.SKIPPED).alias("status"),
@@ -69,44 +74,57 @@ class Overlay:
         planned = Lookup.measured(self._plan(units))
         left_out = planned.rows.where(F.col("status") != "ok").select(*UNIT, "status")
         if any(unit.status == "missing_pieces" for unit in runs.warn("overlay", left_out)):
-            raise IncompletePiecesError("some staged polygons have no pieces; force a new ingest")
+            raise IncompletePiecesError("some ingested polygons have no pieces; force a new ingest")
+        table = rewrites.fact_table(self._store)
         ready = planned.where(F.col("status") == "ok")
         recut, fresh = ready.where(F.col("recut")), ready.where(~F.col("recut"))
         if not recut.rows.isEmpty():
             renewed = self._facts_of(self._with_stored_layers(recut), run_ts)
-            facts.rewrite(self._facts, recut.select(*_OWNER), renewed)
-        stored = self._facts.read(fresh.rows)
-        facts.append_unstored(self._facts, self._facts_of(fresh, run_ts), stored)
+            facts.rewrite(self._store, recut.select(*_OWNER), renewed)
+        if not fresh.rows.isEmpty():
+            facts.append_unstored(table, self._facts_of(fresh, run_ts), table.read(fresh.rows))
         return planned.rows
 
     @cached_property
-    def _zones(self) -> ZoneIndex:
+    def _all_zones(self) -> ZoneIndex:
         return ZoneIndex(self._dims.zones())
 
     def _plan(self, units: DataFrame) -> DataFrame:
-        progress = control.overlay_progress(self._store.read("run_control"))
+        log = self._store.read("run_control")
         staging, pieces = (self._store.read(name, units) for name in ("staging", "pieces"))
+        is_complete = F.expr("n_missing = 0 AND n_polygons <=> n_ingested")
         status = (
             F.when(F.col("status") != "ok", F.col("status"))
             .when(F.isnull("recut"), "not_loaded")
-            .when(F.col("n_missing") > 0, "missing_pieces")
+            .when(~is_complete, "missing_pieces")
             .otherwise("ok")
         )
-        return (
+        planned = (
             self._dims.with_fact_keys(units)
-            .join(progress.select(*UNIT, "pieces_version", "recut"), UNIT, "left")
+            .join(control.overlay_progress(log), UNIT, "left")
             .join(shapes.audit_pieces(units, staging, pieces), UNIT)
             .withColumn("status", status)
         )
+        if not self._only_added:
+            return planned
+        # An overlay on some layers leaves all polygons to be clipped to the others.
+        in_part = control.overlaid_layers(log).where(F.isnotnull("overlaid_layers"))
+        through = F.when(F.isnull("overlaid_layers"), F.col("overlaid_gid")).otherwise(0)
+        return planned.join(in_part, UNIT, "left").withColumn("overlaid_gid", through)
 
     def _facts_of(self, units: Lookup, run_ts: datetime) -> DataFrame:
-        pieces = self._store.scan("pieces", units.rows)
-        return facts.piece_facts(pieces, units, self._zones, self._dims.registrations, run_ts)
+        pieces = self._store.read("pieces", units.rows)
+        if self._only_added:
+            marked = units.select(*UNIT, "overlaid_gid").attach(pieces, UNIT)
+            pieces, zones = marked.where("gid > overlaid_gid"), self._all_zones
+        else:
+            zones = ZoneIndex(self._dims.reported_zones(units))
+        return facts.piece_facts(pieces, units, zones, self._dims.registrations, run_ts)
 
     def _with_stored_layers(self, units: Lookup) -> Lookup:
         if "layers" not in units.rows.columns:
             return units
-        stored = facts.with_biome(self._facts.read(units.rows))
+        stored = facts.with_biome(self._store.read("features", units.rows))
         in_layers = self._dims.registrations.attach(stored, ["id_data_loi_loinames"])
         held = in_layers.groupBy(*_OWNER).agg(F.collect_set("id_loi").alias("held"))
         layers = F.array_union("layers", F.coalesce("held", "layers"))

@@ -1,4 +1,4 @@
-"""Publish: the dashboard's config and data files are rewritten for datasets with new facts.
+"""Publish: the dashboard's config and data files are rewritten where facts came or went.
 
 A dataset stays due until its success is on record, so a publication that fails is finished by
 running it again.
@@ -16,6 +16,7 @@ from landledger.operators import control, documents
 from landledger.operators.dimensions import Dimensions
 from landledger.operators.joins import Lookup
 from landledger.plans import runs
+from landledger.sources import rewrites
 from landledger.sources.site import Site
 from landledger.sources.store import Store
 
@@ -33,19 +34,29 @@ KINDS = {
 def run_publish(
     store: Store, site: Site, run_ts: datetime | None = None, force: bool = False
 ) -> DataFrame:
-    """Publish the datasets that have new facts, or all if ``force``, and return their manifest."""
-    run_ts = run_ts or runs.now()
-    log = store.table("run_control")
-    state = control.unpublished_facts(store.read("features"), log.read(), Dimensions(store))
-    datasets = Lookup.measured(
-        state.select("id_data", "n_new", (F.col("due") | force).alias("due"))
-    )
+    """Publish the datasets that gained or lost facts, or all if ``force``; returns a manifest."""
+    return publish_due(store, site, backlog(store, force), run_ts or runs.now())
+
+
+def backlog(store: Store, force: bool = False) -> Lookup:
+    """Each dataset with the ``data_version`` of its facts, the new ``n_rows``, and ``due``."""
+    stored = rewrites.fact_table(store).read()
+    state = control.unpublished_facts(stored, store.read("run_control"), Dimensions(store))
+    due = (F.col("due") | F.col("changed") | force).alias("due")
+    n_rows = F.col("n_new").alias("n_rows")
+    return Lookup.measured(state.select("id_data", "data_version", n_rows, due))
+
+
+def publish_due(store: Store, site: Site, datasets: Lookup, run_ts: datetime) -> DataFrame:
+    """Write the files of the due datasets of a ``backlog``, and then a record for each dataset."""
     due = datasets.where(F.col("due")).select("id_data")
 
     def record(status: str) -> None:
-        outcome = F.when(F.col("due"), status).otherwise(control.SKIPPED).alias("status")
-        records = datasets.rows.select("id_data", F.col("n_new").alias("n_rows"), outcome)
-        control.log_run(log, "publish", records, run_ts)
+        outcome = F.when(F.col("due"), status).otherwise(control.SKIPPED)
+        # Files that a failure left behind match no version of the facts.
+        version = F.when(outcome != control.FAILED, F.col("data_version"))
+        records = datasets.rows.withColumns({"status": outcome, "data_version": version})
+        control.log_run(store.table("run_control"), "publish", records, run_ts)
 
     dims = Dimensions(store, only=due)
     try:

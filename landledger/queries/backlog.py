@@ -29,15 +29,17 @@ def new_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = control.overlay_progress(store.read("run_control")).where(F.isnotnull("reason"))
     rows = shapes.labelled(store.read("source_polygons"))
     sizes = rows.groupBy(*UNIT).agg(F.count("*").alias("n_source_rows"))
-    return waiting.drop("recut").join(sizes, UNIT, "left").fillna(0)
+    versions = waiting.select(*UNIT, "reason", "pieces_version", "overlaid_version")
+    return versions.join(sizes, UNIT, "left").fillna(0)
 
 
 def new_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dataset, the facts loaded since its last publication and the periods they touch."""
     store = Store(spark, data_dir)
-    return control.unpublished_facts(
+    state = control.unpublished_facts(
         store.read("features"), store.read("run_control"), Dimensions(store)
     )
+    return state.drop("data_version", "changed")
 
 
 def run_log(
@@ -57,7 +59,7 @@ def run_log(
         F.when(idle, control.SKIPPED).otherwise(control.SUCCESS).alias("status"),
     )
     control.log_run(store.table("run_control"), "ingest", records, run_ts)
-    return store.read("run_control").drop("data_version", "id_data")
+    return store.read("run_control").drop("data_version", "id_data", "layers")
 
 
 # The same results stated in DuckDB's SQL, which the tests compare with.

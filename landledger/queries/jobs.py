@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landledger import scratch
 from landledger.conventions import MIN_OVERLAP_DEG2, TOTAL_KEY, UNIT
 from landledger.operators import facts, shapes
 from landledger.operators.dimensions import Dimensions
@@ -18,7 +17,7 @@ from landledger.sources.store import Store
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every requested biome and year, and report its outcome and what is stored of it."""
     store = Store(spark, data_dir).branch(copy=["periods"])
-    report = ingest.run_ingest(store.read("run_requests"), store.scan("source_polygons"), store)
+    report = ingest.run_ingest(store.read("run_requests"), store.read("source_polygons"), store)
     return ingest.with_stored_figures(store, report).drop("max_gid")
 
 
@@ -26,9 +25,8 @@ def overlay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the requested clearings, overlay them, and total the stored facts per period and zone."""
     store = Store(spark, data_dir).branch(link=["periods"])
     requests = store.read("run_requests")
-    clearings = shapes.usable(shapes.labelled(store.scan("source_polygons")))
-    units = overlay_units(requests).select(*UNIT)
-    ingest.load_units(store, scratch.materialize(clearings), units, runs.now())
+    units = Dimensions(store).keyed(overlay_units(requests).select(*UNIT)).rows.select(*UNIT)
+    ingest.load_clearings(store, store.read("source_polygons"), units, runs.now())
     overlay.run_overlay(requests, store)
     return facts.polygon_totals(store.read("features"))
 
@@ -43,7 +41,7 @@ def source_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three stages from scratch, and read each zone's yearly area from the data files."""
     store = Store(spark, data_dir).branch(copy=["periods"])
     site = Site(spark, f"{store.root}/site")
-    chain.run_all(store.read("run_requests"), store.scan("source_polygons"), store, site)
+    chain.run_all(store.read("run_requests"), store.read("source_polygons"), store, site)
     cleared = site.read("data").where(F.col("area_deg2") > MIN_OVERLAP_DEG2)
     dated = Dimensions(store).periods.attach(cleared, ["id_period", "id_data"])
     year = F.year("end_date").alias("map_year")
@@ -56,7 +54,7 @@ def replace_stored_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's map into the stored facts, and account per period for what went and came."""
     store = Store(spark, data_dir)
     merged = store.branch().table("features")
-    requests, source = store.read("run_requests"), store.scan("source_polygons")
+    requests, source = store.read("run_requests"), store.read("source_polygons")
     redone = editions.merge_map_edition(requests, source, store, merged)
     marks = redone.select(*TOTAL_KEY, F.lit(True).alias("redone"))
     is_new, area = F.isnotnull("redone"), F.col("area_deg2")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,8 @@ from landledger.functions import jvm
 from landledger.sources.table import Layout, Table
 
 _UNIT = {"biome": "string", "map_year": "int"}
+# Cutting and clipping get a task per file split, so one biome and year must give many of them.
+_SHORT_FILES = {"maxRecordsPerFile": "50000", "parquet.block.size": str(4 << 20)}
 FOOTPRINT_COLUMNS = {"geom": "binary", "area_deg2": "double", **dict.fromkeys(BOX, "double")}
 FACT_COLUMNS = {
     "id_period": "bigint",
@@ -22,7 +24,7 @@ FACT_COLUMNS = {
     "geom": "binary",
 }
 
-# Tables that are maintained elsewhere and that no job changes.
+# Tables that are maintained elsewhere. No job changes them, but a backfill adds registrations.
 INPUTS = {
     "source_polygons": Layout(
         {
@@ -59,7 +61,9 @@ OUTPUTS = {
         {"id": "bigint", "id_data": "bigint", "start_date": "date", "end_date": "date"}
     ),
     "staging": Layout(
-        {"gid": "bigint", "uid": "bigint", "geom": "binary", "usable": "boolean", **_UNIT}, UNIT
+        {"gid": "bigint", "uid": "bigint", "geom": "binary", "usable": "boolean", **_UNIT},
+        UNIT,
+        options=_SHORT_FILES,
     ),
     "pieces": Layout(
         {
@@ -71,6 +75,7 @@ OUTPUTS = {
             **_UNIT,
         },
         UNIT,
+        options=_SHORT_FILES,
     ),
     "quarantine": Layout({"uid": "bigint", "geom": "binary", "violation": "string", **_UNIT}, UNIT),
     "features": Layout(FACT_COLUMNS, ["id_period"]),
@@ -84,11 +89,14 @@ OUTPUTS = {
             "status": "string",
             "run_ts": "timestamp",
             "id_data": "bigint",
+            "layers": "array<int>",
         }
     ),
 }
 
 LAYOUTS = {**INPUTS, **OUTPUTS}
+# The tables that hold what was loaded so far and cannot be rebuilt from the inputs.
+HISTORY = ["periods", "features", "run_control"]
 
 
 class Store:
@@ -109,23 +117,26 @@ class Store:
         """See ``Table.read``."""
         return self._readable(name).read(partitions)
 
-    def scan(self, name: str, partitions: DataFrame | None = None) -> DataFrame:
+    def scan(self, name: str) -> DataFrame:
         """See ``Table.scan``."""
-        return self._readable(name).scan(partitions)
+        return self._readable(name).scan()
 
     def branch(
-        self, copy: Iterable[str] = (), link: Iterable[str] = (), root: str | None = None
+        self, copy: Collection[str] = (), link: Collection[str] = (), root: str | None = None
     ) -> Store:
         """A store where jobs can run without changing this one; by default in the shared folder.
 
         It reads the input tables and those named in ``link`` from here. Of those in ``copy`` it
-        gets a copy, unless it has one already.
+        gets a copy, unless it has one already. An input that was copied earlier stays its own.
         """
-        linked = {name: self.table(name).path for name in [*INPUTS, *link]}
+        own = {name for name in INPUTS if root and Store(self.spark, root).table(name).exists()}
+        linked = {name: self.table(name).path for name in {*INPUTS, *link} - {*copy, *own}}
         branch = Store(self.spark, root or scratch.new_folder(self.spark, "store"), linked)
         for name in copy:
-            if not branch.table(name).exists():
-                branch.table(name).create(self.read(name))
+            table = branch.table(name)
+            if not table.exists():
+                rows = self.read(name)
+                table.create(table.clustered(rows) if table.layout.partition_by else rows)
         return branch
 
     def _readable(self, name: str) -> Table:

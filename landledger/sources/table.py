@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
 import secrets
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-# A table smaller than this per core gives too few input splits to keep the cores busy.
-_SPLIT_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -40,10 +39,6 @@ class Table:
         file_system, path = self._location()
         return file_system.exists(path)
 
-    def size_in_bytes(self) -> int:
-        file_system, path = self._location()
-        return file_system.getContentSummary(path).getLength() if self.exists() else 0
-
     def read(self, partitions: DataFrame | None = None) -> DataFrame:
         """All rows, or those of ``partitions``, in which case no other file is opened.
 
@@ -51,20 +46,16 @@ class Table:
         """
         layout = self.layout
         if not self.exists():
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in layout.columns.items()]
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
+            return self._no_rows()
         reader = self.spark.read.format(layout.format).options(**layout.options)
         rows = reader.schema(layout.schema).load(self.path).selectExpr(*self._read_columns())
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
-    def scan(self, partitions: DataFrame | None = None) -> DataFrame:
-        """``read`` for costly work per row: a small table is first dealt out to all cores."""
-        rows = self.read(partitions)
+    def scan(self) -> DataFrame:
+        """``read`` for costly work per row: rows are dealt out if there are too few splits."""
+        rows = self.read()
         cores = self.spark.sparkContext.defaultParallelism
-        if self.size_in_bytes() >= cores * _SPLIT_BYTES:
-            return rows
-        # Rows of one partition stay together, so that writing them again gives few files.
-        return rows.repartition(cores, *([] if partitions is None else self.layout.partition_by))
+        return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The rows as a stream that takes in files as they appear in the folder."""
@@ -77,8 +68,14 @@ class Table:
         return rows.hint("rebalance", *self.layout.partition_by)
 
     def create(self, rows: DataFrame) -> None:
-        """Write a new table; it is an error if anything is at its path."""
-        self._writer(rows).mode("errorifexists").save(self.path)
+        """Write a new table, which appears at its path only once it is complete."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        draft = Table(self.spark, f"{self.path}.{uuid.uuid4().hex}", self.layout)
+        draft.append(rows)
+        file_system, path = self._location()
+        if not file_system.rename(draft._location()[1], path):
+            raise OSError(f"could not create {self.path}")
 
     def append(self, rows: DataFrame) -> None:
         # Under the default attempt id, a job also commits the task files that a killed one left.
@@ -122,32 +119,23 @@ class Table:
         name = F.to_json(F.struct(*given))
         return name.isin([listed for (listed,) in partitions.select(name).distinct().collect()])
 
-    def _first_files(self, listed: Column) -> set[Row]:
-        """One file name for each filled partition. Every write gives its files new names."""
-        files = self.read().where(listed).withColumn("file", F.col("_metadata.file_name"))
-        return set(files.groupBy(*self.layout.partition_by).agg(F.min("file")).collect())
+    def _first_files(self, listed: Column) -> set[str]:
+        """The URI of one file of each filled partition. Every write gives its files new names."""
+        files = self.read().where(listed).withColumn("file", F.col("_metadata.file_path"))
+        firsts = files.groupBy(*self.layout.partition_by).agg(F.min("file").alias("file"))
+        return {row.file for row in firsts.collect()}
 
-    def _truncate(self, partition: Row) -> None:
-        """Overwrite one partition with no rows, which only a static partition clause can do."""
+    def _truncate(self, file: str) -> None:
+        """Overwrite the partition that holds ``file`` with no rows."""
         layout = self.layout
-        view = f"table_{uuid.uuid4().hex}"
-        reader = self.spark.read.format(layout.format).option("partitionOverwriteMode", "static")
-        reader.schema(layout.schema).load(self.path).createTempView(view)
-        clause = ", ".join(f"{name} = {_literal(partition[name])}" for name in layout.partition_by)
-        nulls = ", ".join("NULL" for name in layout.columns if name not in layout.partition_by)
-        statement = f"INSERT OVERWRITE {view} PARTITION ({clause}) SELECT {nulls} WHERE false"
-        try:
-            self.spark.sql(statement)
-        finally:
-            self.spark.catalog.dropTempView(view)
+        nothing = self._no_rows().drop(*layout.partition_by)
+        partition = Layout(dict(nothing.dtypes), (), layout.format, layout.options)
+        Table(self.spark, unquote(posixpath.dirname(file)), partition).overwrite(nothing)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.layout.columns.items()]
+        return self.spark.range(0).select(*nulls).where(F.lit(False))
 
     def _location(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"

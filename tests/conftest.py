@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            # Tiny jobs spend their time compiling plans and starting chmod for each local file.
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"
+            " -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Not UTC, so that code which leans on the session's time zone fails.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -43,6 +47,8 @@ def store(spark, world):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the generated sample stores sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample stores")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

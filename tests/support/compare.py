@@ -7,6 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from landledger.operators import documents
+from landledger.operators.dimensions import Dimensions
+
 
 def rows_of(frame):
     """The rows as objects; timestamps come with their time zone."""
@@ -23,12 +26,19 @@ def assert_rows(frame, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_site_is_current(site, store):
+    """The data files say just what the fact table holds."""
+    published = site.read("data")
+    expected = documents.data(Dimensions(store)).select(*published.columns)
+    assert_rows(published, expected.toArrow().to_pylist())
+
+
 def close_to(value):
     return pytest.approx(value, rel=1e-7, abs=1e-14)
 
 
-def plan_of(frame, capsys):
-    frame.explain()
+def plan_of(frame, capsys, mode="simple"):
+    frame.explain(mode=mode)
     return capsys.readouterr().out
 
 

@@ -120,6 +120,11 @@ class World:
     def ingest_units(self):
         return self.sql(planning.INGEST_UNITS_SQL)
 
+    @cached_property
+    def periods_after_ingest(self):
+        created = [p for p in self.sql(planning.PERIOD_PLAN_SQL) if p.action == "create"]
+        return self.periods + [extended(period, id=period.id_period) for period in created]
+
     @cached_property
     def overlay_items(self):
         return set(group(self.sql(planning.WORK_LIST_SQL), "biome", "map_year", "id_loi"))

@@ -1,7 +1,5 @@
 """The jobs from end to end, against what their inputs say they should store."""
 
-from types import SimpleNamespace
-
 from landledger.queries import backlog, exports, jobs, loading, planning
 from tests.support import wkb
 from tests.support.compare import assert_rows, close_to, rows_of
@@ -65,8 +63,7 @@ def test_publish_job(spark, world):
 
 
 def test_source_to_dashboard(spark, world):
-    created = [p for p in world.sql(planning.PERIOD_PLAN_SQL) if p.action == "create"]
-    periods = world.periods + [SimpleNamespace(id=p.id_period, **vars(p)) for p in created]
+    periods = world.periods_after_ingest
     starts = {period.id: period.start_date for period in periods}
     loaded = {
         (u.biome, u.map_year) for u, _, status, _ in ingest_outcomes(world) if status == "loaded"
