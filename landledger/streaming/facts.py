@@ -11,9 +11,10 @@ from landledger.operators import control, facts
 from landledger.operators.dimensions import Dimensions
 from landledger.operators.joins import Lookup
 from landledger.plans import runs
+from landledger.sources import rewrites
 from landledger.sources.site import Site
 from landledger.sources.store import LAYOUTS, Store
-from landledger.sources.table import Table
+from landledger.sources.table import Layout, Table
 from landledger.streaming import batches
 
 
@@ -31,7 +32,7 @@ def start_append(arriving: DataFrame, store: Store, every: str | None = None) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batches.write_batch(quarantine(store), facts.keyless(batch), batch_id)
-        facts.append_batch(store.table("features"), batch)
+        facts.append_batch(rewrites.fact_table(store), batch)
 
     return batches.start("append", arriving, store, handle, every)
 
@@ -39,20 +40,24 @@ def start_append(arriving: DataFrame, store: Store, every: str | None = None) ->
 def start_totals(
     arriving: DataFrame, store: Store, site: Site, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the site's data files equal to the totals of all facts that the stream has brought.
+    """Add the stream's facts to the site's data files, which must not count them already.
 
-    The totals are Spark's streaming state, which grows with periods and zones and not with facts.
-    A dataset's files are rewritten when they count other facts than the state does, which also
+    What the files hold when the stream first starts is set aside as their opening balance. The
+    stream's totals are Spark's streaming state, which grows with periods and zones, not with facts.
+    A dataset's files are rewritten when they count other facts than these two together, which also
     repairs files that a failed batch left half written.
     """
     totals = facts.zone_totals(facts.resolved_facts(arriving, Dimensions(store)))
     log = store.table("run_control")
+    opening = store.table("opening_totals", Layout(dict(totals.dtypes)))
+    if not opening.exists():
+        opening.create(site.read("data"))
 
     def counts(records: DataFrame) -> DataFrame:
         return records.groupBy("id_data").agg(F.sum("n_features").alias("n_rows"))
 
     def handle(state: DataFrame, batch_id: int) -> None:
-        state = scratch.checkpoint(state)
+        state = scratch.checkpoint(facts.add_up_totals(state.unionByName(opening.read())))
         touched = Lookup.measured(counts(state).subtract(counts(site.read("data"))))
         site.write("data", touched.attach(state, ["id_data"], "left_semi"), touched.rows)
         record = touched.rows.select(

@@ -1,7 +1,8 @@
-"""Ingest and overlay of source polygons as they arrive.
+"""Carries source polygons through the stages as they arrive, into the tables of the batch jobs.
 
-A stream cannot number a year's polygons in order before it has seen them all, so their ``uid``
-serves as the number. Nothing depends on event time: a late row goes to the year of its label.
+A polygon is known by its biome and uid, so one that a batch job or an earlier delivery has loaded
+is skipped, and so is a replayed batch. Nothing depends on event time: a late row goes to the year
+of its label. Edited or withdrawn rows need a batch ingest. Run one of these streams per store.
 """
 
 from __future__ import annotations
@@ -11,58 +12,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landledger.conventions import UNIT
-from landledger.operators import facts, shapes
-from landledger.operators.dimensions import Dimensions
-from landledger.operators.zone_join import ZoneIndex
-from landledger.plans import runs
-from landledger.sources.store import LAYOUTS, Store
+from landledger.operators import shapes
+from landledger.operators.joins import Lookup
+from landledger.plans import ingest, overlay, publish, runs
+from landledger.sources.site import Site
+from landledger.sources.store import Store
 from landledger.sources.table import Layout, Table
 from landledger.streaming import batches
 
 _LABELLED_ROWS = Layout({"biome": "string", "map_year": "int", "uid": "bigint", "geom": "binary"})
-_LAYOUTS = {
-    "staging": batches.by_batch(_LABELLED_ROWS, UNIT),
-    "pieces": batches.by_batch(LAYOUTS["pieces"], UNIT),
-    "quarantine": batches.by_batch(LAYOUTS["quarantine"], UNIT),
-    "features": batches.by_batch(LAYOUTS["features"]),
-    "unkeyed": batches.by_batch(_LABELLED_ROWS),
-}
 
 
-def streamed(store: Store, name: str) -> Table:
-    """One of the tables that these streams write, kept apart from those of the batch jobs."""
-    return store.table(f"streamed_{name}", _LAYOUTS[name])
+def unkeyed(store: Store) -> Table:
+    """The clearings that arrived without a period or class. Their pieces await a later overlay."""
+    return store.table("streamed_unkeyed", batches.by_batch(_LABELLED_ROWS))
 
 
 def start_ingest(source: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Stage and subdivide the labelled rows of the stream; offending shapes are quarantined."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = shapes.with_violation(batch)
-        outputs = {
-            "quarantine": checked.where(F.isnotnull("violation")),
-            "staging": checked.where(F.isnull("violation")),
-            "pieces": _pieces(batch),
-        }
-        for name, rows in outputs.items():
-            batches.write_batch(streamed(store, name), rows, batch_id)
+    def handle(batch: DataFrame, _: int) -> None:
+        ingest.add_arrivals(store, batch, runs.now())
 
     return batches.start("ingest", shapes.labelled(source), store, handle, every)
 
 
 def start_overlay(source: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Clip the stream's clearings to their dataset's zones; those without keys are set aside."""
-    dims = Dimensions(store)
-    zones = ZoneIndex(dims.zones())
+    """Ingest the stream, and append the facts of its clearings in all layers to the fact table."""
+    return batches.start("overlay", shapes.labelled(source), store, _loader(store), every)
+
+
+def start_publishing(
+    source: DataFrame, store: Store, site: Site, every: str | None = None
+) -> StreamingQuery:
+    """Ingest and overlay the stream, and after each batch publish the datasets that it changed."""
+    load = _loader(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        units = dims.keyed(batch.select(*UNIT).distinct())
-        new = facts.piece_facts(_pieces(batch), units, zones, dims.registrations, runs.now())
-        batches.write_batch(streamed(store, "features"), new, batch_id)
-        unkeyed = shapes.usable(units.attach(batch, UNIT, "left_anti"))
-        batches.write_batch(streamed(store, "unkeyed"), unkeyed, batch_id)
+        load(batch, batch_id)
+        publish.run_publish(store, site)
 
-    return batches.start("overlay", shapes.labelled(source), store, handle, every)
+    return batches.start("publish", shapes.labelled(source), store, handle, every)
 
 
 def ingested_figures(store: Store) -> DataFrame:
@@ -73,11 +63,18 @@ def ingested_figures(store: Store) -> DataFrame:
         "pieces": [F.count_distinct("uid").alias("n_cut"), F.sum("area_deg2").alias("area_deg2")],
     }
     staged, quarantined, cut = (
-        streamed(store, name).read().groupBy(*UNIT).agg(*columns)
-        for name, columns in aggregates.items()
+        store.read(name).groupBy(*UNIT).agg(*columns) for name, columns in aggregates.items()
     )
     return staged.join(quarantined, UNIT, "full").join(cut, UNIT, "left").fillna(0)
 
 
-def _pieces(rows: DataFrame) -> DataFrame:
-    return shapes.cut_into_pieces(shapes.footprints(rows).withColumn("gid", F.col("uid")))
+def _loader(store: Store) -> batches.Handler:
+    job = overlay.Overlay(store, only_added=True)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        report = job.run(ingest.add_arrivals(store, batch, runs.now()), runs.now())
+        keyed = Lookup.measured(report.where(F.col("status") == "ok").select(*UNIT))
+        left_out = shapes.usable(keyed.attach(batch, UNIT, "left_anti"))
+        batches.write_batch(unkeyed(store), left_out, batch_id)
+
+    return load

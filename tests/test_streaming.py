@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from landledger.conventions import FACT_KEY, TOTAL_KEY, UNIT
 from landledger.operators.facts import polygon_totals
+from landledger.plans import ingest, overlay, publish, runs
 from landledger.sources.site import Site
 from landledger.sources.store import LAYOUTS, Store
 from landledger.sources.table import Layout
 from landledger.streaming import alerts, deliveries, facts, polygons
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, assert_site_is_current, rows_of
 from tests.support.world import group, total
 
 
@@ -46,7 +47,7 @@ def test_ingest(deliver, store, world):
         n_offenders, n_cut = sum(row.offends for row in rows), sum(row.area > 0 for row in rows)
         expected.append((*unit, len(rows) - n_offenders, n_offenders, n_cut, total(rows)))
     assert_rows(polygons.ingested_figures(store), expected)
-    ids = polygons.streamed(store, "pieces").read().select(*UNIT, "fid").collect()
+    ids = store.read("pieces").select(*UNIT, "fid").collect()
     assert len(ids) == len(set(ids))
 
 
@@ -54,9 +55,28 @@ def test_overlay(deliver, store, world):
     deliver("source_polygons", polygons.start_overlay)
     zones = group(world.overlaid(), *TOTAL_KEY)
     expected = [(*key, len(pairs), total(pairs, "overlap")) for key, pairs in zones.items()]
-    assert_rows(polygon_totals(polygons.streamed(store, "features").read()), expected)
+    assert_rows(polygon_totals(store.read("features")), expected)
     unkeyed = [(c.biome, c.uid) for c in world.clearings if not world.keys(c.biome, c.map_year)]
-    assert_rows(polygons.streamed(store, "unkeyed").read().select("biome", "uid"), unkeyed)
+    assert_rows(polygons.unkeyed(store).read().select("biome", "uid"), unkeyed)
+
+
+def test_a_stream_goes_on_where_batch_jobs_left_off(spark, deliver, store, world, tmp_path):
+    site, source = Site(spark, tmp_path), store.read("source_polygons")
+    units = spark.createDataFrame([("north", 2020), ("north", 2021)], "biome string, map_year int")
+    ingest.load_clearings(store, source.where("uid % 2 = 0"), units, runs.now())
+    overlay.Overlay(store).run(units.where("map_year = 2020"), runs.now())
+    in_states = units.where("map_year = 2021").withColumn("layers", F.lit([1]))
+    overlay.Overlay(store).run(in_states, runs.now())
+    publish.run_publish(store, site)
+
+    deliver("source_polygons", partial(polygons.start_publishing, site=site))
+
+    zones = group(world.overlaid(), *TOTAL_KEY)
+    expected = [(*key, len(pairs), total(pairs, "overlap")) for key, pairs in zones.items()]
+    assert_rows(polygon_totals(store.read("features")), expected)
+    assert_site_is_current(site, store)
+    overlay.Overlay(store).run(units, runs.now())
+    assert publish.backlog(store).rows.where("due").isEmpty()
 
 
 def test_append(deliver, store, world):
@@ -83,6 +103,15 @@ def test_totals(spark, deliver, store, world, tmp_path):
     assert_rows(store.read("run_control").select("data_version"), [("batch-0",), ("batch-1",)])
 
 
+def test_totals_are_added_to_those_published_earlier(spark, deliver, store, world, tmp_path):
+    site = Site(spark, tmp_path)
+    publish.run_publish(Store(spark, world.dir).branch(link=["periods", "features"]), site)
+    deliver("features", partial(facts.start_totals, site=site))
+    zones = group(world.resolved_facts, *TOTAL_KEY)
+    expected = [(*key, 2 * len(own), 2 * total(own)) for key, own in zones.items()]
+    assert_rows(site.read("data").select(*TOTAL_KEY, "n_features", "area_deg2"), expected)
+
+
 def test_deliveries(deliver, store, world):
     deliver("source_polygons", deliveries.start_monitor)
     expected = []
