@@ -5,17 +5,29 @@ from __future__ import annotations
 import argparse
 import importlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger import scratch, session
-from landledger.operators import shapes
-from landledger.plans import chain, ingest, overlay, publish
+from landledger.plans import (
+    backfill,
+    chain,
+    database_load,
+    editions,
+    history,
+    ingest,
+    overlay,
+    publish,
+)
 from landledger.sources import database
+from landledger.sources.dashboard_database import DashboardDatabase
 from landledger.sources.site import Site
-from landledger.sources.store import Store
+from landledger.sources.store import HISTORY, LAYOUTS, Store
+from landledger.sources.table import Table
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -39,8 +51,9 @@ def _overlay(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFram
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
-    """Write the dashboard's files for the datasets that have new facts."""
-    return [publish.run_publish(_store(spark, args), Site(spark, args.site), force=args.force)]
+    """Write the dashboard's files for the datasets that gained or lost facts."""
+    store, site = _store(spark, args, HISTORY), Site(spark, args.site)
+    return [publish.run_publish(store, site, force=args.force)]
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
@@ -53,7 +66,49 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
     """Rebuild the biomes and years whose source rows have changed."""
     store = _store(spark, args)
-    return [chain.refresh(shapes.labelled(store.scan("source_polygons")), store)]
+    return [chain.refresh(store.read("source_polygons"), store)]
+
+
+def _continue(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+    """Take over a stored history, load the requested years that it lacks, and publish all."""
+    existing, site = Store(spark, args.inputs or args.store), Site(spark, args.site)
+    requests, source = _requests(existing, args), _source(existing, args)
+    return history.continue_history(existing, requests, source, args.store, site)
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+    """Take one load out of the fact table and republish what it was part of."""
+    store, site = _store(spark, args, HISTORY), Site(spark, args.site)
+    return [history.roll_back(store, site, args.created_at)]
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+    """Write a new fact table in which today's map replaces the requested years and layers."""
+    store = _store(spark, args, HISTORY)
+    target = Table(spark, args.into, LAYOUTS["features"])
+    redone = editions.merge_map_edition(_requests(store, args), _source(store, args), store, target)
+    return [redone.rows.groupBy("id_period", "id_data_class").count()]
+
+
+def _reclip(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+    """Redo the facts of the zones whose borders were redrawn."""
+    store, earlier = _store(spark, args, HISTORY), spark.read.parquet(args.earlier_zones)
+    editions.reclip_zones(store, earlier)
+    return [editions.changed_zones(earlier, store.read("loinames"))]
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+    """Extend the datasets to the zones that they do not report on yet, history included."""
+    return [backfill.backfill_zones(_store(spark, args, [*HISTORY, "data_loi_loinames"]))]
+
+
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
+    """Insert the requested periods and facts into the dashboard's database."""
+    store, tables = Store(spark, args.store), _pairs(args.dashboard_table)
+    target = DashboardDatabase(
+        spark, args.dashboard_url, tables, args.dashboard_properties, args.shape_sql
+    )
+    return [database_load.load_database(_requests(store, args), _source(store, args), target)]
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Sequence[DataFrame]:
@@ -73,24 +128,56 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"no such query: {error}") from error
 
 
+def _pairs(entries: Iterable[str]) -> dict[str, str]:
+    parted = (entry.partition("=") for entry in entries if not entry.startswith("#"))
+    return {key.strip(): value.strip() for key, equals, value in parted if equals}
+
+
+def _properties(path: str) -> dict[str, str]:
+    """Lines ``key=value`` of a file, which keeps a login out of URLs and process lists."""
+    return _pairs(Path(path).read_text().splitlines())
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+_PROPERTIES = {"type": _properties, "default": {}, "help": "a file with the JDBC login and so on"}
 _ARGUMENTS = {
     "query": {"type": _named_query, "help": "module and function, such as sizes.size_quantiles"},
     "--store": {"required": True, "help": "the folder of the tables"},
-    "--inputs": {"help": "read the input tables, and the first periods, from this other store"},
+    "--inputs": {"help": "another store with the input tables and the history to start from"},
     "--request": {"type": int, "action": "append", "help": "a request to run; by default all"},
     "--jdbc-url": {"help": "read the source from databases, such as jdbc:postgresql:{db_name}"},
     "--jdbc-table": {"default": "{consolidated_data}", "help": "the table or subquery in each"},
+    "--jdbc-properties": _PROPERTIES,
+    "--dashboard-url": {"required": True, "help": "the JDBC URL of the dashboard's database"},
+    "--dashboard-properties": _PROPERTIES,
+    "--dashboard-table": {"action": "append", "default": [], "help": "such as periods=period"},
+    "--shape-sql": {"default": "{}", "help": "such as ST_GeomFromWKB({}, 4674)"},
+    "--created-at": {"required": True, "type": _moment, "help": "the load's time, by default UTC"},
+    "--into": {"required": True, "help": "a new folder for the merged fact table"},
+    "--earlier-zones": {"required": True, "help": "the table loinames as the facts were clipped"},
     "--site": {"required": True, "help": "the folder of the dashboard's files"},
     "--force": {"action": "store_true", "help": "also redo what is up to date"},
     "--out": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows of a result to show"},
 }
+_SOURCE = ["--request", "--jdbc-url", "--jdbc-table", "--jdbc-properties"]
+_DASHBOARD = ["--dashboard-url", "--dashboard-properties", "--dashboard-table", "--shape-sql"]
 _COMMANDS = {
-    "ingest": (_ingest, ["--inputs", "--request", "--jdbc-url", "--jdbc-table", "--force"]),
+    "ingest": (_ingest, ["--inputs", *_SOURCE, "--force"]),
     "overlay": (_overlay, ["--inputs", "--request"]),
     "publish": (_publish, ["--inputs", "--site", "--force"]),
-    "run": (_run, ["--inputs", "--request", "--jdbc-url", "--jdbc-table", "--site"]),
+    "run": (_run, ["--inputs", *_SOURCE, "--site"]),
     "refresh": (_refresh, ["--inputs"]),
+    "continue": (_continue, ["--inputs", *_SOURCE, "--site"]),
+    "rollback": (_rollback, ["--inputs", "--site", "--created-at"]),
+    "merge": (_merge, ["--inputs", *_SOURCE, "--into"]),
+    "reclip": (_reclip, ["--inputs", "--earlier-zones"]),
+    "backfill": (_backfill, ["--inputs"]),
+    "load-database": (_load_database, [*_SOURCE, *_DASHBOARD]),
     "query": (_query, ["query", "--out"]),
 }
 
@@ -106,16 +193,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
+def _store(
+    spark: SparkSession, args: argparse.Namespace, taken_over: Sequence[str] = ("periods",)
+) -> Store:
+    """The store, which gets those of the tables ``taken_over`` that it lacks from the inputs."""
     if args.inputs:
-        return Store(spark, args.inputs).branch(copy=["periods"], root=args.store)
+        return Store(spark, args.inputs).branch(copy=taken_over, root=args.store)
     return Store(spark, args.store)
 
 
 def _source(store: Store, args: argparse.Namespace) -> DataFrame:
     if not args.jdbc_url:
-        return store.scan("source_polygons")
-    template = database.SourceDatabase(args.jdbc_url, args.jdbc_table)
+        return store.read("source_polygons")
+    template = database.SourceDatabase(args.jdbc_url, args.jdbc_table, args.jdbc_properties)
     return scratch.materialize(database.read_requested(_requests(store, args), template))
 
 

@@ -12,8 +12,9 @@ from landledger.operators import facts, shapes
 from landledger.plans import chain, editions, front_end, ingest, overlay, publish, runs
 from landledger.sources.site import Site
 from landledger.sources.store import LAYOUTS, Store
+from landledger.sources.table import Table
 from tests.support import wkb
-from tests.support.compare import assert_rows, close_to, rows_of
+from tests.support.compare import assert_rows, assert_site_is_current, close_to, plan_of, rows_of
 from tests.support.world import group, total
 
 NORTH_2020 = "biome = 'north' AND map_year = 2020"
@@ -24,7 +25,7 @@ def files_of(store, *names):
 
 
 def labelled(store, condition):
-    return shapes.labelled(store.read("source_polygons")).where(condition)
+    return shapes.with_year(store.read("source_polygons")).where(condition)
 
 
 def load(store, rows):
@@ -100,6 +101,49 @@ def test_overlay_refuses_polygons_without_pieces(store):
     assert not store.table("features").exists()
 
 
+@pytest.mark.parametrize("left", ["gid > 3", "false"])
+def test_overlay_refuses_a_year_that_lost_staged_polygons_with_their_pieces(store, left):
+    units = load(store, labelled(store, NORTH_2020))
+    for name in ("staging", "pieces"):
+        store.table(name).replace(store.read(name).where(left), units)
+    with pytest.raises(overlay.IncompletePiecesError):
+        overlay.Overlay(store).run(units, runs.now())
+    assert not store.table("features").exists() and statuses(store, "overlay") == []
+
+
+def test_overlay_accepts_a_year_that_is_truly_empty(store):
+    units = labelled(store, NORTH_2020).select(*UNIT).distinct()
+    ingest.load_units(store, labelled(store, "false"), units, runs.now())
+    assert overlay.Overlay(store).run(units, runs.now()).first().status == "ok"
+    assert statuses(store, "overlay") == ["success"]
+
+
+def test_one_large_year_is_cut_and_clipped_in_several_tasks(spark, store, monkeypatch):
+    source = spark.range(200_000).selectExpr("id AS uid", "'north' biome", "'d2020' class_name")
+    source = source.withColumn("geom", F.lit(wkb.box(-57.9, 0.1, -57.89, 0.11)))
+    units, clipped = load(store, shapes.with_year(source)), []
+    cutting_tasks = {Path(file).name.split("-")[1] for file in files_of(store, "pieces")}
+    monkeypatch.setattr(facts, "append_unstored", lambda _, new, __: clipped.append(new))
+    overlay.Overlay(store).store_facts(units, runs.now())
+    clipping_tasks = clipped[0].select(F.spark_partition_id()).distinct().collect()
+    assert len(cutting_tasks) > 2 and len(clipping_tasks) > 2
+
+
+def test_staging_reads_only_changed_years_and_shuffles_shapes_once(store, monkeypatch, capsys):
+    load(store, labelled(store, NORTH_2020))
+    plans = {}
+
+    def note_plan(table, rows, _):
+        plans[Path(table.path).stem] = plan_of(rows, capsys, "formatted")
+
+    monkeypatch.setattr(Table, "replace", note_plan)
+    units = labelled(store, "biome = 'north' AND map_year IN (2020, 2021)").select(*UNIT).distinct()
+    ingest.load_units(store, store.read("source_polygons"), units, runs.now())
+    steps = plans["staging"].split("\n\n")[1:]
+    assert "EqualTo(class_name,d2021)" in plans["staging"] and "d2020" not in plans["staging"]
+    assert sum(") Exchange" in step and "geom" in step for step in steps) == 1
+
+
 def test_layers_are_added_to_facts_but_new_pieces_replace_them(store, world):
     pairs = [
         p for p in world.overlaid() if (p.biome, p.map_year) == ("north", 2020) and p.id_loi < 3
@@ -117,7 +161,7 @@ def test_layers_are_added_to_facts_but_new_pieces_replace_them(store, world):
     assert_facts(store, [pair for pair in pairs if pair.uid != withdrawn])
 
 
-def test_refresh_empties_a_vanished_year_and_keeps_the_rest(store, world):
+def test_refresh_empties_a_vanished_year_and_keeps_the_rest(spark, store, world, tmp_path):
     chain.refresh(labelled(store, "biome = 'north' AND map_year IN (2020, 2021)"), store)
     untouched = {
         file
@@ -131,9 +175,19 @@ def test_refresh_empties_a_vanished_year_and_keeps_the_rest(store, world):
         assert store.read(name).where("map_year = 2021").isEmpty()
     assert_facts(store, [p for p in world.overlaid() if p.id_period in (12, 14)])
 
+    site = Site(spark, tmp_path)
+    publish.run_publish(store, site)
+    chain.refresh(labelled(store, NORTH_2020), store)
+    publish.run_publish(store, site)
+    assert_rows(site.read("data").select("id_period").distinct(), [(12,)])
+    assert_site_is_current(site, store)
+    assert publish.backlog(store).rows.where("due").isEmpty()
 
-def test_reclip_follows_a_zone_that_lost_its_shape(spark, store, world):
+
+def test_reclip_follows_a_zone_that_lost_its_shape(spark, store, world, tmp_path):
     chain.refresh(labelled(store, NORTH_2020), store)
+    site = Site(spark, tmp_path)
+    publish.run_publish(store, site)
     loaded_at = store.read("features").select("created_at").distinct().collect()
     zones = store.read("loinames")
     others = {name: store.table(name).path for name in LAYOUTS if name != "loinames"}
@@ -145,6 +199,26 @@ def test_reclip_follows_a_zone_that_lost_its_shape(spark, store, world):
         store, [p for p in world.overlaid() if p.id_period == 12 and p.gid not in (101, 102)]
     )
     assert store.read("features").select("created_at").distinct().collect() == loaded_at
+    publish.run_publish(redrawn, site)
+    assert_site_is_current(site, redrawn)
+
+
+def test_the_reclip_command_stays_within_the_overlaid_layers(spark, store, world, tmp_path):
+    units, earlier = load(store, labelled(store, NORTH_2020)), str(tmp_path / "zones")
+    overlay.Overlay(store).run(units.withColumn("layers", F.lit([1])), runs.now())
+    store.read("loinames").withColumn("geom", F.lit(wkb.multipolygon())).write.parquet(earlier)
+    stores = ["--inputs", world.dir, "--store", store.root]
+    cli.main(["reclip", *stores, "--earlier-zones", earlier], spark)
+    assert_facts(store, [p for p in world.overlaid() if p.id_period == 12 and p.id_loi == 1])
+
+
+def test_the_merge_command_keeps_the_years_that_were_not_requested(spark, world, tmp_path):
+    command = ["merge", "--inputs", world.dir, "--store", str(tmp_path), "--request", "1"]
+    cli.main([*command, "--into", str(tmp_path / "merged")], spark)
+    merged = facts.with_biome(spark.read.parquet(str(tmp_path / "merged")))
+    assert_rows(merged.where("biome != ''").select("id_period").distinct(), [(11,)])
+    n_others = sum(fact.id_period != 11 for fact in world.facts)
+    assert merged.where("NOT id_period <=> 11").count() == n_others
 
 
 def test_a_batch_offered_twice_is_stored_and_quarantined_once(spark, store, world):

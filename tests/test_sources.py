@@ -6,13 +6,18 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from landledger import cli
+from landledger.conventions import TOTAL_KEY
+from landledger.operators.facts import polygon_totals
 from landledger.plans.ingest import run_ingest
 from landledger.sources import database, dumps, views
+from landledger.sources.dashboard_database import DashboardDatabase
 from landledger.sources.site import Site
-from landledger.sources.store import LAYOUTS, Store
+from landledger.sources.store import INPUTS, LAYOUTS, Store
 from landledger.sources.table import Layout, Table
 from tests.support import wkb
 from tests.support.compare import assert_rows, configured, plan_of
+from tests.support.world import group, total
 
 LAYOUT = Layout({"value": "int", "biome": "string", "map_year": "int"}, ["biome", "map_year"])
 ODD_BIOMES = ["", "007", "a/b=c%20", "it's \\ ${x}", "São"]
@@ -115,6 +120,29 @@ def test_each_year_is_ingested_from_the_database_that_its_request_names(spark, d
         database.read_requested(requests((2020, "older", "polygons; DROP TABLE x")), template)
 
 
+def test_facts_enter_the_dashboards_database_together_and_once(spark, derby, world, tmp_path):
+    # A made-up login. Each user has a schema of their own, so the tables are not found without it.
+    login, given = {"user": "loader", "password": "made=up"}, Store(spark, world.dir)
+    (tmp_path / "login").write_text("".join(f"{key}={value}\n" for key, value in login.items()))
+    dashboard = DashboardDatabase(spark, f"{derby}site;create=true", {"features": "facts"}, login)
+    for name in {*INPUTS, "periods"} - {"source_polygons", "run_requests"}:
+        dashboard.create(name, given.read(name))
+    dashboard.create("facts", given.read("features"))
+    command = ["load-database", "--store", world.dir, "--request", "2"]
+    command += ["--dashboard-url", dashboard.url, "--dashboard-table", "features=facts"]
+    command += ["--dashboard-properties", str(tmp_path / "login")]
+
+    fails_for_one_zone = "CASE WHEN 1 / (id_data_loi_loinames - 1003) < 9 THEN {} END"
+    with pytest.raises(Exception, match="divide by zero"):
+        cli.main([*command, "--shape-sql", fails_for_one_zone], spark)
+    assert dashboard.read("features").count() == len(world.facts)
+    for _ in range(2):
+        cli.main(command, spark)
+    added = polygon_totals(dashboard.read("features").exceptAll(given.read("features")))
+    zones = group([pair for pair in world.overlaid() if pair.map_year == 2020], *TOTAL_KEY)
+    assert_rows(added, [(*key, len(own), total(own, "overlap")) for key, own in zones.items()])
+
+
 def test_view_names_tell_biomes_apart_whatever_the_case():
     names = {views.view_name(biome, 2020).lower() for biome in ["north", "North", "no rth"]}
     assert len(names) == 3 and all(name.isidentifier() for name in names)
