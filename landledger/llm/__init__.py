@@ -8,6 +8,9 @@ a ``lang`` or ``source``. Unless an operator says otherwise:
 - texts are processed whole, so a task's memory follows the longest text, not the corpus;
 - an empty table gives an empty result with the usual columns;
 - other columns never affect a result, and one that is named like a result column is replaced.
+
+Frequent keys are added up before each shuffle. Where one is joined on, the join is either salted or
+has both sides stored, so that Spark's adaptive execution splits it; leave that switched on.
 """
 
 import sys

@@ -174,6 +174,7 @@ KINDS = (
         lambda mention: F.replace(mention, F.lit(" ")),
         _pour,
     ),
+    # The check digit is not tested, since a number with a typing error is just as private.
     Kind(
         "card",
         r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})(?![\p{L}\p{N}])",
