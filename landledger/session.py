@@ -15,6 +15,10 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression triples the time it takes to build one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has many small steps, whose time goes to compiling and describing their plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

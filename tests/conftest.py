@@ -19,10 +19,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            # Tiny jobs spend their time compiling plans and starting chmod for each local file.
-            "spark.sql.codegen.cache.maxEntries": "4000",
-            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"
-            " -XX:ReservedCodeCacheSize=512m",
+            # Hadoop starts a chmod process for each local file that it writes.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Not UTC, so that code which leans on the session's time zone fails.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
