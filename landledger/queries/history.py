@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger import scratch
-from landledger.conventions import MIN_OVERLAP_DEG2, TOTAL_KEY
+from landledger.conventions import MIN_OVERLAP_DEG2
 from landledger.functions import geometry
 from landledger.operators import control, facts
 from landledger.operators.dimensions import Dimensions
@@ -46,35 +46,6 @@ def continue_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_after_removal(
-    spark: SparkSession, data_dir: str, year: int = 2022, biome: str = "velmar"
-) -> DataFrame:
-    """Publish, withdraw one year and one biome's dataset, and publish again without force.
-
-    Gives each record of the first publication with what the files hold for it in the end.
-    """
-    store = Store(spark, data_dir).branch(copy=["features"], link=["periods"])
-    dims, site = Dimensions(store), Site(spark, f"{store.root}/site")
-    publish.run_publish(store, site, force=True)
-    before = site.read("data").selectExpr(*TOTAL_KEY, "id_data", "n_features AS n_before")
-    before = scratch.checkpoint(before)
-
-    facts.rewrite(store, dims.periods.where(F.year("end_date") == year).select("id_period"))
-    dataset = dims.biome_datasets(spark.range(1).select(F.lit(biome).alias("biome")))
-    withdrawn = dims.registrations.rows.join(dataset, "id_data").select(_REGISTRATION)
-    facts.rewrite(store, Lookup.measured(withdrawn))
-
-    manifest = publish.run_publish(store, site)
-    republished = manifest.select("id_data", F.lit(True).alias("republished")).distinct()
-    after = site.read("data").select(*TOTAL_KEY, "n_features", "area_deg2")
-    return (
-        Lookup.measured(republished)
-        .attach(before.join(after, TOTAL_KEY, "left"), ["id_data"], "left")
-        .fillna(False)
-        .select(*TOTAL_KEY, "id_data", "republished", "n_before", "n_features", "area_deg2")
-    )
-
-
 def rollback_load(
     spark: SparkSession, data_dir: str, created_at: datetime | None = None
 ) -> DataFrame:

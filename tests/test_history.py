@@ -72,16 +72,6 @@ def test_the_continue_command_publishes_old_and_new_years_once(spark, world, tmp
     assert_site_is_current(site, store)
 
 
-@pytest.mark.parametrize("year, emptied", [(1999, []), (2021, [13])])
-def test_publish_after_removal(spark, world, year, emptied):
-    expected = []
-    for key, own in group(world.resolved_facts, *TOTAL_KEY, "id_data").items():
-        is_gone = key[3] == 2 or key[0] in emptied
-        after = (None, None) if is_gone else (len(own), total(own))
-        expected.append((*key, key[3] == 2 or bool(emptied), len(own), *after))
-    assert_rows(queries.publish_after_removal(spark, world.dir, year, "dry_south"), expected)
-
-
 def test_rollback_load(spark, world):
     load = max((len(own), time) for (time,), own in group(world.facts, "created_at").items())[1]
     expected = []
