@@ -19,6 +19,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # By default, listing the fact table takes a task for each of its periods.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
