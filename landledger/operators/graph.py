@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -33,12 +34,13 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) ->
     for depth in itertools.count():
         nodes, found = scratch.checkpoint_measured(
             _roots_of_nodes(edges, edges_in_memory, seed=depth),
-            n_shared=F.count_if(F.size("roots") > 1),
+            n_links=F.sum(2 * (F.size("roots") - 1)),
         )
         levels.append(nodes.select("biome", "node", F.array_min("roots").alias("component")))
-        if not found["n_shared"]:
+        if not found["n_links"]:
             break
-        edges = _links_between_roots(nodes)
+        # The more links a task sees together, the fewer levels it takes to merge them.
+        edges = _links_between_roots(nodes).coalesce(math.ceil(found["n_links"] / edges_in_memory))
     components = levels.pop()
     for level in reversed(levels):
         merged = components.toDF("biome", "component", "merged")
