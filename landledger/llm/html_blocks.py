@@ -116,7 +116,9 @@ class _OpenElements:
             return ARTICLE
         if self.region == FURNITURE or tag in _FURNITURE_TAGS:
             return FURNITURE
+        if tag == "article":
+            # Its classes often list the article's topics, which can be any words.
+            return FURNITURE if re.search(r"\bcomment\b", names) else ARTICLE
         if names and _FURNITURE_NAMES.search(names):
             return FURNITURE
-        is_article = tag == "article" or (names and _ARTICLE_NAMES.search(names))
-        return ARTICLE if is_article else self.region
+        return ARTICLE if names and _ARTICLE_NAMES.search(names) else self.region
