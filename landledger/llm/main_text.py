@@ -4,28 +4,36 @@ A host's pages become streams of tags and words, which are concatenated. A suffi
 substrings that many distinct pages repeat: the host's template. Blocks that it covers are removed,
 whatever their markup, and the unique runs between them remain.
 
+A large host is dealt into parts, each with its own suffix array. What a share of the host's pages
+repeats has that share in some part, so the parts' findings hold the whole template. They are then
+counted over all of the host's pages, and these counts decide.
+
 Repetition cannot reveal adverts, comments or menus that differ on every page, so unique runs that
 the markup declares to be such furniture go too. And articles quote each other, so where the markup
-declares an article, only what nearly all of the host's articles repeat counts as template.
+declares an article, only what nearly all of the host's pages repeat counts as template.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landledger.llm import html_blocks, suffix_array
-from landledger.llm.html_blocks import ARTICLE, UNMARKED, Block
-from landledger.llm.words import Words
+from landledger import scratch
+from landledger.llm import batches, html_blocks
+from landledger.llm.html_blocks import ARTICLE, UNMARKED
+from landledger.llm.suffix_array import shared_runs
+from landledger.llm.words import Words, starts_of, window_hashes
 from landledger.operators.joins import Lookup
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_PAGE_OVERHEAD_BYTES = 256
+_PAGE = ["page_id", "url"]
 
 
 @dataclass(frozen=True)
@@ -43,61 +51,133 @@ class Template:
 
 
 def extract(
-    pages: DataFrame, template: Template = Template(), part_bytes: int = 4 << 20
+    pages: DataFrame,
+    template: Template = Template(),
+    part_pages: int = 200,
+    part_bytes: int = 16 << 20,
 ) -> DataFrame:
     """``page_id, url, text`` for each row of ``page_id, url, html``, with a line per block.
 
-    A host with more than ``part_bytes`` of HTML is dealt at random into parts of about that size,
-    each with its own suffix array; a template shows in every part. Pages without a host, and the
-    only page of one, are judged by their markup alone. Copies of a page count as one page, and each
-    gets its text. Null HTML and pages without main text give an empty text.
+    No part of a host has much more than ``part_pages`` pages or ``part_bytes`` of HTML. Pages
+    without a host, and the only page of one, are judged by their markup alone. Copies of a page
+    count as one page, and each gets its text. Null HTML and pages without main text give ''.
     """
-    host = F.lower(F.regexp_extract(F.nvl("url", F.lit("")), _HOST, 1))
-    source = F.make_valid_utf8(F.coalesce("html", F.lit("")))
-    rows = pages.select("page_id", "url", source.alias("html"), host.alias("host"))
-    n_parts = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES) / part_bytes)
-    large_hosts = rows.groupBy("host").agg(n_parts.alias("n_parts")).where("n_parts > 1")
-    rows = Lookup.measured(large_hosts).attach(rows, ["host"], "left", salt_by=["page_id", "url"])
-    part = F.pmod(F.xxhash64("page_id", "url", F.length("html")), F.nvl("n_parts", F.lit(1)))
-
-    def extract_part(found: pa.Table) -> pa.Table:
-        parsed = [list(html_blocks.blocks(page.as_py())) for page in found["html"]]
-        texts = _main_texts(parsed, template if found["host"][0].as_py() else None)
-        return found.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-    parts = rows.withColumn("part", part).groupBy("host", "part")
-    return parts.applyInArrow(extract_part, "page_id bigint, url string, text string")
-
-
-def _main_texts(pages: Sequence[list[Block]], template: Template | None) -> list[str]:
-    regions = [max(UNMARKED, *(block.region for block in page)) for page in pages]
-    contents = [
-        (region, *(block.text for block in page if block.region == region))
-        for page, region in zip(pages, regions)
-    ]
-    # Pages that differ only in their furniture are copies, and must not make a template together.
-    distinct = dict(sorted(zip(contents, pages)))
-    if template is None or len(distinct) < template.min_pages:
-        return ["\n".join(content[1:]) for content in contents]
-    covered = iter(_template_blocks(list(distinct.values()), template))
-    texts = {}
-    for content, page in distinct.items():
-        unique = [block for block, is_template in zip(page, covered) if not is_template]
-        texts[content] = "\n".join(block.text for block in unique if block.region == content[0])
-    return [texts[content] for content in contents]
-
-
-def _template_blocks(pages: Sequence[list[Block]], template: Template) -> np.ndarray:
-    """For the blocks of all pages in turn, whether the host's template covers them."""
-    blocks = [block for page in pages for block in page]
-    words = Words.of(pa.array([run for block in blocks for run in (block.tags, block.text)]))
-    block_of, is_text = np.divmod(words.rows, 2)
-    page_of = np.repeat(np.arange(len(pages)), [len(page) for page in pages])[block_of]
-    n_pages = suffix_array.pages_sharing(words.ids, page_of, template.min_tokens)
-    needed = np.where(
-        [block.region == ARTICLE for block in blocks],
-        max(template.min_article_pages, template.min_article_share * len(pages)),
-        max(template.min_pages, template.min_share * len(pages)),
+    host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
+    rows = pages.select(*_PAGE, F.col("html").alias("text"), host.alias("host"))
+    candidates = _candidates(rows.where("host IS NOT NULL"), template, part_pages, part_bytes)
+    counted = _count(candidates.attach(rows, ["host"], salt_by=_PAGE), template)
+
+    def cut(batch: pa.RecordBatch) -> batches.Columns:
+        streams = _Streams(map(_Page, batch["text"].to_pylist()), template.min_tokens)
+        texts = []
+        for number, page in enumerate(streams.pages):
+            repeated = batch["in_articles" if page.region == ARTICLE else "elsewhere"][number]
+            is_unique = streams.covered_shares(number, repeated) < template.min_covered
+            texts.append(page.text_of(compress(page.blocks, is_unique)))
+        return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
+
+    with_templates = counted.attach(rows, ["host"], "left", salt_by=_PAGE)
+    return batches.map_texts(with_templates, cut, "page_id bigint, url string, text string")
+
+
+def _candidates(rows: DataFrame, template: Template, part_pages: int, part_bytes: int) -> Lookup:
+    """Per host, the hashes of the substrings that are template in any of its parts."""
+
+    def search(part: pa.Table) -> pa.Table:
+        pages = sorted(map(_Page, part["text"].to_pylist()), key=lambda page: page.blocks)
+        streams = _Streams({page.content: page for page in pages}.values(), template.min_tokens)
+        needed = max(2, template.min_share * len(streams.pages))
+        starts = shared_runs(streams.tokens, streams.owners, template.min_tokens, needed)
+        hosts = pa.repeat(part["host"][0], len(starts))
+        return pa.table({"host": hosts, "substring": streams.substrings[starts]})
+
+    html = F.make_valid_utf8(F.nvl("text", F.lit("")))
+    load = F.greatest(F.count("*") / part_pages, F.sum(F.octet_length(html)) / part_bytes)
+    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1")
+    part = F.pmod(F.xxhash64(*_PAGE), F.nvl("n_parts", F.lit(1)))
+    found = (
+        Lookup.measured(large_hosts)
+        .attach(rows, ["host"], "left", salt_by=_PAGE)
+        .select("host", part.alias("part"), html.alias("text"))
+        .groupBy("host", "part")
+        .applyInArrow(search, "host string, substring bigint")
+    )
+    listed = F.sort_array(F.collect_set("substring"))
+    return Lookup.measured(found.groupBy("host").agg(listed.alias("candidates")))
+
+
+def _count(rows: DataFrame, template: Template) -> Lookup:
+    """Per host, those of its ``candidates`` that are template ``in_articles`` and ``elsewhere``."""
+
+    def look_up(batch: pa.RecordBatch) -> batches.Columns:
+        streams = _Streams(map(_Page, batch["text"].to_pylist()), template.min_tokens)
+        starts = map(streams.find, range(batch.num_rows), batch["candidates"])
+        return {
+            "host": batch["host"],
+            "content": [page.content for page in streams.pages],
+            "found": [np.unique(streams.substrings[own]) for own in starts],
+        }
+
+    pages = batches.map_texts(rows, look_up, "host string, content binary, found array<bigint>")
+    pages = scratch.checkpoint(pages.groupBy("content", "host").agg(F.max("found").alias("found")))
+    sizes = Lookup.measured(pages.groupBy("host").agg(F.count("*").alias("n_pages")))
+    uses = pages.select("host", F.explode("found").alias("substring"))
+
+    def repeated(min_pages: int, min_share: float) -> Column:
+        needed = F.greatest(F.lit(min_pages), min_share * F.col("n_pages"))
+        return F.sort_array(F.collect_list(F.when(F.col("count") >= needed, F.col("substring"))))
+
+    by_host = sizes.attach(uses.groupBy("substring", "host").count(), ["host"]).groupBy("host")
+    return Lookup.measured(
+        by_host.agg(
+            repeated(template.min_article_pages, template.min_article_share).alias("in_articles"),
+            repeated(template.min_pages, template.min_share).alias("elsewhere"),
+        )
     )
-    n_covered = np.bincount(block_of, is_text * (n_pages >= needed[block_of]), len(blocks))
-    return n_covered >= template.min_covered * words.counts[1::2]
+
+
+class _Page:
+    """A page's blocks, and the ``region`` among them that its main text comes from."""
+
+    def __init__(self, html: str):
+        self.blocks = list(html_blocks.blocks(html))
+        self.region = max(UNMARKED, *(block.region for block in self.blocks))
+
+    @property
+    def content(self) -> bytes:
+        """Pages that differ only in their furniture are copies, and share this digest."""
+        return xxhash.xxh3_128_digest(self.text_of(self.blocks).encode())
+
+    def text_of(self, blocks: Iterable[html_blocks.Block]) -> str:
+        return "\n".join(block.text for block in blocks if block.region == self.region)
+
+
+class _Streams:
+    """The ``tokens`` of some pages end to end, and a hash of the substring starting at each."""
+
+    def __init__(self, pages: Iterable[_Page], length: int):
+        self.pages, self._length = list(pages), length
+        runs = [run for page in self.pages for tags, text, _ in page.blocks for run in (tags, text)]
+        words = Words.of(pa.array(runs, pa.string()))
+        n_blocks = np.array([len(page.blocks) for page in self.pages])
+        self.tokens = words.ids
+        self.owners = np.repeat(np.arange(len(n_blocks)), n_blocks)[words.rows // 2]
+        self.substrings = window_hashes(words.hashes(), length).view(np.int64)
+        self._page_starts = np.searchsorted(self.owners, np.arange(len(n_blocks) + 1))
+        word_spans = np.stack([starts_of(words.counts), np.cumsum(words.counts)])[:, 1::2]
+        self._word_spans = np.split(word_spans, np.cumsum(n_blocks), axis=1)
+
+    def find(self, page: int, wanted: pa.ListScalar) -> np.ndarray:
+        """The positions in a page at which one of the sorted substrings ``wanted`` starts."""
+        start, end = self._page_starts[page : page + 2]
+        starts = np.arange(start, end - self._length + 1)
+        hashes = np.asarray(wanted.values if wanted.is_valid else [], np.int64)
+        own = self.substrings[starts]
+        return starts[np.searchsorted(hashes, own) < np.searchsorted(hashes, own, "right")]
+
+    def covered_shares(self, page: int, wanted: pa.ListScalar) -> np.ndarray:
+        """Per block of a page, the share of its words that lie in one of these substrings."""
+        covered = np.unique(self.find(page, wanted)[:, None] + np.arange(self._length))
+        starts, ends = self._word_spans[page]
+        n_covered = np.searchsorted(covered, ends) - np.searchsorted(covered, starts)
+        return n_covered / np.maximum(ends - starts, 1)

@@ -27,19 +27,15 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         ranks[suffixes] = intervals
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """Per token, the most distinct ``pages`` that have one of the ``length``-token runs it is in.
+def shared_runs(tokens: np.ndarray, pages: np.ndarray, length: int, min_pages: float) -> np.ndarray:
+    """The first position of each run of ``length`` tokens that ``min_pages`` distinct pages have.
 
-    The tokens of a page must lie together.
+    ``pages`` gives the page of each token; the tokens of a page must lie together.
     """
     suffixes, intervals = sort_suffixes(tokens, length)
     ends = np.append(pages, np.full(length, -1))[suffixes + length - 1]
     within_page = pages[suffixes] == ends
     suffixes, intervals = suffixes[within_page], intervals[within_page]
     n_pages = np.bincount(intervals[run_starts(intervals, pages[suffixes])])
-    from_here = np.zeros(len(tokens), np.int32)
-    from_here[suffixes] = n_pages[intervals]
-    covering = from_here.copy()
-    for offset in range(1, length):
-        np.maximum(covering[offset:], from_here[:-offset], out=covering[offset:])
-    return covering
+    firsts = run_starts(intervals)
+    return suffixes[firsts[n_pages[intervals[firsts]] >= min_pages]]

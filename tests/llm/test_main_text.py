@@ -1,5 +1,7 @@
 """Main text of made-up sites, with and without helpful markup, and the suffix array behind it."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -31,24 +33,24 @@ def test_suffix_array_finds_the_pages_that_share_each_run(pages, length):
     tokens = sum(pages, [])
     suffixes, _ = suffix_array.sort_suffixes(np.array(tokens, int), length)
     assert list(suffixes) == sorted(range(len(tokens)), key=lambda at: tokens[at : at + length])
-    runs = [[page[at : at + length] for at in range(len(page) - length + 1)] for page in pages]
-    n_pages = [[sum(run in other for other in runs) for run in own] for own in runs]
-    expected = [
-        max(own[max(at - length + 1, 0) : at + 1], default=0)
-        for page, own in zip(pages, n_pages)
-        for at in range(len(page))
-    ]
+    runs = Counter(run for page in pages for run in set(zip(*(page[at:] for at in range(length)))))
     numbers = np.repeat(np.arange(len(pages)), list(map(len, pages)))
-    assert list(suffix_array.pages_sharing(np.array(tokens, int), numbers, length)) == expected
+    for least in (1, 2, 4):
+        starts = suffix_array.shared_runs(np.array(tokens, int), numbers, length, least)
+        found = [tuple(tokens[at : at + length]) for at in starts]
+        assert found == sorted(run for run, n_pages in runs.items() if n_pages >= least)
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 20_000])
-def test_repetition_alone_removes_a_hosts_template(spark, part_bytes):
-    articles = {n: [text(n, 40), text("quoted" if n % 40 == 1 else -n, 20)] for n in range(1, 160)}
+@pytest.mark.parametrize("part_pages", [1000, 12])
+def test_repetition_alone_removes_a_hosts_template(spark, as_if_huge, part_pages):
+    """Of the large host's 156 pages, 46 share a quotation and 47, just enough, a notice."""
+    articles = {n: [text(n, 40), text("quoted" if n >= 114 else -n, 20)] for n in range(1, 160)}
+    notices = {n: f"<p>{text('notice', 9)}" if 4 <= n < 51 else "" for n in articles}
     hosts = {n: "small.example.org" if n < 4 else "large.example.org" for n in articles}
-    rows = [(n, f"http://{hosts[n]}/{n}", plain_page(hosts[n], *articles[n])) for n in articles]
+    pages = {n: plain_page(hosts[n], *articles[n]) + notices[n] for n in articles}
+    rows = [(n, f"http://{hosts[n]}/{n}", page) for n, page in pages.items()]
     expected = [(n, "\n".join(paragraphs)) for n, paragraphs in articles.items()]
-    assert_rows(extracted(spark, rows, part_bytes=part_bytes), expected)
+    assert_rows(extracted(spark, rows, part_pages=part_pages), expected)
 
 
 def test_an_article_loses_only_what_nearly_all_articles_repeat(spark):
@@ -77,6 +79,7 @@ def test_odd_pages(spark):
         ("<form><p>a</form><aside>b</aside><p hidden>c</p>d <button>e</button> f", ["d f"]),
         ("<div><a href=/>Home</a> <a href=/n>News</a></div>see <a>this</a> too", ["see this too"]),
         ("<article><header><h1>a</h1><p>b</header>c<div id=comments><article>d", ["a", "c"]),
+        ('<article class="tag-social">a</article><article class="comment">b</article>', ["a"]),
         ("<form><div class=has-sidebar><main>a</main></div></form><script>b", ["a"]),
     ],
 )
