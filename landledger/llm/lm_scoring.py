@@ -53,7 +53,7 @@ def score(
     order: int = 3,
     prior: float = 1000.0,
     block_bytes: int = 2 << 20,
-    shard_tokens: int = 500_000,
+    shard_tokens: int = 1_000_000,
 ) -> DataFrame:
     """Learn from the rows for which ``trains`` holds, and score every row.
 
@@ -71,17 +71,20 @@ def score(
     )
     totals = blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first()
     n_tokens, n_training = (total or 0 for total in totals)
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(n_tokens / shard_tokens), 2 * n_partitions)
+    # Shuffles get partitions in step with the shards, so a task's load is the same at any scale.
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_tokens / shard_tokens), n_cores)
 
     answers = [_corpus_counts(blocks, n, n_shards) for n in range(1, order + 1)]
     n_types = answers[0].agg(F.sum("n_types")).first()[0] or 0
     in_order = F.sort_array(F.collect_list(F.struct("order", "shard", "counts")))
-    gathered = reduce(DataFrame.union, answers).groupBy("block").agg(in_order.alias("answers"))
+    by_block = reduce(DataFrame.union, answers).repartition(2 * n_shards, "block").groupBy("block")
+    gathered = by_block.agg(in_order.alias("answers")).hint("merge")
+    answered = blocks.repartition(2 * n_shards, "block").join(gathered, "block")
     traverse = partial(
         _score_blocks, n_training=n_training, n_types=n_types, order=order, prior=prior
     )
-    return batches.map_batches(blocks.join(gathered.hint("merge"), "block"), traverse, _SCORES)
+    return batches.map_batches(answered, traverse, _SCORES)
 
 
 def _tokenize(batch: pa.RecordBatch) -> batches.Columns:
@@ -109,16 +112,15 @@ def _corpus_counts(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
             shards = ((distinct >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
             starts = run_starts(shards)
             yield {
-                "shard": shards[starts].astype(np.int64),
+                "shard": shards[starts].astype(np.int32),
                 "block": np.full(len(starts), block["block"]),
                 "keys": [_pack(part) for part in np.split(distinct, starts)[1:]],
                 "counts": [_pack(part) for part in np.split(counts, starts)[1:]],
             }
 
-    asked = batches.map_batches(blocks, ask, "shard long, block long, keys binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(
-        _answer, "shard long, block long, counts binary, n_types long"
-    )
+    asked = batches.map_batches(blocks, ask, "shard int, block long, keys binary, counts binary")
+    by_shard = asked.repartitionById(n_shards, "shard").groupBy("shard")
+    answers = by_shard.applyInArrow(_answer, "shard int, block long, counts binary, n_types long")
     return scratch.materialize(answers, _LARGE_ROWS).withColumn("order", F.lit(order))
 
 
