@@ -54,13 +54,15 @@ def extract(
     pages: DataFrame,
     template: Template = Template(),
     part_pages: int = 200,
-    part_bytes: int = 16 << 20,
+    part_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``page_id, url, text`` for each row of ``page_id, url, html``, with a line per block.
 
-    No part of a host has much more than ``part_pages`` pages or ``part_bytes`` of HTML. Pages
-    without a host, and the only page of one, are judged by their markup alone. Copies of a page
-    count as one page, and each gets its text. Null HTML and pages without main text give ''.
+    No part has much more than ``part_pages`` pages, and no part or task much more than
+    ``part_bytes`` of HTML.
+
+    Pages without a host, and the only page of one, are judged by their markup alone. Copies of a
+    page count as one, and each gets its text. Null HTML and pages without main text give ''.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     rows = pages.select(*_PAGE, F.col("html").alias("text"), host.alias("host"))
@@ -92,13 +94,19 @@ def _candidates(rows: DataFrame, template: Template, part_pages: int, part_bytes
         return pa.table({"host": hosts, "substring": streams.substrings[starts]})
 
     html = F.make_valid_utf8(F.nvl("text", F.lit("")))
-    load = F.greatest(F.count("*") / part_pages, F.sum(F.octet_length(html)) / part_bytes)
-    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1")
+    load = F.sum(F.octet_length(html)) / part_bytes
+    n_parts = F.ceil(F.greatest(F.count("*") / part_pages, load))
+    hosts, total = scratch.checkpoint_measured(
+        rows.groupBy("host").agg(n_parts.alias("n_parts"), load.alias("load")),
+        n_tasks=F.ceil(F.sum("load")),
+    )
+    n_tasks = max(total["n_tasks"] or 0, rows.sparkSession.sparkContext.defaultParallelism)
     part = F.pmod(F.xxhash64(*_PAGE), F.nvl("n_parts", F.lit(1)))
     found = (
-        Lookup.measured(large_hosts)
+        Lookup.measured(hosts.where("n_parts > 1"))
         .attach(rows, ["host"], "left", salt_by=_PAGE)
         .select("host", part.alias("part"), html.alias("text"))
+        .repartition(n_tasks, "host", "part")
         .groupBy("host", "part")
         .applyInArrow(search, "host string, substring bigint")
     )
