@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -31,11 +31,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], ranks: Mapping[str, float]) -> DataFrame:
     """Per key, ``n_values`` and the named quantiles, each right to within ``RELATIVE_ERROR``."""
-    sketch = Window.partitionBy(*keys)
-    reached = F.sum("n").over(sketch.orderBy("bucket")) / F.sum("n").over(sketch)
-    found = [
-        F.min(F.when(F.col("reached") >= rank, F.col("bucket"))).alias(name)
-        for name, rank in ranks.items()
-    ]
-    ranked = sketches.withColumn("reached", reached)
-    return ranked.groupBy(*keys).agg(F.sum("n").alias("n_values"), *found)
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("buckets")
+    gathered = sketches.groupBy(*keys).agg(buckets, F.sum("n").alias("n_values"))
+
+    def quantile(rank: float) -> Column:
+        def advance(last: Column, entry: Column) -> Column:
+            further = entry.withField("n", last["n"] + entry["n"])
+            return F.when(last["n"] < rank * F.col("n_values"), further).otherwise(last)
+
+        start = F.col("buckets")[0].withField("n", F.lit(0).cast("bigint"))
+        return F.aggregate("buckets", start, advance)["bucket"]
+
+    found = [quantile(rank).alias(name) for name, rank in ranks.items()]
+    return gathered.select(*keys, "n_values", *found)
