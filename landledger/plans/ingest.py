@@ -99,8 +99,9 @@ def load_units(
 
 
 def load_clearings(store: Store, source: DataFrame, units: DataFrame, run_ts: datetime) -> None:
-    """Load just the usable shapes of ``units``, unconditionally, and leave the other rows out."""
-    stage(store, shapes.usable(shapes.labelled_in(source, units)), units)
+    """Load ``units`` unconditionally; a shape that does not conform is left out, not a failure."""
+    checked = shapes.with_violation(shapes.labelled_in(source, units))
+    stage(store, checked.where(F.isnull("violation")), units)
     cut(store, units)
     contents = store.read("staging", units).groupBy(*UNIT).agg(*_content_columns())
     records = units.join(contents, UNIT, "left").fillna(_NO_CONTENT)
