@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 # What the markup around a block declares it to be, from least to most likely to be main text.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# Furniture in which an article can still begin: some sites wrap the whole page in a form.
+_FORM = -1
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -27,16 +29,21 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SIBLINGS = frozenset("a dd dt li option td th tr".split())
 # Elements, and words in a class, id or role, that mark the furniture of a page or its article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select svg".split())
 _FURNITURE_NAMES = re.compile(
-    r"""(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?
+    r"""(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?
     |complementary|consent|contentinfo|cookies?|footer|header|masthead|menu|nav|navbar|navigation
     |newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])""",
     re.VERBOSE,
 )
 _ARTICLE_NAMES = re.compile(r"(?<![\w-])(?:article|entry|post|story)[-_]?(?:body|content|text)\b")
-_NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none""")
+# Names such as ``has-sidebar`` tell what lies beside or within an element, not what it is.
+_LAYOUT_NAMES = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*|\blayout-sidebar-\S+")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_MAY_DECLARE = re.compile("|".join([*_NAMING_ATTRIBUTES, "hidden", "style"]), re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -75,7 +82,7 @@ def blocks(page: str) -> Iterator[Block]:
         if closing:
             elements.close(tag)
         elif tag not in _VOID and not attributes.endswith(("\"/", "'/", " /")):
-            elements.open(tag, attributes.lower())
+            elements.open(tag, attributes)
     yield Block(" ".join(tags), "", FURNITURE)
 
 
@@ -83,7 +90,7 @@ class _OpenElements:
     """The elements around the current position, and the ``region`` that they put it in."""
 
     def __init__(self) -> None:
-        self.region = UNMARKED
+        self.region = self._declared = UNMARKED
         self.n_open: Counter[str] = Counter()
         self._outer: list[tuple[str, int]] = []
 
@@ -92,33 +99,50 @@ class _OpenElements:
             self.close("p")
         if tag in _SIBLINGS and self._outer and self._outer[-1][0] == tag:
             self.close(tag)
-        region = self._region_of(tag, attributes)
-        self._outer.append((tag, self.region))
+        declared = self._region_of(tag, attributes)
+        self._outer.append((tag, self._declared))
         self.n_open[tag] += 1
-        self.region = region
+        self._enter(declared)
 
     def close(self, tag: str) -> None:
         """Close the innermost such element and all that were left open in it, if there is one."""
         closed = None
         while self.n_open[tag] and closed != tag:
-            closed, self.region = self._outer.pop()
+            closed, declared = self._outer.pop()
             self.n_open[closed] -= 1
+            self._enter(declared)
+
+    def _enter(self, declared: int) -> None:
+        self._declared = declared
+        self.region = FURNITURE if declared == _FORM else declared
 
     def _region_of(self, tag: str, attributes: str) -> int:
         if tag in ("html", "body"):
             return self.region
-        names = " ".join(_NAMES.findall(attributes)) if attributes else ""
-        if attributes and _HIDDEN.search(attributes):
+        names, is_hidden = _declarations(attributes) if attributes else ("", False)
+        if is_hidden:
             return FURNITURE
         if tag == "main":
             return max(MAIN, self.region)
         if tag == "h1" and self._outer[-1:] == [("header", ARTICLE)]:
             return ARTICLE
-        if self.region == FURNITURE or tag in _FURNITURE_TAGS:
+        if self._declared == FURNITURE or tag in _FURNITURE_TAGS:
             return FURNITURE
         if tag == "article":
             # Its classes often list the article's topics, which can be any words.
             return FURNITURE if re.search(r"\bcomment\b", names) else ARTICLE
         if names and _FURNITURE_NAMES.search(names):
             return FURNITURE
-        return ARTICLE if names and _ARTICLE_NAMES.search(names) else self.region
+        if tag == "form":
+            return _FORM
+        return ARTICLE if names and _ARTICLE_NAMES.search(names) else self._declared
+
+
+def _declarations(attributes: str) -> tuple[str, bool]:
+    """An element's own names, with ``adSlot`` written as ``ad-slot``, and whether it is hidden."""
+    if not _MAY_DECLARE.search(attributes):
+        return "", False
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES)
+    is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    return _LAYOUT_NAMES.sub("", _CAMEL_HUMP.sub("-", names).lower()), is_hidden

@@ -81,6 +81,11 @@ def test_odd_pages(spark):
         ("<article><header><h1>a</h1><p>b</header>c<div id=comments><article>d", ["a", "c"]),
         ('<article class="tag-social">a</article><article class="comment">b</article>', ["a"]),
         ("<form><div class=has-sidebar><main>a</main></div></form><script>b", ["a"]),
+        ("<form><p>a<div><article>b<form>c</form><p>d</article>e</div></form>", ["b", "d"]),
+        ("<aside><form><article>a</aside><form id=comments><article>b</form>c", ["c"]),
+        ('<div class="has_sidebar layout-sidebar-right"><p>a<p class=ad-with-image>b', ["a"]),
+        ('<p title="a hidden class=ad">a<p HIDDEN>b<p style="Visibility: hidden">c', ["a"]),
+        ("<article>a<div class=adSlot>b</div><div ID=CommentList>c</div><p id=load>d", ["a", "d"]),
     ],
 )
 def test_visible_blocks(page, expected):
