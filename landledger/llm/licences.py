@@ -3,8 +3,9 @@
 The classifier names a paragraph's family, or ``unknown``. A prediction is confirmed if the
 paragraph also contains most word pairs of one of that family's templates.
 
-A paragraph is a line. Null and empty texts have no findings. Ids may be null, and repeated rows
-have the same findings. Ties go to the family, then the template, that is last in code point order.
+A paragraph is a line, or several that were wrapped, as in the header of a source file. Null and
+empty texts have no findings. Ids may be null, and repeated rows have the same findings. Ties go to
+the family, then the template, that is last in code point order.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ from landledger.llm.licence_texts import UNKNOWN
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.7
 
+# A line was wrapped if it fills a usual width, ends no sentence, and the next one has a word.
+_FULL_LINE = r"(?:^|\n)[^\n]{49,119}[^.!?\r\n]\r?\n"
+_WORDED_LINE = r"[^\p{L}\p{N}\n]*+[\p{L}\p{N}]"
+_PARAGRAPH_BREAK = rf"\n(?:(?<!{_FULL_LINE})|(?!{_WORDED_LINE}))"
+
 
 def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Per row: ``doc_id``; the ``family`` of its best confirmed finding, else ``unknown``, with
@@ -76,7 +82,8 @@ def _classify(docs: DataFrame, model: LicenceModel) -> DataFrame:
         F.posexplode(constant(model.vocabulary, "array<bigint>")).alias("entry", "ngram")
     )
     keyed = docs.select(document_key().alias("key"), "text")
-    paragraphs = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    numbered = F.posexplode(F.split("text", _PARAGRAPH_BREAK))
+    paragraphs = keyed.select("key", numbered.alias("paragraph", "text"))
     ngram = F.explode(ngrams(terms(F.col("text"))))
     features = (
         paragraphs.select("key", "paragraph", ngram.alias("ngram"))

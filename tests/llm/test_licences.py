@@ -1,5 +1,8 @@
 """The licence scan on notices that are worded differently from those it has learned."""
 
+import textwrap
+from itertools import product
+
 import pytest
 
 from landledger.llm import licence_model, licences
@@ -30,6 +33,17 @@ HELD_OUT = [
     ("unknown", "The general public was released under the bridge, as all rights groups asked."),
     ("unknown", "He lost his license to fly an Apache."),
 ]
+HEADERS = {
+    "gpl": "Frob is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU General Public License as published by the Free Software Foundation, either version 3 of "
+    "the License, or (at your option) any later version.",
+    "agpl": "Frob is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU Affero General Public License as published by the Free Software Foundation.",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software',
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:",
+}
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +67,19 @@ def test_templates_confirm_whole_notices_but_not_fragments(spark, model):
     )
 
 
+def test_wrapped_headers_are_read_as_one_paragraph(spark, model):
+    cases = list(product(HEADERS.items(), [(64, "# ", "\n"), (72, " * ", "\r\n"), (100, "", "\n")]))
+    texts = [
+        end.join(prefix + line for line in ["A tool.", "", *textwrap.wrap(header, width), "", "x"])
+        for (_, header), (width, prefix, end) in cases
+    ]
+    found = licences.find_notices(frame(spark, enumerate(texts)), model)
+    assert_rows(
+        found.select("doc_id", "paragraph", "family", "confirmed"),
+        [(number, 2, family, True) for number, ((family, _), _) in enumerate(cases)],
+    )
+
+
 def test_odd_rows_and_several_licences(spark, model):
     both = "Licensed under the Apache License\nReleased under MIT"
     docs = with_clashing_columns(frame(spark, [*ODD_ROWS, (None, both), (1, both), (1, both)]))
