@@ -135,4 +135,5 @@ def _verify(candidates: DataFrame, texts: DataFrame, sets: DataFrame, search: Se
         suspects.join(wanted, "key")
         .select("key", "item.item_id", containment.alias("containment"))
         .where(F.col("containment") >= search.min_containment)
+        .distinct()
     )

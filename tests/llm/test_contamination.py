@@ -45,6 +45,12 @@ def test_finds_exactly_the_contained_items(spark, items):
     assert_rows(contamination.find_items(frame(spark, rows), benchmark), contained(rows, items))
 
 
+def test_a_repeated_document_is_found_once(spark):
+    docs = frame(spark, [(1, ITEMS[2][1]), (None, ITEMS[3][1])] * 3)
+    benchmark = spark.createDataFrame(ITEMS * 2, "item_id bigint, text string")
+    assert_rows(contamination.find_items(docs, benchmark), [(1, 2, 1.0), (None, 3, 1.0)])
+
+
 def test_clean_documents_stay_also_when_nothing_is_broadcast(spark, as_if_huge):
     leaks = [(1, ITEMS[2][1]), (1, ITEMS[2][1]), (None, f"{ITEMS[3][1]} {ITEMS[4][1]}")]
     clean = [*ODD_ROWS, (1, "another text under the same id")]
