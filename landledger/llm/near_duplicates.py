@@ -51,15 +51,16 @@ def classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """Of each class, one row of the document with the least id, unchanged."""
+    """Of each class, one row of the document with the least id, unchanged.
+
+    Each task reduces the rows of an id to one before they are shuffled, however many there are.
+    """
     copies = _linked_classes(docs, nearness).where("doc_id != class_id")
-    # Rows without an id are spread by their text, so that they do not all meet in one task.
-    key = F.struct("doc_id", F.when(F.isnull("doc_id"), F.xxhash64("text")).alias("spread"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    keys = copies.withColumn("text", F.lit("")).select(key.alias("key"))
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row.text")))
-    firsts = rows.join(keys, "key", "left_anti").withColumn("repeat", repeat)
-    return firsts.where("repeat = 1 OR key.doc_id IS NULL").select("row.*")
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    firsts = rows.withColumn("repeat", repeat).where("repeat = 1")
+    kept = firsts.join(copies, "doc_id", "left_anti").select("row.*")
+    return kept.union(docs.where("doc_id IS NULL"))
 
 
 def _linked_classes(docs: DataFrame, nearness: Nearness) -> DataFrame:

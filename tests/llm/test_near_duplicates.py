@@ -93,6 +93,13 @@ def test_a_large_group_is_not_aligned_pair_by_pair(spark, monkeypatch):
     assert sum(n_pairs) < 5 * 3000
 
 
+def test_the_rows_of_a_hot_id_are_reduced_before_the_shuffle(spark):
+    rows = [(1, text(1, 60))] * 500 + [(2, text(1, 60)), (3, text(3, 60))]
+    kept = near_duplicates.keep_one_of_each(frame(spark, rows).repartition(4))
+    assert_rows(kept.select("doc_id"), [(1,), (3,)])
+    assert "row_number(), 1, Partial" in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_row_of_each_class_is_kept_unchanged(spark):
     rows = [*ODD_ROWS, (9010, ODD_ROWS[5][1] + " more"), (None, text("nameless", 60))]
     docs = with_clashing_columns(frame(spark, rows))
