@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landledger.llm.expressions import let
+from landledger.llm.person_names import CAPITALISED
 
 # A character is replaced by one of its own alphabet: digits, then vowels and consonants by script.
 _ALPHABETS = (
@@ -147,6 +148,41 @@ def _draw_hex(value: Column, seed: Column) -> Column:
     return _scramble(value, seed, _HEX_ALPHABETS)
 
 
+# Either all eight groups, or a global or local address with a run of zeros left out.
+_GROUP = r"\p{XDigit}{1,4}+"
+_IPV6 = (
+    rf"(?={_GROUP}:)(?:{_GROUP}(?::{_GROUP}){{7}}"
+    r"|(?:[23]\p{XDigit}{3}|(?i:f[cde])\d\p{XDigit})"
+    rf"(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})(?![\p{{L}}\p{{N}}])"
+)
+
+# What marks a street in English, German, French and Spanish, and the addresses made with it.
+_STREET_EN = "(?:Street|Avenue|Road|Boulevard|Lane)"
+_STREET_DE = "(?:straße|strasse|allee|gasse)"
+_STREET_FR = "(?:rue|avenue|boulevard)(?: de la| des| du| de)?"
+_STREET_ES = "(?:Calle|Avenida|Paseo)(?: de la| del| de)?"
+_STREET_NAME = f"{CAPITALISED}(?:[ -]{CAPITALISED}){{0,2}}"
+_STREET_ADDRESS = (
+    rf"(?:\d{{1,5}}+ {_STREET_NAME} {_STREET_EN}"
+    rf"|{CAPITALISED}(?= \d)(?<={_STREET_DE}) \d{{1,3}}+"
+    rf"|\d{{1,4}}+,? {_STREET_FR} {_STREET_NAME}"
+    rf"|{_STREET_ES} {_STREET_NAME},? \d{{1,4}}+)(?![\p{{L}}\p{{N}}])"
+)
+
+
+def _draw_address(address: Column, seed: Column) -> Column:
+    """The name and the number change; the words that make it a street stay."""
+    marker = rf"{_STREET_EN}$|{_STREET_DE}(?= \d)| {_STREET_FR} |^{_STREET_ES} "
+    parts = F.transform(
+        F.split(address, marker, 2), lambda part, place: _scramble(part, F.xxhash64(seed, place))
+    )
+
+    def joined(drawn: Column) -> Column:
+        return F.concat(F.get(drawn, 0), F.regexp_extract(address, marker, 0), F.get(drawn, 1))
+
+    return F.regexp_replace(let(parts, joined), r"(?<!\d)0", "1")
+
+
 # The prefixes by which providers mark their keys.
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[opsur]_|xox[abp]-|sk[-_](?:live_|test_)?)"
 
@@ -184,7 +220,15 @@ KINDS = (
     ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}(?!\d)", _scramble, _digits, _pour),
     Kind("ipv4", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)", _draw_ipv4),
-    Kind("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}(?![\p{L}\p{N}])", _draw_hex, F.lower),
+    Kind("ipv6", _IPV6, _draw_hex, F.lower, _match_case),
+    Kind(
+        "mac",
+        r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?![\p{L}\p{N}])",
+        _draw_hex,
+        F.lower,
+        _match_case,
+    ),
+    Kind("address", _STREET_ADDRESS, _draw_address),
     Kind(
         "phone",
         r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"

@@ -1,6 +1,7 @@
 """Finds people's names in text, and makes up others of the same script and gender.
 
-A name is a title or a listed given name, followed by one or two capitalised words. Scripts without
+A name is a title or a listed given name, followed by one or two capitalised words. Once a text has
+it, its words are also recognised in capitals, as in a heading or a signature. Scripts without
 capitals are not covered. Words of a name that are not listed are treated as surnames.
 """
 
@@ -39,9 +40,12 @@ SURNAME_PARTS = {
 
 # Capitalised words such as Smith, O'Brien, McLeod or each half of Müller-Lang.
 CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:\p{Lu}\p{Ll}++)?(?![\p{L}\p{N}])"
+# These or words in capitals, unless they run on into an e-mail address.
+NAME_WORD = rf"(?:{CAPITALISED}|\p{{Lu}}['’]?\p{{Lu}}++(?![\p{{L}}\p{{N}}]))(?![\w.%+-]{{0,64}}@)"
 
+_ALL_GIVEN = " ".join(GIVEN_NAMES.values()).split()
 _TITLE = f"(?:{'|'.join(TITLES.split())})"
-_GIVEN = f"(?:{'|'.join(' '.join(GIVEN_NAMES.values()).split())})"
+_GIVEN = f"(?:{'|'.join(_ALL_GIVEN)})"
 _FULL_NAME = (
     rf"(?=\p{{Lu}}\p{{L}}++\.? \p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:(?:{_TITLE}\.? ){{1,3}}|{_GIVEN} )"
     rf"(?:\p{{Lu}}\. ){{0,2}}{CAPITALISED}(?:[ -]{CAPITALISED})?(?:-{CAPITALISED})?"
@@ -49,10 +53,14 @@ _FULL_NAME = (
 
 
 def name_words(text: Column) -> Column:
-    """The distinct given names and surnames of those whom ``text`` names in full or by title."""
+    """In lower case, the distinct words of the names that ``text`` gives in full or by title."""
     names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0), " ")
     words = F.regexp_extract_all(names, F.lit(CAPITALISED), 0)
-    return F.array_except(words, F.lit(TITLES.split()))
+    return F.transform(F.array_except(words, F.lit(TITLES.split())), lambda word: F.lower(word))
+
+
+def is_given_name(word: Column) -> Column:
+    return F.lower(word).isin([name.lower() for name in _ALL_GIVEN])
 
 
 def given_name_swaps(secret: bytes) -> dict[str, str]:
@@ -60,7 +68,7 @@ def given_name_swaps(secret: bytes) -> dict[str, str]:
     swaps = {}
     for names in GIVEN_NAMES.values():
         cycle = sorted(names.split(), key=lambda name: hmac.digest(secret, name.encode(), "sha256"))
-        swaps.update(zip(cycle, cycle[1:] + cycle[:1]))
+        swaps.update(zip(map(str.lower, cycle), cycle[1:] + cycle[:1]))
     return swaps
 
 
@@ -90,10 +98,14 @@ def make_up_surname(family: Column, seed: Column, attempt: Column) -> Column:
 
 
 def inflect_like(surname: Column, made_up: Column) -> Column:
-    """``made_up`` with a capital, and with the feminine ending if ``surname`` has one."""
+    """``made_up`` in the case of ``surname``, and with the feminine ending if that has one."""
     inflected = (
         F.when(family_name(surname) != F.lower(surname), F.concat(made_up, F.lit("а")))
-        .when(surname.rlike(r"\p{IsGreek}(?<!ς)$"), F.regexp_replace(made_up, "ς$", ""))
+        .when(surname.rlike(r"\p{IsGreek}(?<![ςΣ])$"), F.regexp_replace(made_up, "ς$", ""))
         .otherwise(made_up)
     )
-    return F.initcap(inflected)
+    return case_like(surname, inflected)
+
+
+def case_like(word: Column, name: Column) -> Column:
+    return F.when(word == F.upper(word), F.upper(name)).otherwise(F.initcap(name))

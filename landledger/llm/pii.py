@@ -33,7 +33,7 @@ _DRAW = ["surrogate", "kind"]
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _ANY_KIND = "|".join(kind.pattern for kind in KINDS)
 _IDENTIFIER = f"{_WORD_START}(?:{_ANY_KIND})"
-_IDENTIFIER_OR_WORD = f"{_WORD_START}(?:{_ANY_KIND}|({person_names.CAPITALISED}))"
+_IDENTIFIER_OR_WORD = f"{_WORD_START}(?:{_ANY_KIND}|({person_names.NAME_WORD}))"
 
 
 def pseudonymize(docs: DataFrame, secret: str, max_attempts: int = 12) -> DataFrame:
@@ -74,10 +74,9 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     def mentions_given(names: Column) -> Column:
         def with_names(found: Column, word: Column) -> Column:
-            is_given = word.isin(" ".join(person_names.GIVEN_NAMES.values()).split())
-            of_name = F.when(is_given, "given_name").otherwise("surname")
-            kind = F.when(word == "", _kind_of(found)).when(F.array_contains(names, word), of_name)
-            return mention(found, kind, True)
+            of_name = F.when(person_names.is_given_name(word), "given_name").otherwise("surname")
+            is_name = F.array_contains(names, F.lower(word))
+            return mention(found, F.when(word == "", _kind_of(found)).when(is_name, of_name), True)
 
         everything = F.regexp_extract_all(text, F.lit(_IDENTIFIER_OR_WORD), 0)
         words = F.regexp_extract_all(text, F.lit(_IDENTIFIER_OR_WORD), 1)
@@ -90,7 +89,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     rows = docs.select(document_key().alias("key"), listed.alias("place", "found"))
     found = F.col("found.mention")
     values = {kind.name: kind.value_of(found) for kind in KINDS}
-    values.update(given_name=found, surname=person_names.family_name(found))
+    values.update(given_name=F.lower(found), surname=person_names.family_name(found))
     return rows.select("key", "place", "found.*", _by_kind(values).alias("value"))
 
 
@@ -126,7 +125,8 @@ def surrogates(entities: DataFrame, key: bytes, max_attempts: int) -> DataFrame:
 def _render() -> Column:
     mention, surrogate = F.col("mention"), F.col("surrogate")
     forms = {kind.name: kind.render(mention, surrogate) for kind in KINDS}
-    forms.update(given_name=surrogate, surname=person_names.inflect_like(mention, surrogate))
+    forms["given_name"] = person_names.case_like(mention, surrogate)
+    forms["surname"] = person_names.inflect_like(mention, surrogate)
     return F.when(surrogate.startswith("["), surrogate).otherwise(_by_kind(forms))
 
 
