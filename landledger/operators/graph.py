@@ -1,4 +1,4 @@
-"""Connected components and breadth-first search, on graphs whose nodes are numbered per biome."""
+"""Connected components and breadth-first search, on graphs that are given as tables of edges."""
 
 from __future__ import annotations
 
@@ -22,32 +22,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _STEPS_PER_CHECKPOINT = 16
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) -> DataFrame:
-    """``biome``, ``node`` and ``component``, one of its nodes, for the edges ``biome, a, b``.
+def connected_components(
+    edges: DataFrame, edges_in_memory: int = 2_000_000, scope: str | None = "biome"
+) -> DataFrame:
+    """Each ``node`` of the edges ``a, b`` with its ``component``, named by one of its nodes.
+
+    Nodes are numbered within the text column ``scope``, which is returned first, if there is one.
 
     Every task merges the edges it sees, ``edges_in_memory`` at a time, into stars. Nodes that end
     up in several stars link those stars' roots, which gives a smaller graph to treat in the same
     way. Roots are chosen in hash order, so that the graph shrinks by a constant factor per level
     however long its chains are, and no task ever needs to hold a whole component.
     """
+    edges = edges.select((F.col(scope) if scope else F.lit("")).alias("scope"), "a", "b")
     levels = []
     for depth in itertools.count():
         nodes, found = scratch.checkpoint_measured(
             _roots_of_nodes(edges, edges_in_memory, seed=depth),
             n_links=F.sum(2 * (F.size("roots") - 1)),
         )
-        levels.append(nodes.select("biome", "node", F.array_min("roots").alias("component")))
+        levels.append(nodes.select("scope", "node", F.array_min("roots").alias("component")))
         if not found["n_links"]:
             break
         # The more links a task sees together, the fewer levels it takes to merge them.
         edges = _links_between_roots(nodes).coalesce(math.ceil(found["n_links"] / edges_in_memory))
     components = levels.pop()
     for level in reversed(levels):
-        merged = components.toDF("biome", "component", "merged")
-        components = level.join(merged, ["component", "biome"], "left").select(
-            "biome", "node", F.coalesce("merged", "component").alias("component")
+        merged = components.toDF("scope", "component", "merged")
+        components = level.join(merged, ["component", "scope"], "left").select(
+            "scope", "node", F.coalesce("merged", "component").alias("component")
         )
-    return components
+    return components.withColumnRenamed("scope", scope) if scope else components.drop("scope")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -73,20 +78,20 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 def _roots_of_nodes(edges: DataFrame, edges_in_memory: int, seed: int) -> DataFrame:
     def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_in_memory):
-            yield from _stars_by_biome(chunk)
+            yield from _stars_by_scope(chunk)
 
     ranks = [F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"]
     # Sorting keeps a node's edges together, and gives a task that is redone the same stars.
-    ordered = edges.select("biome", "a", "b", *ranks).sortWithinPartitions("a", "b", "biome")
-    stars = ordered.mapInArrow(to_stars, "biome string, node bigint, root bigint")
-    return stars.groupBy("node", "biome").agg(F.collect_set("root").alias("roots"))
+    ordered = edges.select("scope", "a", "b", *ranks).sortWithinPartitions("a", "b", "scope")
+    stars = ordered.mapInArrow(to_stars, "scope string, node bigint, root bigint")
+    return stars.groupBy("node", "scope").agg(F.collect_set("root").alias("roots"))
 
 
 def _links_between_roots(nodes: DataFrame) -> DataFrame:
     """The links in both directions, arranged so that one task sees all those of a root."""
-    links = nodes.select("biome", F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
-    both_ways = links.where("a != b").selectExpr("biome", "stack(2, a, b, b, a) AS (a, b)")
-    return both_ways.distinct().hint("rebalance", "biome", "a")
+    links = nodes.select("scope", F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
+    both_ways = links.where("a != b").selectExpr("scope", "stack(2, a, b, b, a) AS (a, b)")
+    return both_ways.distinct().hint("rebalance", "scope", "a")
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
@@ -101,15 +106,15 @@ def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def _stars_by_biome(edges: pa.Table) -> Iterator[pa.RecordBatch]:
-    biomes = edges["biome"].combine_chunks().dictionary_encode()
-    codes = biomes.indices.to_numpy()
+def _stars_by_scope(edges: pa.Table) -> Iterator[pa.RecordBatch]:
+    scopes = edges["scope"].combine_chunks().dictionary_encode()
+    codes = scopes.indices.to_numpy()
     ends = np.stack([edges[name].to_numpy() for name in ("a", "b")])
     ranks = np.stack([edges[name].to_numpy() for name in ("rank_a", "rank_b")])
-    for code, biome in enumerate(biomes.dictionary):
+    for code, scope in enumerate(scopes.dictionary):
         nodes, roots = _stars(ends[:, codes == code], ranks[:, codes == code])
         yield pa.record_batch(
-            [pa.repeat(biome, len(nodes)), nodes, roots], ["biome", "node", "root"]
+            [pa.repeat(scope, len(nodes)), nodes, roots], ["scope", "node", "root"]
         )
 
 
