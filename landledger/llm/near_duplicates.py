@@ -122,7 +122,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFram
 
 
 def _components(links: DataFrame) -> DataFrame:
-    nodes = graph.connected_components(links.withColumn("biome", F.lit("")))
+    nodes = graph.connected_components(links, scope=None)
     nodes = scratch.checkpoint(nodes.select(F.col("node").alias("doc_id"), "component"))
     least = scratch.checkpoint(nodes.groupBy("component").agg(F.min("doc_id").alias("class_id")))
     return scratch.checkpoint(nodes.join(least, "component").drop("component"))
