@@ -4,7 +4,8 @@ A 20-word question in a 20,000-word page has a Jaccard similarity of 0.001, whic
 fixed length would notice. So, as in LSH Ensemble (Zhu et al. 2016), documents and items are
 partitioned by their number of shingles, and each pair of partitions gets the sketch length that
 its size bounds call for. A document's sketch is its least shingle hashes. An item that has one of
-them is a candidate, and the exact share of its shingles in the document decides.
+them is a candidate, and the exact share of its shingles in the document decides. Wording that many
+items share, such as an instruction, makes no candidates as long as their own wording will do.
 
 Shingles ignore case and punctuation. A text with fewer words than a shingle, or a null one,
 matches nothing. Repeated documents and items are reported once, also when their ids are null.
@@ -14,13 +15,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landledger import scratch
 from landledger.llm.expressions import document_key, join_by_document, let, terms
 from landledger.operators.joins import Lookup
 
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Search:
@@ -31,6 +34,8 @@ class Search:
     miss_rate: float = 1e-5
     # The ratio between the upper and the lower size bound of a partition.
     partition_ratio: float = 1.5
+    # A shingle that more items have is common wording. This affects the work, not the miss rate.
+    common_items: int = 4
 
     def shingles(self, text: Column) -> Column:
         """The distinct shingle hashes of a text."""
@@ -52,13 +57,12 @@ class Search:
     def upper_bound(self, size: Column) -> Column:
         return self.lower_bound(size) * self.partition_ratio
 
-    def sketch_share(self, item_size: Column) -> Column:
-        """Sketch length over document size, for finding the items of one partition.
+    def sketch_share(self, n_shared: Column) -> Column:
+        """Sketch length over document size, for the partition of items that share so many shingles.
 
         The k least of u hashes miss all of s shared ones with a chance of (1 - k/u)^s at most.
         """
-        n_shared = F.greatest(self.min_containment * self.lower_bound(item_size), F.lit(1))
-        return 1 - F.pow(F.lit(self.miss_rate), 1 / n_shared)
+        return 1 - F.pow(F.lit(self.miss_rate), 1 / self.lower_bound(n_shared))
 
 
 def find_items(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
@@ -94,22 +98,41 @@ def decontaminate(docs: DataFrame, items: DataFrame, search: Search = Search())
 
 def _matches(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     texts = docs.select(document_key().alias("key"), "text")
-    sets = (
+    sets = scratch.checkpoint(
         items.select("item_id", "text")
         .distinct()
         .select(
             F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
             search.shingles(F.col("text")).alias("wanted"),
         )
-        .withColumn("share", F.when(F.size("wanted") > 0, search.sketch_share(F.size("wanted"))))
     )
-    sets, found = scratch.checkpoint_measured(sets, max_share=F.max("share"))
-    candidates = _candidates(texts, sets, search, found["max_share"] or 0.0)
+    candidates = _candidates(texts, _index(sets, search), search)
     return scratch.checkpoint(_verify(candidates, texts, sets, search))
 
 
-def _candidates(texts: DataFrame, sets: DataFrame, search: Search, max_share: float) -> DataFrame:
+def _index(sets: DataFrame, search: Search) -> Lookup:
+    """Each ``hash`` by which an ``item`` is looked for, and the sketch ``share`` that this takes.
+
+    Common wording would pair all of its items with all documents that quote it. It is left out,
+    unless a document could lack all the rest and still contain the item. Then the rarest of it is
+    added, until there is one shingle more than a document may lack.
+    """
+    may_lack = F.floor((1 - search.min_containment) * F.size("wanted") + _ROUNDING)
+    uses = sets.select("item", may_lack.alias("may_lack"), F.explode("wanted").alias("hash"))
+    common = uses.groupBy("hash").count().where(F.col("count") > search.common_items)
+    counted = Lookup.measured(common).attach(uses, ["hash"], "left")
+
+    by_item = Window.partitionBy("item")
+    n_indexed = F.greatest(F.count_if(F.isnull("count")).over(by_item), F.col("may_lack") + 1)
+    rarity = F.row_number().over(by_item.orderBy(F.asc_nulls_first("count"), "hash"))
+    share = search.sketch_share(n_indexed - F.col("may_lack"))
+    ranked = counted.withColumns({"indexed": rarity <= n_indexed, "share": share})
+    return Lookup.measured(ranked.where("indexed").select("item", "share", "hash"))
+
+
+def _candidates(texts: DataFrame, index: Lookup, search: Search) -> DataFrame:
     """Sketches are made once, for the shortest items; longer items use their first hashes only."""
+    max_share = index.rows.agg(F.max("share")).first()[0] or 0.0
 
     def sketch_of(shingles: Column) -> Column:
         bound = search.upper_bound(F.size(shingles))
@@ -118,7 +141,6 @@ def _candidates(texts: DataFrame, sets: DataFrame, search: Search, max_share: fl
 
     sketches = texts.select("key", F.inline(let(search.shingles(F.col("text")), sketch_of)))
     minima = sketches.select("key", "size_bound", F.posexplode("least").alias("rank", "hash"))
-    index = Lookup.measured(sets.select("item", "share", F.explode("wanted").alias("hash")))
     hits = index.attach(minima, ["hash"], salt_by=["key"])
     return hits.where("rank < size_bound * share").select("key", "item").distinct()
 
@@ -126,7 +148,7 @@ def _candidates(texts: DataFrame, sets: DataFrame, search: Search, max_share: fl
 def _verify(candidates: DataFrame, texts: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
     """A document is shingled once more, however many items it is a candidate for."""
     candidates = scratch.checkpoint(candidates)
-    wanted = Lookup.measured(sets.drop("share")).attach(candidates, ["item"])
+    wanted = Lookup.measured(sets).attach(candidates, ["item"])
     suspects = texts.join(candidates, "key", "left_semi").select(
         "key", F.explode(F.array(search.shingles(F.col("text")))).alias("present")
     )

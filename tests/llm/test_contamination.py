@@ -65,3 +65,31 @@ def test_clean_documents_stay_also_when_nothing_is_broadcast(spark, as_if_huge):
         + [(row[0], False, [], 0.0) for row in clean],
     )
     assert contamination.decontaminate(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_an_instruction_that_items_share_makes_no_candidates(spark, monkeypatch):
+    n_candidates, verify = [], contamination._verify
+
+    def counting(candidates, *others):
+        n_candidates.append(candidates.count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(contamination, "_verify", counting)
+    instruction = text("instruction", 15)
+    items = [(n, f"{instruction} {text(f'question {n}', 12)}") for n in range(200)]
+    quoting = [(n, f"{text(n, 30)} {instruction}") for n in range(300)]
+    leaking = [(300 + n, f"{text(n, 30)} {item}") for n, item in items[:10]]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = contamination.find_items(frame(spark, quoting + leaking), benchmark)
+    assert_rows(found, [(300 + n, n, 1.0) for n in range(10)])
+    assert n_candidates[0] < 20
+
+
+def test_items_that_are_mostly_common_wording_are_still_found(spark, as_if_huge):
+    """The passage has 20 shingles, so alone it contains the items with up to five words more."""
+    passage = prose("passage", 24)
+    items = [(n, " ".join(passage + prose(f"question {n}", n % 9))) for n in range(27)]
+    texts = [passage] + [item.split()[start:] for _, item in items[:9] for start in range(8)]
+    rows = list(enumerate(map(" ".join, texts)))
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    assert_rows(contamination.find_items(frame(spark, rows), benchmark), contained(rows, items))
