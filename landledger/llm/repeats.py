@@ -93,7 +93,7 @@ def _factors(docs: DataFrame, window: int, block_passages: int) -> DataFrame:
 
 
 def _shared_anchors(texts: DataFrame, window: int, block_passages: int) -> DataFrame:
-    """Per document, those of its ``anchors`` that occur more than once, each with ``n_parts``.
+    """Per document, its distinct ``anchors`` that occur more than once, each with ``n_parts``.
 
     n passages make sqrt(n) parts, so neither a part nor the literals of one window exceed sqrt(n).
     """
@@ -111,7 +111,7 @@ def _shared_anchors(texts: DataFrame, window: int, block_passages: int) -> DataF
     counts = uses.groupBy("anchor").count().where("count > 1")
     # With both sides stored, Spark is free to split the join's partitions of frequent anchors.
     shared = scratch.checkpoint(counts.select("anchor", n_parts.alias("n_parts")))
-    own = F.collect_list(F.struct("anchor", "n_parts")).alias("anchors")
+    own = F.collect_set(F.struct("anchor", "n_parts")).alias("anchors")
     return scratch.checkpoint(uses.join(shared, "anchor").groupBy("doc_id").agg(own))
 
 
@@ -139,6 +139,8 @@ def _anchor_runs(words: Words, window: int) -> _Runs:
 
 
 def _passages(batch: pa.RecordBatch, window: int) -> batches.Columns:
+    """The passages with shared anchors. A run of repeated rows gives those of its first only."""
+    batch = batch.take(run_starts(batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()))
     words = Words.of(batch["text"])
     anchors, starts, lengths, _ = _anchor_runs(words, window)
     shared = batch["anchors"].flatten()

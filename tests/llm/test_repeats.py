@@ -66,3 +66,12 @@ def test_layout_and_other_columns_stay(spark):
         [(1, "a b c", 3, "mine", "mine"), (2, " x\n\ny\n", 5, "mine", "mine")]
         + [(3, None, 0, "mine", "mine")],
     )
+
+
+def test_a_row_that_is_repeated_often_lists_its_anchors_once(spark):
+    words = prose("hot", 60)
+    docs = frame(spark, [(1, " ".join(words))] * 400 + [(2, " ".join(words[:30]))])
+    shared = repeats._shared_anchors(docs.select("doc_id", "text"), window=20, block_passages=256)
+    assert all(len(row.anchors) == len(set(row.anchors)) > 0 for row in shared.collect())
+    cut = repeats.remove_repeats(docs).select("doc_id", "n_removed")
+    assert_rows(cut, [(1, 0)] * 400 + [(2, 30)])
