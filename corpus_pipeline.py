@@ -21,7 +21,10 @@ from landledger.llm.expressions import unpack
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are in none of the languages which the documents' labels teach."""
+    """Drop the texts that are in none of the languages which the documents' labels teach.
+
+    If no document has a label, only the texts without a letter are dropped.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 

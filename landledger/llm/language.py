@@ -109,7 +109,12 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """The documents, unchanged, that score at least ``min_score`` in one of the languages."""
+    """The documents, unchanged, that score at least ``min_score`` in one of the languages.
+
+    If no language was learned, nothing speaks against a text, and all that have a letter are kept.
+    """
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify(docs.select("text", F.struct("*").alias("doc")), filters)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return found.where(accepted).select("doc.*")

@@ -60,3 +60,8 @@ def test_identified_documents_are_kept_unchanged(spark, filters):
     docs = with_clashing_columns(frame(spark, rows))
     expected = docs.where("doc_id = 1 OR doc_id IS NULL").collect()
     assert_rows(language.keep_identified(docs, filters), expected)
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = frame(spark, [(1, "some words"), (2, "12 34"), (3, None)])
+    assert_rows(language.keep_identified(docs, language.train(docs)).select("doc_id"), [(1,)])
