@@ -43,6 +43,11 @@ def piece_id(number: Column, biome: Column, piece_no: Column) -> Column:
     return F.concat(number, F.lit("_"), biome, F.lit("#"), piece_no)
 
 
+def is_first_piece(piece: Column) -> Column:
+    """Whether an id made by ``piece_id`` is the one that every polygon with pieces has."""
+    return piece.endswith("#0")
+
+
 def polygon_number(piece: Column) -> Column:
     """The text before the first underscore of any piece id, also of one from another loader."""
     return F.substring_index(piece, "_", 1)

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger import scratch
 from landledger.conventions import BOX, MAX_PIECE_POINTS, UNIT
 from landledger.functions import geometry, labels
 from landledger.operators.running_sum import with_row_numbers
@@ -100,20 +101,41 @@ def cut_into_pieces(shapes: DataFrame, max_points: int = MAX_PIECE_POINTS) -> Da
     return cut.select(*UNIT, "gid", "uid", fid.alias("fid"), "piece.*")
 
 
+def with_bit(rows: DataFrame, number: str) -> DataFrame:
+    """Add the ``word`` of 64 consecutive values that holds the column ``number``, and its ``bit``.
+
+    ``bit_or`` per word then gives an exact set of the numbers, in up to 64 times fewer rows.
+    """
+    bit = F.expr(f"shiftleft(1L, int({number} & 63))")
+    return rows.withColumns({"word": F.shiftright(number, 6), "bit": bit})
+
+
 def audit_pieces(units: DataFrame, staging: DataFrame, pieces: DataFrame) -> DataFrame:
-    """For each of ``units``, count what is staged and cut; ``ok`` if it is fit to be overlaid."""
-    staged = staging.select(*UNIT, "gid", "usable", F.lit(0).alias("n_pieces"))
-    cut = pieces.select(*UNIT, "gid", F.lit(None).alias("usable"), F.lit(1).alias("n_pieces"))
-    polygons = (
-        staged.unionByName(cut)
-        .groupBy(*UNIT, "gid")
-        .agg(F.max("usable").alias("usable"), F.sum("n_pieces").alias("n_pieces"))
-        .where(F.col("usable").isNotNull())
+    """For each of ``units``, count what is staged and cut; ``ok`` if it is fit to be overlaid.
+
+    Polygons are compared as bits, so few rows are shuffled.
+    """
+    staged = with_bit(staging.select(*UNIT, "gid", "usable").where(F.isnotnull("usable")), "gid")
+    cut = with_bit(pieces.select(*UNIT, "gid"), "gid")
+    words = (
+        staged.unionByName(cut, allowMissingColumns=True)
+        .groupBy(*UNIT, "word")
+        .agg(
+            F.expr("bit_or(if(usable IS NOT NULL, bit, 0)) AS staged"),
+            F.expr("bit_or(if(usable, bit, 0)) AS usable"),
+            F.expr("bit_or(if(usable IS NULL, bit, 0)) AS cut"),
+            F.count_if(F.isnull("usable")).alias("n_pieces"),
+        )
     )
-    counts = polygons.groupBy(*UNIT).agg(
-        F.count("*").alias("n_polygons"),
-        F.count_if(F.col("n_pieces") > 0).alias("n_cut"),
-        F.count_if(F.col("usable") & (F.col("n_pieces") == 0)).alias("n_missing"),
+    words, found = scratch.checkpoint_measured(words, strays=F.expr("some((cut & ~staged) != 0)"))
+    if found["strays"]:
+        # Pieces of polygons that are not staged do not count.
+        owned = words.join(cut, [*UNIT, "word"], "left").groupBy(*words.drop("n_pieces").columns)
+        words = owned.agg(F.expr("count_if((bit & staged) != 0) AS n_pieces"))
+    counts = words.groupBy(*UNIT).agg(
+        F.expr("sum(bit_count(staged)) AS n_polygons"),
+        F.expr("sum(bit_count(staged & cut)) AS n_cut"),
+        F.expr("sum(bit_count(usable & ~cut)) AS n_missing"),
         F.sum("n_pieces").alias("n_pieces"),
     )
     audited = units.select(*UNIT).join(counts, UNIT, "left").fillna(0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landledger import scratch
 from landledger.conventions import SOURCE_KEY, UNIT
+from landledger.functions import labels
 from landledger.operators import control, periods, shapes
 from landledger.operators.joins import Lookup
 from landledger.operators.requests import ingest_units
@@ -114,17 +115,18 @@ def add_arrivals(store: Store, rows: DataFrame, run_ts: datetime) -> DataFrame:
 
     They are numbered on from the stored polygons, which keep their numbers and so their facts. An
     offending shape is quarantined on its own. Offering rows again adds only what is missing.
-    """
-    checked = scratch.checkpoint(shapes.with_violation(rows.dropDuplicates(_ROW_KEY)).drop("shape"))
-    units = scratch.checkpoint(checked.select(*UNIT).distinct())
-    offered = Lookup.measured(checked.select(*_ROW_KEY))
 
-    def stored(name: str) -> DataFrame:
-        return offered.attach(store.read(name, units), _ROW_KEY, "left_semi")
+    ``rows`` are read several times, so they must stand still, as a batch of a stream does.
+    """
+    units = scratch.checkpoint(rows.select(*UNIT).distinct())
 
     def figures() -> DataFrame:
         staged = store.read("staging", units).groupBy(*UNIT)
-        return staged.agg(F.count("*").alias("n_rows"), F.max("gid").alias("last_gid"))
+        return staged.agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("usable").alias("n_usable"),
+            F.max("gid").alias("last_gid"),
+        )
 
     log = store.table("run_control")
     logged = control.last_successes(log.read(), "ingest").withColumnRenamed("n_rows", "n_logged")
@@ -133,15 +135,12 @@ def add_arrivals(store: Store, rows: DataFrame, run_ts: datetime) -> DataFrame:
     if not before.rows.where("n_rows < n_logged").isEmpty():
         raise RuntimeError("polygons on record as ingested are not staged; force a new ingest")
 
-    offenders = checked.where(F.isnotnull("violation"))
-    store.table("quarantine").append(offenders.join(stored("quarantine"), _ROW_KEY, "left_anti"))
-    new = checked.where(F.isnull("violation")).join(stored("staging"), _ROW_KEY, "left_anti")
-    numbered = before.attach(shapes.numbered(new), UNIT)
+    new = scratch.checkpoint(_unstored(store, rows, units))
+    store.table("quarantine").append(new.where(F.isnotnull("violation")))
+    numbered = before.attach(shapes.numbered(new.where(F.isnull("violation"))), UNIT)
     numbered = numbered.withColumn("gid", F.col("gid") + F.col("last_gid"))
     store.table("staging").append(shapes.with_usable(numbered))
-    pieces = shapes.cut_into_pieces(shapes.footprints(stored("staging")))
-    cut_before = Lookup.measured(stored("pieces").select(*UNIT, "fid"))
-    store.table("pieces").append(cut_before.attach(pieces, ["fid", *UNIT], "left_anti"))
+    _add_pieces(store, before)
 
     version = control.extended_version(F.col("data_version"), F.col("last_gid"))
     outcome = {"data_version": version, "status": F.lit(control.SUCCESS)}
@@ -221,6 +220,47 @@ def _assess(store: Store, source: DataFrame, units: DataFrame, force: bool) -> D
     )
 
 
+def _unstored(store: Store, rows: DataFrame, units: DataFrame) -> DataFrame:
+    """One of ``rows`` per key, with its ``violation``, unless it is stored where it belongs.
+
+    Stored uids are packed as bits. While those fit a broadcast, only new shapes are shuffled.
+    """
+    staged, quarantined = (
+        shapes.with_bit(store.read(name, units), "uid").selectExpr(*UNIT, "word", f"bit AS {name}")
+        for name in ("staging", "quarantine")
+    )
+    words = staged.unionByName(quarantined, allowMissingColumns=True).groupBy("word", *UNIT)
+    words = words.agg(*(F.bit_or(name).alias(name) for name in ("staging", "quarantine")))
+    offered = shapes.with_bit(rows.select(*_ROW_KEY, "geom"), "uid")
+    marked = Lookup.measured(words).attach(offered, ["word", *UNIT], "left")
+    is_new = F.expr("zeroifnull(bit & if(violation IS NULL, staging, quarantine)) = 0")
+    new = shapes.with_violation(marked).where(is_new)
+    return new.select(*_ROW_KEY, "geom", "violation").dropDuplicates(_ROW_KEY)
+
+
+def _add_pieces(store: Store, before: Lookup) -> None:
+    """Append the pieces that staged polygons lack; ``before`` has the units' earlier figures.
+
+    Polygons that were staged earlier are not cut again if all of them are on record and have
+    pieces. Otherwise a run stopped halfway, and the unit is compared piece by piece.
+    """
+    firsts = store.read("pieces", before.rows).where(labels.is_first_piece(F.col("fid")))
+    counts = firsts.groupBy(*UNIT).agg(F.count("*").alias("n_cut"))
+    is_whole = F.expr("n_rows = n_logged AND n_usable = zeroifnull(n_cut)")
+    cut_gid = F.when(is_whole, F.col("last_gid")).otherwise(0).alias("cut_gid")
+    marks = Lookup.measured(before.rows.join(counts, UNIT, "left").select(*UNIT, cut_gid))
+
+    def past_mark(rows: DataFrame) -> DataFrame:
+        return marks.attach(rows, UNIT).where("gid > cut_gid")
+
+    staged = store.table("staging").read_picked(marks.rows, past_mark)
+    pieces = shapes.cut_into_pieces(shapes.footprints(staged))
+    stored = store.read("pieces", marks.rows.where("cut_gid = 0"))
+    if not stored.isEmpty():
+        pieces = pieces.join(stored, ["fid", *UNIT], "left_anti")
+    store.table("pieces").append(pieces)
+
+
 def _content_columns() -> list[Column]:
     return [F.count("*").alias("n_rows"), control.content_version().alias("data_version")]
 

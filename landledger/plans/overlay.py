@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landledger.conventions import UNIT
+from landledger.conventions import FACT_KEY, UNIT
+from landledger.functions import labels
 from landledger.operators import control, facts, shapes
 from landledger.operators.dimensions import Dimensions
 from landledger.operators.joins import Lookup
@@ -82,7 +83,7 @@ class Overlay:
             renewed = self._facts_of(self._with_stored_layers(recut), run_ts)
             facts.rewrite(self._store, recut.select(*_OWNER), renewed)
         if not fresh.rows.isEmpty():
-            facts.append_unstored(table, self._facts_of(fresh, run_ts), table.read(fresh.rows))
+            facts.append_unstored(table, self._facts_of(fresh, run_ts), self._rivals(fresh))
         return planned.rows
 
     @cached_property
@@ -113,14 +114,33 @@ class Overlay:
         return planned.join(in_part, UNIT, "left").withColumn("overlaid_gid", through)
 
     def _facts_of(self, units: Lookup, run_ts: datetime) -> DataFrame:
-        pieces = self._store.read("pieces", units.rows)
-        if self._only_added:
+        def added(pieces: DataFrame) -> DataFrame:
             marked = units.select(*UNIT, "overlaid_gid").attach(pieces, UNIT)
-            pieces, zones = marked.where("gid > overlaid_gid"), self._all_zones
+            return marked.where("gid > overlaid_gid")
+
+        table = self._store.table("pieces")
+        if self._only_added:
+            pieces, zones = table.read_picked(units.rows, added), self._all_zones
         else:
-            zones = ZoneIndex(self._dims.reported_zones(units))
+            pieces, zones = table.read(units.rows), ZoneIndex(self._dims.reported_zones(units))
         return facts.piece_facts(pieces, units, zones, self._dims.registrations, run_ts)
 
+    def _rivals(self, units: Lookup) -> DataFrame:
+        """The stored facts that may have the key of a new one.
+
+        Added polygons have any only after a run that stopped, so most runs need no join.
+        """
+        stored = self._store.read("features", units.rows)
+        if not self._only_added:
+            return stored
+        marks = units.narrowed(
+            lambda rows: rows.groupBy("id_period").agg(F.min("overlaid_gid").alias("overlaid_gid"))
+        )
+        number = labels.polygon_number(F.col("gid_polygon")).try_cast("bigint")
+        marked = marks.attach(stored.select(*FACT_KEY), ["id_period"])
+        added = Lookup.measured(marked.where(number > F.col("overlaid_gid")))
+        return stored.limit(0) if added.is_empty else added.rows
+
     def _with_stored_layers(self, units: Lookup) -> Lookup:
         if "layers" not in units.rows.columns:
             return units

@@ -12,8 +12,10 @@ from landledger.functions import jvm
 from landledger.sources.table import Layout, Table
 
 _UNIT = {"biome": "string", "map_year": "int"}
+# Shapes seldom repeat, so Parquet would hash them into a dictionary only to drop it.
+_PLAIN_SHAPES = {"parquet.enable.dictionary#geom": "false"}
 # Cutting and clipping get a task per file split, so one biome and year must give many of them.
-_SHORT_FILES = {"maxRecordsPerFile": "50000", "parquet.block.size": str(4 << 20)}
+_SHORT_FILES = {"maxRecordsPerFile": "50000", "parquet.block.size": str(4 << 20), **_PLAIN_SHAPES}
 FOOTPRINT_COLUMNS = {"geom": "binary", "area_deg2": "double", **dict.fromkeys(BOX, "double")}
 FACT_COLUMNS = {
     "id_period": "bigint",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import secrets
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -51,6 +51,19 @@ class Table:
         rows = reader.schema(layout.schema).load(self.path).selectExpr(*self._read_columns())
         return rows if partitions is None else rows.where(self._is_in(partitions))
 
+    def read_picked(
+        self, partitions: DataFrame, pick: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The rows of ``partitions`` that ``pick`` keeps, for when those lie in few of the files.
+
+        A first pass over the columns that ``pick`` tests finds the files; only they are read whole.
+        """
+        rows, file = self.read(partitions), F.col("_metadata.file_name")
+        if not self.exists():
+            return pick(rows)
+        holding = pick(rows.withColumn("file", file)).select("file").distinct().collect()
+        return pick(rows.where(file.isin([name for (name,) in holding])))
+
     def scan(self) -> DataFrame:
         """``read`` for costly work per row: rows are dealt out if there are too few splits."""
         rows = self.read()

@@ -35,6 +35,27 @@ def star(n_points, inner=0.6):
     return closed(*[(r * math.cos(a), r * math.sin(a)) for r, a in zip(radii, angles)])
 
 
+def test_validity_of_long_and_nested_rings(spark):
+    long, small, tiny = star(600), ring(-0.2, -0.2, 0.2, 0.2), ring(-0.1, -0.1, 0.1, 0.1)
+    cases = {
+        "long": ([[long]], True),
+        "crossing far along the ring": ([[[*long[:10], long[310], *long[11:]]]], False),
+        "spike at the start": ([[[long[0], (2, 0), *long]]], False),
+        "hole": ([[long, small]], True),
+        "hole across the border": ([[long, ring(0, 0, 2, 2)]], False),
+        "hole outside": ([[long, ring(2, 2, 3, 3)]], False),
+        "hole around its shell": ([[small, long]], False),
+        "hole in a hole": ([[long, small, tiny]], False),
+        "parts apart": ([[long], [ring(2, 2, 3, 3)]], True),
+        "part in an earlier part": ([[long], [small]], False),
+        "part in a later part": ([[small], [long]], False),
+        "island in a hole": ([[long, small], [tiny]], True),
+    }
+    shapes = {name: [multipolygon(*parts)] for name, (parts, _) in cases.items()}
+    found = evaluate(spark, geometry.footprint("a")["was_valid"], shapes)
+    assert found == {name: is_valid for name, (_, is_valid) in cases.items()}
+
+
 def test_violations(spark):
     raised = [(x, y, 5) for x, y in ring(0, 0, 1, 1)]
     cases = {

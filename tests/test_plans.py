@@ -111,6 +111,14 @@ def test_overlay_refuses_a_year_that_lost_staged_polygons_with_their_pieces(stor
     assert not store.table("features").exists() and statuses(store, "overlay") == []
 
 
+def test_the_audit_tells_polygons_apart_and_skips_stray_pieces(spark):
+    rows = spark.range(1, 201).selectExpr("'north' AS biome", "2020 AS map_year", "id AS gid")
+    staging = rows.where("gid <= 130").withColumn("usable", F.col("gid") != 64)
+    pieces = rows.where("gid NOT IN (63, 64, 128)").union(rows.where("gid IN (127, 131)"))
+    audit = shapes.audit_pieces(rows.select(*UNIT).distinct(), staging, pieces)
+    assert_rows(audit, [("north", 2020, 130, 127, 2, 128, False)])
+
+
 def test_overlay_accepts_a_year_that_is_truly_empty(store):
     units = labelled(store, NORTH_2020).select(*UNIT).distinct()
     ingest.load_units(store, labelled(store, "false"), units, runs.now())

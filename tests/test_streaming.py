@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from landledger.conventions import FACT_KEY, TOTAL_KEY, UNIT
+from landledger.operators import shapes
 from landledger.operators.facts import polygon_totals
 from landledger.plans import ingest, overlay, publish, runs
 from landledger.sources.site import Site
 from landledger.sources.store import LAYOUTS, Store
-from landledger.sources.table import Layout
+from landledger.sources.table import Layout, Table
 from landledger.streaming import alerts, deliveries, facts, polygons
+from tests.support import wkb
 from tests.support.compare import assert_rows, assert_site_is_current, rows_of
 from tests.support.world import group, total
 
@@ -40,6 +42,11 @@ def deliver(spark, store, world):
     return run
 
 
+def squares(store, n):
+    rows = store.spark.range(n).selectExpr("id AS uid", "'north' AS biome", "2020 AS map_year")
+    return rows.withColumn("geom", F.lit(wkb.box(-57.9, 0.1, -57.89, 0.11)))
+
+
 def test_ingest(deliver, store, world):
     deliver("source_polygons", polygons.start_ingest)
     expected = []
@@ -79,6 +86,55 @@ def test_a_stream_goes_on_where_batch_jobs_left_off(spark, deliver, store, world
     assert publish.backlog(store).rows.where("due").isEmpty()
 
 
+def test_uids_of_any_size_are_told_apart_without_broadcasts(store, as_if_huge):
+    uids = [-(2**63), -64, -1, 0, 31, 32, 63, 64, 2**32, 2**63 - 1]
+    for offered in (uids[::2], uids, uids):
+        rows = squares(store, 1).withColumn("uid", F.explode(F.lit(offered)))
+        ingest.add_arrivals(store, rows, runs.now())
+    assert_rows(store.read("staging").select("gid", "uid"), enumerate(uids[::2] + uids[1::2], 1))
+
+
+def test_polygons_that_arrive_again_are_not_cut_again(store, monkeypatch):
+    ingest.add_arrivals(store, squares(store, 5), runs.now())
+    cut_into_pieces, cut_uids = shapes.cut_into_pieces, []
+
+    def noting(staged):
+        cut_uids.extend(row.uid for row in staged.collect())
+        return cut_into_pieces(staged)
+
+    monkeypatch.setattr(shapes, "cut_into_pieces", noting)
+    ingest.add_arrivals(store, squares(store, 7).union(squares(store, 6)), runs.now())
+    assert sorted(cut_uids) == [5, 6]
+    assert_rows(store.read("pieces").select("uid", "gid"), [(n, n + 1) for n in range(7)])
+
+
+@pytest.mark.parametrize("stopped_at", ["pieces", "run_control"])
+def test_arrivals_that_stopped_halfway_get_each_piece_once(store, monkeypatch, stopped_at):
+    ingest.add_arrivals(store, squares(store, 5), runs.now())
+    append = Table.append
+
+    def stopping(table, rows):
+        if Path(table.path).stem == stopped_at:
+            raise InterruptedError
+        append(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stopping)
+        ingest.add_arrivals(store, squares(store, 7), runs.now())
+    ingest.add_arrivals(store, squares(store, 7), runs.now())
+    assert_rows(store.read("pieces").select("uid", "gid"), [(n, n + 1) for n in range(7)])
+
+
+def test_added_polygons_whose_overlay_is_not_on_record_get_no_second_fact(store):
+    job = overlay.Overlay(store, only_added=True)
+    job.run(ingest.add_arrivals(store, squares(store, 5), runs.now()), runs.now())
+    units = ingest.add_arrivals(store, squares(store, 7), runs.now())
+    job.store_facts(units, runs.now())
+    job.run(units, runs.now())
+    counts = store.read("features").groupBy(*TOTAL_KEY).count()
+    assert_rows(counts.select("count").distinct(), [(7,)])
+
+
 def test_append(deliver, store, world):
     deliver("features", facts.start_append)
     offered = group(world.facts, *FACT_KEY)
